@@ -17,7 +17,7 @@ from junctura.operators import peaks as pk
 from junctura.operators import scoring as sc
 from junctura.operators.ordering import global_row_number
 from junctura.plans import inputs
-from junctura.runtime import fresh_dir, sized_broadcast
+from junctura.runtime import fresh_dir, materialize, sized_broadcast
 from junctura.schemas import EXON_COLUMNS, INTRONS, TRANSCRIPT_SCORE_COLUMNS
 from junctura.sources import gff
 from junctura.sources import junctions as jn
@@ -30,8 +30,15 @@ DEFAULT_REFSEQ_RELEASE = "r240"
 # --------------------------------------------------------------------------- annotation
 
 
-def features(spark: SparkSession, tables_dir: str, release: str) -> DataFrame:
-    return gff.select_features(inputs.gff_lines(spark, tables_dir), release)
+def features(spark: SparkSession, tables_dir: str, release: str, reuse: bool = True) -> DataFrame:
+    """The feature table of a release.
+
+    The catalog reads it in several branches (exons, CDS rows, the
+    containment fill), so by default it is computed once and materialised;
+    the annotation is bounded by the genome, not by the number of runs.
+    """
+    parsed = gff.select_features(inputs.gff_lines(spark, tables_dir), release)
+    return materialize(parsed) if reuse else parsed
 
 
 def catalog(spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE) -> DataFrame:
@@ -46,7 +53,7 @@ def scan_gff3(spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEA
 
 def select_features(spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE) -> DataFrame:
     """Exon and CDS rows on the eleven feature columns, either dialect."""
-    return features(spark, tables_dir, release)
+    return features(spark, tables_dir, release, reuse=False)
 
 
 def refseq_exon_ids(spark: SparkSession, tables_dir: str, release: str = DEFAULT_REFSEQ_RELEASE) -> DataFrame:

@@ -113,3 +113,19 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for a table several branches reuse.
+
+    Uses a reliable checkpoint in the shared checkpoint folder, so a lost
+    executor does not force the upstream work to be redone.  Without a
+    checkpoint folder the rows are written as Parquet below the shared folder
+    and read back.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = fresh_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -115,21 +115,45 @@ def select_features(lines: DataFrame, release: str = "g90") -> DataFrame:
     return _refseq_features(lines, release)
 
 
-def attribute(key: str, attributes_col: str = "attributes") -> F.Column:
-    """The decoded value of the first ``key=`` pair of a line's attributes, else null."""
-    return percent_decode(_raw_attribute(attributes_col, key))
+def with_attributes(df: DataFrame, keys: list[str], attributes_col: str = "attributes") -> DataFrame:
+    """Add one decoded column per attribute key (first value of the key, else null).
+
+    Column 9 is split into its ``key=value`` pairs once per line; each key is
+    then looked up in that short array, and only the found values are
+    percent-decoded.  The three steps are separate projections so the split
+    is computed once, not once per key.
+    """
+    pairs = F.filter(F.split(F.col(attributes_col), ";"), lambda p: p != F.lit(""))
+    entries = F.transform(
+        pairs,
+        lambda p: F.struct(
+            F.substring_index(p, "=", 1).alias("k"),
+            F.when(F.instr(p, "=") > 0, F.substring(p, F.instr(p, "=") + 1, F.length(p))).alias("v"),
+        ),
+    )
+    base = [c for c in df.columns]
+    split = df.select(*base, entries.alias("_pairs"))
+    raw = split.select(
+        *base,
+        *[_lookup(F.col("_pairs"), k).alias(f"_raw_{k}") for k in keys],
+    )
+    return raw.select(*base, *[percent_decode(F.col(f"_raw_{k}")).alias(k) for k in keys])
+
+
+def _lookup(pairs: F.Column, key: str) -> F.Column:
+    """Value of the first entry of ``pairs`` whose key is ``key``, else null."""
+    return F.get(F.filter(pairs, lambda e: e["k"] == F.lit(key)), 0)["v"]
+
+
+GENCODE_KEYS = ["gene_id", "gene_name", "gene_type", "transcript_id", "exon_id", "exon_number"]
 
 
 def _gencode_features(lines: DataFrame, release: str) -> DataFrame:
-    feats = _distinct_feature_lines(lines, release)
+    feats = with_attributes(_distinct_feature_lines(lines, release), GENCODE_KEYS)
     return feats.select(
         "seqname", "type", "start", "end", "strand",
-        attribute("gene_id").alias("gene_id"),
-        attribute("gene_name").alias("gene_name"),
-        attribute("gene_type").alias("gene_type"),
-        attribute("transcript_id").alias("transcript_id"),
-        attribute("exon_id").alias("exon_id"),
-        attribute("exon_number").try_cast("int").alias("exon_number"),
+        "gene_id", "gene_name", "gene_type", "transcript_id", "exon_id",
+        F.col("exon_number").try_cast("int").alias("exon_number"),
     )
 
 
