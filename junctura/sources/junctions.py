@@ -84,6 +84,21 @@ def current_rows(sj: DataFrame, distinct: bool = True, where=None) -> DataFrame:
     return rows.dropDuplicates(SJ_COLUMNS) if distinct else rows
 
 
+def usable_rows(sj: DataFrame) -> DataFrame:
+    """Rows that pass the bound, code and count checks; scoring reads only these."""
+    ok = (
+        (F.col("start") >= 1)
+        & (F.col("end") >= F.col("start"))
+        & F.col("nstrand").between(0, 2)
+        & F.col("intron_motif").between(0, 6)
+        & F.col("annotated").isin(0, 1)
+        & (F.col("unique_reads") >= 0)
+        & (F.col("multimapping_reads") >= 0)
+        & (F.col("overhang") >= 0)
+    )
+    return sj.filter(ok)
+
+
 def scan_star_junctions(sj: DataFrame) -> DataFrame:
     """The current junction file of every run, exact repeats once, unfiltered."""
     return current_rows(sj).select("sample_dir", *STAR_COLUMNS)
@@ -135,7 +150,7 @@ def sample_observations(sj: DataFrame, sheet: DataFrame, distinct: bool = True,
     """
     if check:
         require_known_runs(sj, sheet)
-    rows = current_rows(sj, distinct=distinct, where=F.col("annotated") == 1)
+    rows = usable_rows(current_rows(sj, distinct=distinct, where=F.col("annotated") == 1))
     labelled = label_runs(rows.select("sample_dir", *JUNCTION_KEY, "unique_reads"), sheet)
     return labelled.select("sample_dir", *JUNCTION_KEY, "unique_reads", "tissue")
 
