@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from junctura.functions import round_half_even
 from junctura.operators import catalog as cat
+from junctura.operators import components
 from junctura.operators import peaks as pk
 from junctura.operators import quality as qa
 from junctura.operators import scoring as sc
@@ -243,3 +244,17 @@ def annotation_validation(
     path = f"{fresh_dir(spark, 'validation')}/{release}/annotation_problems"
     write_tsv(counts, path)
     return read_tsv(spark, path, schema_of(counts))
+
+
+# --------------------------------------------------------------------------- structure
+
+
+def junction_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed junctions grouped into clusters that share a splice site."""
+    peaks = pk.peak_per_junction(jobs._peak_observations(spark, tables_dir))
+    return components.junction_clusters(peaks.filter(F.col("unique_reads") > 0))
+
+
+def gene_locus_groups(spark: SparkSession, tables_dir: str, release: str = jobs.DEFAULT_RELEASE) -> DataFrame:
+    """Genes grouped into loci of overlapping spans on one chromosome and strand."""
+    return components.gene_locus_groups(jobs.features(spark, tables_dir, release))
