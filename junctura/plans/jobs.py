@@ -393,3 +393,17 @@ def ordered_score_export(
     path = f"{release_folder(out, release)}/transcript_scores_ordered"
     write_single_tsv(result, path, ["row_order"])
     return read_tsv(spark, path, schema_of(result))
+
+
+def transcript_scores_from(features_df: DataFrame, observations: DataFrame) -> DataFrame:
+    """Transcript scores from a feature table and an observation table already at hand.
+
+    ``features_df`` has the eleven feature columns; ``observations`` has
+    seqname, start, end, unique_reads and tissue (one row per run and
+    junction).  The chain is the sample job's: catalog, junction peaks,
+    junction scores, weakest eligible junction per transcript.
+    """
+    exons = cat.catalog_exons(features_df)
+    introns = cat.catalog_introns_from_exons(exons)
+    peaks = pk.peak_per_junction(observations)
+    return sc.transcript_scores(sc.score_junctions(sc.map_junctions(introns, peaks)))

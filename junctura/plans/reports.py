@@ -16,6 +16,7 @@ from junctura.operators import peaks as pk
 from junctura.operators import quality as qa
 from junctura.operators import scoring as sc
 from junctura.operators import summaries as sm
+from junctura.operators import tissue_model
 from junctura.plans import inputs, jobs
 from junctura.runtime import fresh_dir, sized_broadcast
 from junctura.sources import junctions as jn
@@ -258,3 +259,17 @@ def junction_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gene_locus_groups(spark: SparkSession, tables_dir: str, release: str = jobs.DEFAULT_RELEASE) -> DataFrame:
     """Genes grouped into loci of overlapping spans on one chromosome and strand."""
     return components.gene_locus_groups(jobs.features(spark, tables_dir, release))
+
+
+# --------------------------------------------------------------------------- tissue labels
+
+
+def tissue_from_junction_profile(spark: SparkSession, tables_dir: str, folds: int = 3) -> DataFrame:
+    """Out-of-fold tissue predictions per run from its junction profile; disagreements flag labels to check.
+
+    Runs without a sample sheet row are predicted but never trained on.
+    """
+    sj, sheet = _sj(spark, tables_dir), _sheet(spark, tables_dir)
+    rows = jn.usable_rows(jn.current_rows(sj, distinct=False))
+    labelled = jn.label_runs(rows.select("sample_dir", *JUNCTION_KEY, "unique_reads"), sheet, how="left")
+    return tissue_model.cross_fitted_tissue(labelled, folds)
