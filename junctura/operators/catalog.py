@@ -17,8 +17,14 @@ from junctura.schemas import CATALOG_COLUMNS, EXON_COLUMNS, INTRON_COLUMNS
 PROTEIN_CODING = "protein_coding"
 CODING_CLASSES = ("full", "partial")
 
-TRANSCRIPT = Window.partitionBy("gene_id", "transcript_id")
-TRANSCRIPT_ORDER = TRANSCRIPT.orderBy("start", "end")
+
+
+def _transcript() -> Window:
+    return Window.partitionBy("gene_id", "transcript_id")
+
+
+def _transcript_order() -> Window:
+    return _transcript().orderBy("start", "end")
 
 
 def protein_coding_only(features: DataFrame) -> DataFrame:
@@ -97,8 +103,8 @@ def catalog_exons(features: DataFrame) -> DataFrame:
         F.coalesce(end_cds, F.col("end")).alias("end_cds"),
     )
     distinct = _one_row_per_exon(labelled)
-    counted = distinct.withColumn("nexons", F.count(F.lit(1)).over(TRANSCRIPT)).withColumn(
-        "ncds", F.count_if(F.col("cds_coverage").isin(*CODING_CLASSES)).over(TRANSCRIPT)
+    counted = distinct.withColumn("nexons", F.count(F.lit(1)).over(_transcript())).withColumn(
+        "ncds", F.count_if(F.col("cds_coverage").isin(*CODING_CLASSES)).over(_transcript())
     )
     return counted.select(*EXON_COLUMNS)
 
@@ -122,14 +128,14 @@ def _introns_between(exons: DataFrame, carry: list[str]) -> DataFrame:
     ``+`` and the right exon's on ``-``, so intron k follows exon k in
     transcription order.
     """
-    nxt = {c: F.lead(c).over(TRANSCRIPT_ORDER) for c in ("start", "exon_number")}
+    nxt = {c: F.lead(c).over(_transcript_order()) for c in ("start", "exon_number")}
     stepped = exons.select(
         *carry,
         F.col("end").alias("_left_end"),
         nxt["start"].alias("_right_start"),
         F.col("exon_number").alias("_left_number"),
         nxt["exon_number"].alias("_right_number"),
-        *([F.col("cds_coverage").alias("_left_cov"), F.lead("cds_coverage").over(TRANSCRIPT_ORDER).alias("_right_cov")]
+        *([F.col("cds_coverage").alias("_left_cov"), F.lead("cds_coverage").over(_transcript_order()).alias("_right_cov")]
           if "cds_coverage" in exons.columns else []),
     )
     gaps = stepped.filter(F.col("_right_start").isNotNull() & (F.col("_right_start") - 1 >= F.col("_left_end") + 1))

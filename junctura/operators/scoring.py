@@ -20,11 +20,14 @@ from junctura.functions import round_half_even, safe_ratio
 from junctura.schemas import INTRON_COLUMNS, JUNCTION_SCORE_COLUMNS, SCORE_COLUMNS, TRANSCRIPT_SCORE_COLUMNS
 
 JUNCTION_KEY = ["seqname", "start", "end"]
-GENE = Window.partitionBy("gene_id")
-TRANSCRIPT = Window.partitionBy("gene_id", "transcript_id")
 SCORE_DIGITS = 4
 
 
+def gene_window() -> Window:
+    """All intron rows of a gene."""
+    return Window.partitionBy("gene_id")
+
+
 def map_junctions(introns: DataFrame, peaks: DataFrame) -> DataFrame:
     """Attach peak reads and tissue to every catalog intron.
 
@@ -76,7 +79,7 @@ def _minmax(col: str, within: Window) -> F.Column:
     return F.when(hi > lo, (F.col(col) - lo) / (hi - lo))
 
 
-def score_junctions(mapped: DataFrame, within: Window = GENE) -> DataFrame:
+def score_junctions(mapped: DataFrame, within: Window | None = None) -> DataFrame:
     """Gene means, ratios and min-max normalised ratios of every intron row.
 
     ``gene_mean`` counts every transcript-intron row of the gene (zeros
@@ -86,6 +89,7 @@ def score_junctions(mapped: DataFrame, within: Window = GENE) -> DataFrame:
     ratios are all equal.  The six values are rounded half to even to four
     decimals once all are computed.
     """
+    within = within if within is not None else gene_window()
     full = F.col("cds_coverage") == "full"
     with_means = mapped.withColumn("gene_mean", F.avg("unique_reads").over(within)).withColumn(
         "gene_mean_cds", F.avg(F.when(full, F.col("unique_reads"))).over(within)
@@ -104,12 +108,13 @@ def score_junctions(mapped: DataFrame, within: Window = GENE) -> DataFrame:
     return rounded.select(*JUNCTION_SCORE_COLUMNS, *extra)
 
 
-def eligible_junctions(scores: DataFrame, within: Window = TRANSCRIPT) -> DataFrame:
+def eligible_junctions(scores: DataFrame, within: Window | None = None) -> DataFrame:
     """Flag the introns that may decide a transcript's score.
 
     Coding introns are eligible; when every intron of the transcript is
     non-coding, all are.  Read counts are never altered.
     """
+    within = within if within is not None else Window.partitionBy("gene_id", "transcript_id")
     coding = F.col("cds_coverage") != "none"
     all_none = F.bool_and(F.col("cds_coverage") == "none").over(within)
     return scores.withColumn("eligible", coding | all_none)
