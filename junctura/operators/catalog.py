@@ -184,7 +184,11 @@ def build_catalog(features: DataFrame) -> DataFrame:
     intron_number on exons).  Intron rows of the input are ignored; introns
     are always derived from exons.
     """
-    exons = catalog_exons(features)
+    return catalog_from_exons(catalog_exons(features))
+
+
+def catalog_from_exons(exons: DataFrame) -> DataFrame:
+    """The complete catalog from its exon table (exon rows, then derived intron rows)."""
     introns = catalog_introns_from_exons(exons)
     return exons.unionByName(introns, allowMissingColumns=True).select(*CATALOG_COLUMNS)
 

@@ -41,9 +41,14 @@ def features(spark: SparkSession, tables_dir: str, release: str, reuse: bool = T
     return materialize(parsed) if reuse else parsed
 
 
+def exons(spark: SparkSession, tables_dir: str, release: str) -> DataFrame:
+    """The catalog's exon table, computed once: both catalog halves are built from it."""
+    return materialize(cat.catalog_exons(features(spark, tables_dir, release)))
+
+
 def catalog(spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE) -> DataFrame:
-    """The complete catalog of a release, unwritten (lazy)."""
-    return cat.build_catalog(features(spark, tables_dir, release))
+    """The complete catalog of a release, unwritten."""
+    return cat.catalog_from_exons(exons(spark, tables_dir, release))
 
 
 def scan_gff3(spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE) -> DataFrame:
@@ -94,7 +99,7 @@ def _build_and_write_catalog(spark: SparkSession, tables_dir: str, release: str,
     folder = catalog_folder(out, release)
     # Write the complete catalog once, then derive the split tables from the
     # written copy, so the annotation is parsed a single time.
-    complete = cat.build_catalog(features(spark, tables_dir, release))
+    complete = catalog(spark, tables_dir, release)
     complete_schema = schema_of(complete)
     write_tsv(complete, f"{folder}/complete")
     written = read_tsv(spark, f"{folder}/complete", complete_schema)
@@ -138,8 +143,7 @@ def catalog_introns(
     spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE, out_dir: str | None = None
 ) -> DataFrame:
     """The catalog's intron table, written with a header and read back with declared types."""
-    exons = cat.catalog_exons(features(spark, tables_dir, release))
-    introns = cat.catalog_introns_from_exons(exons)
+    introns = _introns(spark, tables_dir, release)
     folder = catalog_folder(out_dir or fresh_dir(spark, "catalog"), release)
     write_tsv(introns, f"{folder}/introns")
     return read_catalog_introns(spark, folder)
@@ -156,7 +160,7 @@ def coverage_histogram(spark: SparkSession, tables_dir: str, release: str = DEFA
 
 
 def _introns(spark: SparkSession, tables_dir: str, release: str) -> DataFrame:
-    return cat.catalog_introns_from_exons(cat.catalog_exons(features(spark, tables_dir, release)))
+    return cat.catalog_introns_from_exons(exons(spark, tables_dir, release))
 
 
 # --------------------------------------------------------------------------- observations and peaks
