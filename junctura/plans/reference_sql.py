@@ -26,8 +26,8 @@ features AS (
   FROM lines
 )"""
 
-# Catalog exons and introns of protein-coding genes.
-_CATALOG = _FEATURES + """,
+# Catalog exons and introns of protein-coding genes, from a ``features`` CTE.
+_CATALOG_BODY = """,
 coding AS (
   SELECT * FROM features
   WHERE gene_type = 'protein_coding' AND start IS NOT NULL AND "end" IS NOT NULL AND "end" >= start
@@ -81,6 +81,8 @@ catalog_introns AS (
   WHERE next_start IS NOT NULL AND next_start - 1 >= "end" + 1
 )"""
 
+_CATALOG = _FEATURES + _CATALOG_BODY
+
 # Annotated rows of each run's latest delivery, labelled through the sheet.
 _OBSERVATIONS = """
 latest AS (SELECT sample_dir, max(file_modified) AS file_modified FROM sj_records GROUP BY sample_dir),
@@ -176,3 +178,298 @@ SELECT seqname, gene_id, gene_name, gene_type, transcript_id, nexons, ncds, uniq
   gene_mean, gene_mean_cds, RNA2sj, RNA2sj_cds, norm_RNA2sj, norm_RNA2sj_cds
 FROM weakest"""
 )
+
+# --------------------------------------------------------------------------- RefSeq-style release r240
+
+# Exon and CDS lines of r240, ids resolved through Parent links to transcript
+# and gene lines; exon ids and numbers decoded from the feature ID.
+_REFSEQ_FEATURES = """
+lines AS (
+  SELECT DISTINCT seqname, source, type, start, "end", score, strand, phase, attributes
+  FROM gff_lines
+  WHERE release = 'r240' AND seqname NOT LIKE '#%' AND type IN ('exon', 'CDS')
+),
+links AS (
+  SELECT seqname, type, start, "end", strand,
+    url_decode(nullif(regexp_extract(attributes, '(?:^|;)ID=([^;]*)', 1), '')) AS feature_id,
+    url_decode(unnest(string_split(nullif(regexp_extract(attributes, '(?:^|;)Parent=([^;]*)', 1), ''), ','))) AS parent_id
+  FROM lines
+),
+nodes AS (
+  SELECT url_decode(nullif(regexp_extract(attributes, '(?:^|;)ID=([^;]*)', 1), '')) AS node_id,
+    min(url_decode(split_part(nullif(regexp_extract(attributes, '(?:^|;)Parent=([^;]*)', 1), ''), ',', 1))) AS up,
+    min(url_decode(nullif(regexp_extract(attributes, '(?:^|;)transcript_id=([^;]*)', 1), ''))) AS transcript_id,
+    min(url_decode(nullif(regexp_extract(attributes, '(?:^|;)gene=([^;]*)', 1), ''))) AS gene,
+    min(url_decode(nullif(regexp_extract(attributes, '(?:^|;)gene_biotype=([^;]*)', 1), ''))) AS gene_biotype
+  FROM gff_lines
+  WHERE release = 'r240' AND seqname NOT LIKE '#%' AND type IS NOT NULL AND type NOT IN ('exon', 'CDS')
+  GROUP BY 1
+  HAVING node_id IS NOT NULL
+),
+features AS (
+  SELECT l.seqname, l.type, l.start, l."end", l.strand, g.node_id AS gene_id, g.gene AS gene_name,
+    g.gene_biotype AS gene_type, t.transcript_id,
+    CASE WHEN regexp_matches(l.feature_id, '^(exon|CDS)-') THEN regexp_extract(l.feature_id, '^(?:exon|CDS)-(.*)$', 1) END
+      AS exon_id,
+    TRY_CAST(split_part(
+      CASE WHEN regexp_matches(l.feature_id, '^(exon|CDS)-') THEN regexp_extract(l.feature_id, '^(?:exon|CDS)-(.*)$', 1) END,
+      '-', 2) AS INTEGER) AS exon_number
+  FROM links l
+  JOIN nodes t ON t.node_id = l.parent_id
+  JOIN nodes g ON g.node_id = t.up
+)"""
+
+REFSEQ_FEATURES_SQL = "WITH " + _REFSEQ_FEATURES + "\nSELECT * FROM features"
+
+REFSEQ_CATALOG_SQL = (
+    "WITH " + _REFSEQ_FEATURES + _CATALOG_BODY + """
+SELECT seqname, 'exon' AS type, start, "end", strand, gene_id, gene_name, gene_type, transcript_id, exon_id,
+  exon_number, start_cds, end_cds, cds_coverage, NULL::INTEGER AS intron_number, nexons, ncds
+FROM catalog_exons
+UNION ALL
+SELECT seqname, type, start, "end", strand, gene_id, gene_name, gene_type, transcript_id, NULL, NULL, NULL, NULL,
+  cds_coverage, intron_number, nexons, ncds
+FROM catalog_introns"""
+)
+
+ASSIGN_CDS_TO_EXON_SQL = (
+    "WITH " + _REFSEQ_FEATURES + """,
+exon_rows AS (SELECT * FROM features WHERE type = 'exon'),
+filled AS (
+  SELECT c.seqname, c.start, c."end", c.strand, c.gene_id, c.transcript_id,
+    CASE WHEN c.exon_number IS NOT NULL THEN c.exon_id ELSE (
+      SELECT arg_min(x.exon_id, [x.start, x."end"]) FROM exon_rows x
+      WHERE x.gene_id = c.gene_id AND x.transcript_id = c.transcript_id AND x.seqname = c.seqname
+        AND x.start <= c.start AND c."end" <= x."end") END AS exon_id,
+    CASE WHEN c.exon_number IS NOT NULL THEN c.exon_number ELSE (
+      SELECT arg_min(x.exon_number, [x.start, x."end"]) FROM exon_rows x
+      WHERE x.gene_id = c.gene_id AND x.transcript_id = c.transcript_id AND x.seqname = c.seqname
+        AND x.start <= c.start AND c."end" <= x."end") END AS exon_number
+  FROM features c WHERE c.type = 'CDS'
+)
+SELECT * FROM filled"""
+)
+
+# --------------------------------------------------------------------------- GENCODE-style catalog views
+
+_DERIVE_BODY = """,
+exons AS (
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT *, row_number() OVER (PARTITION BY gene_id, transcript_id, start, "end"
+      ORDER BY exon_number NULLS LAST, exon_id NULLS LAST, seqname NULLS LAST, type NULLS LAST,
+               strand NULLS LAST, gene_name NULLS LAST, gene_type NULLS LAST) AS rk
+    FROM features WHERE type = 'exon' AND start IS NOT NULL AND "end" IS NOT NULL AND "end" >= start)
+  WHERE rk = 1
+),
+derived AS (
+SELECT seqname, "end" + 1 AS start, next_start - 1 AS "end", strand, gene_id, gene_type, transcript_id,
+  CASE WHEN strand = '+' THEN exon_number WHEN strand = '-' THEN next_number END AS intron_number
+FROM (SELECT *, lead(start) OVER w AS next_start, lead(exon_number) OVER w AS next_number
+      FROM exons WINDOW w AS (PARTITION BY gene_id, transcript_id ORDER BY start, "end"))
+WHERE next_start IS NOT NULL AND next_start - 1 >= "end" + 1
+)"""
+
+DERIVE_INTRONS_SQL = "WITH " + _FEATURES + _DERIVE_BODY + "\nSELECT * FROM derived"
+
+TRANSCRIPT_EXON_COUNTS_SQL = (
+    "WITH " + _CATALOG + """
+SELECT e.gene_id, e.transcript_id, e.nexons, e.ncds,
+  count(i.start) AS nintrons, count(i.start) FILTER (WHERE i.cds_coverage = 'full') AS coding_introns
+FROM (SELECT DISTINCT gene_id, transcript_id, nexons, ncds FROM catalog_exons) e
+LEFT JOIN catalog_introns i USING (gene_id, transcript_id)
+GROUP BY ALL"""
+)
+
+# --------------------------------------------------------------------------- scores from other peak tables
+
+GENE_MEAN_READS_SQL = (
+    "WITH " + _CATALOG + "," + _OBSERVATIONS + _SCORES + """
+SELECT gene_id, round_even(avg(unique_reads), 4) AS gene_mean,
+  round_even(avg(unique_reads) FILTER (WHERE cds_coverage = 'full'), 4) AS gene_mean_cds,
+  count(*) AS intron_rows, count(*) FILTER (WHERE cds_coverage = 'full') AS full_rows
+FROM mapped GROUP BY gene_id"""
+)
+
+# Labelled file: peaks over rows with a read count; the smallest non-null
+# tissue reaching the maximum.
+_LABELLED_PEAKS = """
+labelled AS (SELECT seqname, start, "end", unique_reads, tissue FROM custom_junctions WHERE unique_reads IS NOT NULL),
+labelled_max AS (SELECT seqname, start, "end", max(unique_reads) AS unique_reads FROM labelled GROUP BY ALL),
+junction_peaks AS (
+  SELECT m.seqname, m.start, m."end", m.unique_reads, min(l.tissue) AS tissue
+  FROM labelled_max m JOIN labelled l
+    ON l.seqname = m.seqname AND l.start = m.start AND l."end" = m."end" AND l.unique_reads = m.unique_reads
+  GROUP BY ALL
+)"""
+
+SCORE_LABELLED_JUNCTIONS_SQL = "WITH " + _CATALOG + "," + _LABELLED_PEAKS + _SCORES + "\nSELECT * FROM junction_scores"
+
+LABELLED_TRANSCRIPT_SCORES_SQL = (
+    "WITH " + _CATALOG + "," + _LABELLED_PEAKS + _SCORES + """
+SELECT seqname, gene_id, gene_name, gene_type, transcript_id, nexons, ncds, unique_reads, tissue,
+  gene_mean, gene_mean_cds, RNA2sj, RNA2sj_cds, norm_RNA2sj, norm_RNA2sj_cds
+FROM weakest"""
+)
+
+# Position-only peaks: keyed by (start, end); smallest tissue, then seqname,
+# among observations reaching the maximum.  An intron keeps the reads only
+# when the winner's seqname is its own.
+_POSITION_PEAKS = """,
+position_max AS (SELECT start, "end", max(unique_reads) AS unique_reads FROM observations GROUP BY ALL),
+position_peaks AS (
+  SELECT m.start, m."end", arg_min(o.seqname, [o.tissue, o.seqname]) AS seqname, m.unique_reads,
+    min(o.tissue) AS tissue
+  FROM position_max m JOIN observations o
+    ON o.start = m.start AND o."end" = m."end" AND o.unique_reads = m.unique_reads
+  GROUP BY ALL
+)"""
+
+POSITION_PEAKS_SQL = (
+    "WITH " + _OBSERVATIONS + _POSITION_PEAKS + "\nSELECT start, \"end\", seqname, unique_reads, tissue FROM position_peaks"
+)
+
+POSITION_TRANSCRIPT_SCORES_SQL = (
+    "WITH " + _CATALOG + "," + _OBSERVATIONS + _POSITION_PEAKS + _SCORES.replace(
+        "FROM catalog_introns i LEFT JOIN junction_peaks p USING (seqname, start, \"end\")",
+        "FROM catalog_introns i LEFT JOIN position_peaks p ON p.start = i.start AND p.\"end\" = i.\"end\" AND p.seqname = i.seqname",
+    ) + """
+SELECT seqname, gene_id, gene_name, gene_type, transcript_id, nexons, ncds, unique_reads, tissue,
+  gene_mean, gene_mean_cds, RNA2sj, RNA2sj_cds, norm_RNA2sj, norm_RNA2sj_cds
+FROM weakest"""
+)
+
+# --------------------------------------------------------------------------- junction files and reports
+
+_CURRENT = """
+latest_delivery AS (SELECT sample_dir, max(file_modified) AS file_modified FROM sj_records GROUP BY sample_dir),
+current_rows AS (
+  SELECT DISTINCT s.* FROM sj_records s
+  JOIN latest_delivery l ON s.sample_dir = l.sample_dir AND s.file_modified = l.file_modified
+)"""
+
+SCAN_STAR_JUNCTIONS_SQL = (
+    "WITH " + _CURRENT + """
+SELECT sample_dir, seqname, start, "end", nstrand, intron_motif, annotated, unique_reads, multimapping_reads, overhang
+FROM current_rows"""
+)
+
+JUNCTION_MOTIF_SUMMARY_SQL = (
+    "WITH " + _CURRENT + """
+SELECT intron_motif, annotated, count(*) AS rows, count(DISTINCT (seqname, start, "end")) AS junctions,
+  sum(unique_reads)::BIGINT AS unique_reads_total, sum(multimapping_reads)::BIGINT AS multimapping_reads_total
+FROM current_rows GROUP BY ALL"""
+)
+
+MULTIMAPPING_HEAVY_JUNCTIONS_SQL = (
+    "WITH " + _CURRENT + """
+SELECT seqname, start, "end", sum(unique_reads)::BIGINT AS total_unique_reads,
+  sum(multimapping_reads)::BIGINT AS total_multimapping_reads,
+  count(DISTINCT sample_dir) FILTER (WHERE unique_reads + multimapping_reads > 0) AS samples,
+  max(annotated)::INTEGER AS annotated
+FROM current_rows GROUP BY ALL
+HAVING sum(multimapping_reads) > sum(unique_reads)"""
+)
+
+JUNCTION_SAMPLE_SUPPORT_SQL = (
+    "WITH " + _CURRENT + """,
+sheet AS (
+  SELECT ena_run || '.1' AS sample_id, split_part(min(source_name), '_', 1) AS tissue FROM sdrf_rows GROUP BY ena_run
+)
+SELECT c.seqname, c.start, c."end",
+  count(DISTINCT c.sample_dir) FILTER (WHERE c.unique_reads > 0) AS samples,
+  count(DISTINCT h.tissue) FILTER (WHERE c.unique_reads > 0) AS tissues,
+  sum(c.unique_reads)::BIGINT AS total_unique_reads, sum(c.multimapping_reads)::BIGINT AS total_multimapping_reads,
+  max(c.unique_reads) AS max_unique_reads, max(c.annotated)::INTEGER AS annotated
+FROM current_rows c JOIN sheet h ON h.sample_id = c.sample_dir
+GROUP BY ALL"""
+)
+
+NOVEL_JUNCTIONS_SQL = (
+    "WITH " + _CURRENT + ", derived_g90 AS (" + DERIVE_INTRONS_SQL + """),
+per_junction AS (
+  SELECT seqname, start, "end", max(annotated) AS any_annotated,
+    count(DISTINCT sample_dir) FILTER (WHERE unique_reads > 0) AS samples,
+    max(unique_reads) AS max_unique_reads, sum(unique_reads)::BIGINT AS total_unique_reads
+  FROM current_rows GROUP BY ALL
+)
+SELECT p.seqname, p.start, p."end", p.samples, p.max_unique_reads, p.total_unique_reads
+FROM per_junction p
+WHERE p.any_annotated = 0
+  AND NOT EXISTS (SELECT 1 FROM derived_g90 d WHERE d.seqname = p.seqname AND d.start = p.start AND d."end" = p."end")"""
+)
+
+SAMPLE_JUNCTION_STATS_SQL = (
+    "WITH " + _CURRENT + """,
+sheet AS (
+  SELECT ena_run || '.1' AS sample_id, split_part(min(source_name), '_', 1) AS tissue FROM sdrf_rows GROUP BY ena_run
+),
+runs AS (
+  SELECT sample_dir, count(DISTINCT file_modified) AS deliveries, max(file_modified) AS latest
+  FROM sj_records GROUP BY sample_dir
+),
+figures AS (
+  SELECT sample_dir, count(*) AS rows, count(*) FILTER (WHERE annotated = 1) AS annotated_rows,
+    count(*) FILTER (WHERE unique_reads = 0) AS zero_unique_rows,
+    sum(unique_reads)::BIGINT AS unique_reads_total, sum(multimapping_reads)::BIGINT AS multimapping_reads_total
+  FROM current_rows GROUP BY sample_dir
+)
+SELECT r.sample_dir, h.tissue, r.deliveries, r.latest, f.rows, f.annotated_rows, f.zero_unique_rows,
+  f.unique_reads_total, f.multimapping_reads_total, f.annotated_rows / f.rows AS annotated_fraction
+FROM runs r JOIN figures f USING (sample_dir) LEFT JOIN sheet h ON h.sample_id = r.sample_dir"""
+)
+
+DISTINCT_JUNCTIONS_PER_TISSUE_SQL = (
+    "WITH " + _CURRENT + """,
+sheet AS (
+  SELECT ena_run || '.1' AS sample_id, split_part(min(source_name), '_', 1) AS tissue FROM sdrf_rows GROUP BY ena_run
+)
+SELECT h.tissue, count(DISTINCT c.sample_dir) AS runs, count(DISTINCT (c.seqname, c.start, c."end")) AS distinct_junctions,
+  sum(c.unique_reads)::BIGINT AS unique_reads_total
+FROM current_rows c JOIN sheet h ON h.sample_id = c.sample_dir
+WHERE c.annotated = 1 AND c.unique_reads > 0
+GROUP BY h.tissue"""
+)
+
+TOP_JUNCTIONS_PER_TISSUE_SQL = (
+    "WITH " + _OBSERVATIONS + """
+SELECT tissue, seqname, start, "end", unique_reads, rank::INTEGER AS rank FROM (
+  SELECT *, rank() OVER (PARTITION BY tissue ORDER BY unique_reads DESC) AS rank FROM tissue_peaks)
+WHERE rank <= 10"""
+)
+
+REDELIVERY_CHANGES_SQL = """
+WITH deliveries AS (
+  SELECT sample_dir, file_modified,
+    row_number() OVER (PARTITION BY sample_dir ORDER BY file_modified DESC) AS rk
+  FROM (SELECT DISTINCT sample_dir, file_modified FROM sj_records)
+),
+pairs AS (SELECT * FROM deliveries WHERE sample_dir IN (SELECT sample_dir FROM deliveries WHERE rk = 2) AND rk <= 2),
+per_delivery AS (
+  SELECT s.sample_dir, s.seqname, s.start, s."end", p.rk, max(s.unique_reads) AS reads
+  FROM sj_records s JOIN pairs p ON p.sample_dir = s.sample_dir AND p.file_modified = s.file_modified
+  GROUP BY ALL
+),
+latest AS (SELECT * FROM per_delivery WHERE rk = 1),
+previous AS (SELECT * FROM per_delivery WHERE rk = 2)
+SELECT coalesce(l.sample_dir, p.sample_dir) AS sample_dir, coalesce(l.seqname, p.seqname) AS seqname,
+  coalesce(l.start, p.start) AS start, coalesce(l."end", p."end") AS "end",
+  p.reads AS previous_unique_reads, l.reads AS latest_unique_reads
+FROM latest l FULL OUTER JOIN previous p
+  ON l.sample_dir = p.sample_dir AND l.seqname = p.seqname AND l.start = p.start AND l."end" = p."end"
+WHERE l.reads IS DISTINCT FROM p.reads OR l.sample_dir IS NULL OR p.sample_dir IS NULL"""
+
+LABELLED_TISSUE_VARIANTS_SQL = """
+WITH labels AS (SELECT tissue, count(*) AS rows FROM custom_junctions GROUP BY tissue),
+normed AS (SELECT tissue, rows, lower(regexp_replace(tissue, '^\\s+|\\s+$', '', 'g')) AS normalised FROM labels)
+SELECT tissue, rows, normalised,
+  CASE WHEN tissue IS NULL THEN 1 ELSE count(tissue) OVER (PARTITION BY normalised) END AS variants
+FROM normed"""
+
+RELEASE_INTRON_DIFF_SQL = """
+WITH g90 AS (""" + DERIVE_INTRONS_SQL + """),
+r240 AS (""" + "WITH " + _REFSEQ_FEATURES + _DERIVE_BODY + "\nSELECT * FROM derived" + """),
+positions AS (
+  SELECT DISTINCT seqname, start, "end", 'g90' AS only_in FROM g90
+  UNION ALL SELECT DISTINCT seqname, start, "end", 'r240' AS only_in FROM r240
+)
+SELECT seqname, start, "end", min(only_in) AS only_in FROM positions GROUP BY ALL HAVING count(*) = 1"""

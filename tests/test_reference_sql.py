@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from junctura.plans import jobs
+from junctura.plans import jobs, reports
 from junctura.plans import reference_sql as R
 
 TABLES = ["gff_lines", "sj_records", "sdrf_rows", "custom_junctions"]
@@ -22,8 +22,31 @@ CASES = [
     ("score_junctions", R.JUNCTION_SCORES_SQL),
     ("weakest_junction", R.WEAKEST_JUNCTION_SQL),
     ("quantify_sample_junctions", R.TRANSCRIPT_SCORES_SQL),
+    ("build_intron_catalog_refseq", R.REFSEQ_CATALOG_SQL),
+    ("assign_cds_to_exon", R.ASSIGN_CDS_TO_EXON_SQL),
+    ("derive_introns", R.DERIVE_INTRONS_SQL),
+    ("transcript_exon_counts", R.TRANSCRIPT_EXON_COUNTS_SQL),
+    ("gene_mean_reads", R.GENE_MEAN_READS_SQL),
+    ("score_labelled_junctions", R.SCORE_LABELLED_JUNCTIONS_SQL),
+    ("quantify_labelled_junctions", R.LABELLED_TRANSCRIPT_SCORES_SQL),
+    ("peak_per_junction_position_only", R.POSITION_PEAKS_SQL),
+    ("score_transcripts_position_only", R.POSITION_TRANSCRIPT_SCORES_SQL),
+    ("scan_star_junctions", R.SCAN_STAR_JUNCTIONS_SQL),
+    ("junction_motif_summary", R.JUNCTION_MOTIF_SUMMARY_SQL),
+    ("multimapping_heavy_junctions", R.MULTIMAPPING_HEAVY_JUNCTIONS_SQL),
+    ("junction_sample_support", R.JUNCTION_SAMPLE_SUPPORT_SQL),
+    ("novel_junctions", R.NOVEL_JUNCTIONS_SQL),
+    ("sample_junction_stats", R.SAMPLE_JUNCTION_STATS_SQL),
+    ("distinct_junctions_per_tissue", R.DISTINCT_JUNCTIONS_PER_TISSUE_SQL),
+    ("top_junctions_per_tissue", R.TOP_JUNCTIONS_PER_TISSUE_SQL),
+    ("redelivery_changes", R.REDELIVERY_CHANGES_SQL),
+    ("labelled_tissue_variants", R.LABELLED_TISSUE_VARIANTS_SQL),
+    ("release_intron_diff", R.RELEASE_INTRON_DIFF_SQL),
 ]
 
+# Queries whose small table set legitimately returns no rows (no re-delivered run).
+MAY_BE_EMPTY = {"redelivery_changes"}
+
 
 @pytest.fixture(scope="module")
 def duck(small_dir):
@@ -44,7 +67,8 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, small_dir, duck, name, sql):
-    got = getattr(jobs, name)(spark, small_dir).toPandas()
+    job = getattr(jobs, name, None) or getattr(reports, name)
+    got = job(spark, small_dir).toPandas()
     want = duck.execute(sql).df()[list(got.columns)]
-    assert len(got) > 0
+    assert len(got) > 0 or name in MAY_BE_EMPTY
     assert _rows(got) == _rows(want)

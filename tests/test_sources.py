@@ -72,3 +72,10 @@ def test_tsv_round_trip_keeps_nulls_and_text(spark, scratch_dir):
     path = write_tsv(df, os.path.join(scratch_dir, "introns"))
     back = read_tsv(spark, path, INTRONS)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_tsv_round_trip_keeps_surrounding_spaces(spark, scratch_dir):
+    df = spark.createDataFrame([("chr1", 1, 2, 3, "appendix "), ("chr1", 5, 6, 7, " Liver")],
+                               "seqname string, start long, end long, unique_reads long, tissue string")
+    back = read_tsv(spark, write_tsv(df, os.path.join(scratch_dir, "peaks")), df.schema)
+    assert sorted(r["tissue"] for r in back.collect()) == [" Liver", "appendix "]
