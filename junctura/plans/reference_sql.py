@@ -473,3 +473,125 @@ positions AS (
   UNION ALL SELECT DISTINCT seqname, start, "end", 'r240' AS only_in FROM r240
 )
 SELECT seqname, start, "end", min(only_in) AS only_in FROM positions GROUP BY ALL HAVING count(*) = 1"""
+
+# --------------------------------------------------------------------------- catalog tables and scoring views
+
+SELECT_FEATURES_SQL = "WITH " + _FEATURES + "\nSELECT * FROM features"
+
+CATALOG_EXONS_SQL = (
+    "WITH " + _CATALOG + """
+SELECT seqname, 'exon' AS type, start, "end", strand, gene_id, gene_name, gene_type, transcript_id, exon_id,
+  exon_number, start_cds, end_cds, cds_coverage, nexons, ncds
+FROM catalog_exons"""
+)
+
+BUILD_INTRON_CATALOG_SQL = (
+    "WITH " + _CATALOG + """
+SELECT seqname, 'exon' AS type, start, "end", strand, gene_id, gene_name, gene_type, transcript_id, exon_id,
+  exon_number, start_cds, end_cds, cds_coverage, NULL::INTEGER AS intron_number, nexons, ncds
+FROM catalog_exons
+UNION ALL
+SELECT seqname, type, start, "end", strand, gene_id, gene_name, gene_type, transcript_id, NULL, NULL, NULL, NULL,
+  cds_coverage, intron_number, nexons, ncds
+FROM catalog_introns"""
+)
+
+SAMPLE_OBSERVATIONS_SQL = (
+    "WITH " + _CURRENT + """,
+sheet AS (
+  SELECT ena_run || '.1' AS sample_id, split_part(min(source_name), '_', 1) AS tissue FROM sdrf_rows GROUP BY ena_run
+)
+SELECT c.sample_dir, c.seqname, c.start, c."end", c.unique_reads, h.tissue
+FROM current_rows c JOIN sheet h ON h.sample_id = c.sample_dir
+WHERE c.annotated = 1"""
+)
+
+MAP_JUNCTIONS_SQL = "WITH " + _CATALOG + "," + _OBSERVATIONS + _SCORES + "\nSELECT * FROM mapped"
+
+ELIGIBLE_JUNCTIONS_SQL = (
+    "WITH " + _CATALOG + "," + _OBSERVATIONS + _SCORES + """
+SELECT gene_id, transcript_id, start, "end", cds_coverage, unique_reads,
+  (cds_coverage <> 'none') OR bool_and(cds_coverage = 'none') OVER (PARTITION BY gene_id, transcript_id) AS eligible
+FROM junction_scores"""
+)
+
+UNOBSERVED_CODING_INTRONS_SQL = (
+    "WITH " + _CATALOG + "," + _OBSERVATIONS + _SCORES + """
+SELECT seqname, start, "end", gene_id, count(DISTINCT transcript_id) AS transcripts
+FROM mapped WHERE cds_coverage = 'full' AND unique_reads = 0 GROUP BY ALL"""
+)
+
+GENE_SUPPORT_SUMMARY_SQL = (
+    "WITH " + _CATALOG + "," + _OBSERVATIONS + _SCORES + """
+SELECT s.gene_id, min(s.gene_name) AS gene_name, count(DISTINCT s.transcript_id) AS transcripts,
+  count(DISTINCT (s.seqname, s.start, s."end")) AS distinct_introns,
+  count(DISTINCT (s.seqname, s.start, s."end")) FILTER (WHERE s.unique_reads > 0) AS observed_introns,
+  min(s.gene_mean) AS gene_mean, min(s.gene_mean_cds) AS gene_mean_cds,
+  (SELECT min(w.norm_RNA2sj_cds) FROM weakest w WHERE w.gene_id = s.gene_id) AS min_norm_RNA2sj_cds
+FROM junction_scores s GROUP BY s.gene_id"""
+)
+
+LOW_SUPPORT_TRANSCRIPTS_SQL = (
+    "WITH " + _CATALOG + "," + _OBSERVATIONS + _SCORES + """
+SELECT seqname, gene_id, gene_name, gene_type, transcript_id, nexons, ncds, unique_reads, tissue,
+  gene_mean, gene_mean_cds, RNA2sj, RNA2sj_cds, norm_RNA2sj, norm_RNA2sj_cds
+FROM weakest WHERE RNA2sj_cds IS NOT NULL AND RNA2sj_cds < 0.25"""
+)
+
+GENE_TISSUE_MEAN_READS_SQL = (
+    "WITH " + _CATALOG + "," + _OBSERVATIONS + """,
+tissues AS (SELECT DISTINCT tissue FROM observations),
+per_tissue AS (
+  SELECT i.gene_id, t.tissue, i.cds_coverage, coalesce(p.unique_reads, 0) AS unique_reads
+  FROM catalog_introns i CROSS JOIN tissues t
+  LEFT JOIN tissue_peaks p ON p.seqname = i.seqname AND p.start = i.start AND p."end" = i."end" AND p.tissue = t.tissue
+)
+SELECT gene_id, tissue, round_even(avg(unique_reads), 4) AS gene_mean,
+  round_even(avg(unique_reads) FILTER (WHERE cds_coverage = 'full'), 4) AS gene_mean_cds,
+  count(*) FILTER (WHERE unique_reads > 0) AS observed_rows
+FROM per_tissue GROUP BY ALL"""
+)
+
+TRANSCRIPT_SCORES_PER_TISSUE_SQL = (
+    "WITH " + _CATALOG + "," + _OBSERVATIONS + """,
+tissues AS (SELECT DISTINCT tissue FROM observations),
+mapped AS (
+  SELECT i.*, t.tissue, coalesce(p.unique_reads, 0) AS unique_reads
+  FROM catalog_introns i CROSS JOIN tissues t
+  LEFT JOIN tissue_peaks p ON p.seqname = i.seqname AND p.start = i.start AND p."end" = i."end" AND p.tissue = t.tissue
+),
+means AS (
+  SELECT *, avg(unique_reads) OVER g AS gm, avg(CASE WHEN cds_coverage = 'full' THEN unique_reads END) OVER g AS gmc
+  FROM mapped WINDOW g AS (PARTITION BY gene_id, tissue)
+),
+ratios AS (
+  SELECT *, CASE WHEN gm <> 0 THEN unique_reads / gm END AS r, CASE WHEN gmc <> 0 THEN unique_reads / gmc END AS rc
+  FROM means
+),
+normalised AS (
+  SELECT *,
+    CASE WHEN max(r) OVER g > min(r) OVER g THEN (r - min(r) OVER g) / (max(r) OVER g - min(r) OVER g) END AS nr,
+    CASE WHEN max(rc) OVER g > min(rc) OVER g THEN (rc - min(rc) OVER g) / (max(rc) OVER g - min(rc) OVER g) END AS nrc
+  FROM ratios WINDOW g AS (PARTITION BY gene_id, tissue)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY gene_id, transcript_id, tissue
+    ORDER BY eligible DESC, unique_reads, start, "end") AS rk
+  FROM (SELECT *, (cds_coverage <> 'none')
+          OR bool_and(cds_coverage = 'none') OVER (PARTITION BY gene_id, transcript_id, tissue) AS eligible
+        FROM normalised)
+)
+SELECT seqname, gene_id, gene_name, gene_type, transcript_id, nexons, ncds, unique_reads, tissue,
+  round_even(gm, 4) AS gene_mean, round_even(gmc, 4) AS gene_mean_cds, round_even(r, 4) AS RNA2sj,
+  round_even(rc, 4) AS RNA2sj_cds, round_even(nr, 4) AS norm_RNA2sj, round_even(nrc, 4) AS norm_RNA2sj_cds,
+  start, "end", intron_number
+FROM ranked WHERE rk = 1"""
+)
+
+ORDERED_SCORE_EXPORT_SQL = (
+    "WITH " + _CATALOG + "," + _OBSERVATIONS + _SCORES + """
+SELECT row_number() OVER (ORDER BY seqname, gene_id, transcript_id, norm_RNA2sj_cds DESC NULLS LAST) AS row_order,
+  seqname, gene_id, gene_name, gene_type, transcript_id, nexons, ncds, unique_reads, tissue,
+  gene_mean, gene_mean_cds, RNA2sj, RNA2sj_cds, norm_RNA2sj, norm_RNA2sj_cds
+FROM weakest"""
+)

@@ -42,6 +42,18 @@ CASES = [
     ("redelivery_changes", R.REDELIVERY_CHANGES_SQL),
     ("labelled_tissue_variants", R.LABELLED_TISSUE_VARIANTS_SQL),
     ("release_intron_diff", R.RELEASE_INTRON_DIFF_SQL),
+    ("select_features", R.SELECT_FEATURES_SQL),
+    ("catalog_exons", R.CATALOG_EXONS_SQL),
+    ("build_intron_catalog", R.BUILD_INTRON_CATALOG_SQL),
+    ("sample_observations", R.SAMPLE_OBSERVATIONS_SQL),
+    ("map_junctions", R.MAP_JUNCTIONS_SQL),
+    ("eligible_junctions", R.ELIGIBLE_JUNCTIONS_SQL),
+    ("unobserved_coding_introns", R.UNOBSERVED_CODING_INTRONS_SQL),
+    ("gene_support_summary", R.GENE_SUPPORT_SUMMARY_SQL),
+    ("low_support_transcripts", R.LOW_SUPPORT_TRANSCRIPTS_SQL),
+    ("gene_tissue_mean_reads", R.GENE_TISSUE_MEAN_READS_SQL),
+    ("transcript_scores_per_tissue", R.TRANSCRIPT_SCORES_PER_TISSUE_SQL),
+    ("ordered_score_export", R.ORDERED_SCORE_EXPORT_SQL),
 ]
 
 # Queries whose small table set legitimately returns no rows (no re-delivered run).
