@@ -595,3 +595,176 @@ SELECT row_number() OVER (ORDER BY seqname, gene_id, transcript_id, norm_RNA2sj_
   gene_mean, gene_mean_cds, RNA2sj, RNA2sj_cds, norm_RNA2sj, norm_RNA2sj_cds
 FROM weakest"""
 )
+
+# --------------------------------------------------------------------------- validation, summaries, structure
+
+REFSEQ_EXON_IDS_SQL = """
+WITH ids AS (
+  SELECT url_decode(nullif(regexp_extract(attributes, '(?:^|;)ID=([^;]*)', 1), '')) AS feature_id, type, start, "end"
+  FROM gff_lines WHERE release = 'r240' AND seqname NOT LIKE '#%' AND type IN ('exon', 'CDS')
+)
+SELECT feature_id, type, start, "end",
+  CASE WHEN regexp_matches(feature_id, '^(exon|CDS)-') THEN regexp_extract(feature_id, '^(?:exon|CDS)-(.*)$', 1) END
+    AS exon_id,
+  TRY_CAST(split_part(
+    CASE WHEN regexp_matches(feature_id, '^(exon|CDS)-') THEN regexp_extract(feature_id, '^(?:exon|CDS)-(.*)$', 1) END,
+    '-', 2) AS INTEGER) AS exon_number
+FROM ids"""
+
+LABELLED_OBSERVATIONS_SQL = 'SELECT seqname, start, "end", unique_reads, tissue FROM custom_junctions'
+
+SHEET_CONSISTENCY_SQL = """
+WITH sheet_dirs AS (SELECT DISTINCT ena_run, ena_run || '.1' AS sample_dir FROM sdrf_rows),
+run_dirs AS (SELECT DISTINCT sample_dir FROM sj_records),
+layouts AS (
+  SELECT ena_run,
+    count(*) FILTER (WHERE library_layout = 'PAIRED') AS paired_rows,
+    list(DISTINCT read_index ORDER BY read_index) FILTER (WHERE library_layout = 'PAIRED' AND read_index IS NOT NULL)
+      AS paired_idx,
+    count(*) FILTER (WHERE library_layout = 'PAIRED' AND read_index IS NULL) AS paired_null_idx,
+    count(DISTINCT fastq_uri) FILTER (WHERE library_layout = 'SINGLE') AS single_uris
+  FROM sdrf_rows GROUP BY ena_run
+)
+SELECT DISTINCT run, problem FROM (
+  SELECT ena_run AS run, 'conflicting_source_name' AS problem FROM sdrf_rows
+  GROUP BY ena_run HAVING count(DISTINCT source_name) > 1
+  UNION ALL
+  SELECT ena_run, 'repeated_row' FROM sdrf_rows
+  GROUP BY source_name, ena_run, organism_part, individual, sex, age, library_layout, read_index, fastq_uri, assay_name
+  HAVING count(*) > 1
+  UNION ALL
+  SELECT ena_run, 'layout_mismatch' FROM layouts
+  WHERE (paired_rows > 0 AND (coalesce(paired_idx, []) <> [1, 2] OR paired_null_idx > 0)) OR single_uris > 1
+  UNION ALL
+  SELECT ena_run, 'no_junction_file' FROM sheet_dirs WHERE sample_dir NOT IN (SELECT sample_dir FROM run_dirs)
+  UNION ALL
+  SELECT regexp_replace(sample_dir, '\\.1$', ''), 'no_sheet_row' FROM run_dirs
+  WHERE sample_dir NOT IN (SELECT sample_dir FROM sheet_dirs)
+)"""
+
+JUNCTION_FILE_VALIDATION_SQL = """
+WITH latest AS (SELECT sample_dir, max(file_modified) AS file_modified FROM sj_records GROUP BY sample_dir),
+known AS (SELECT DISTINCT ena_run || '.1' AS sample_dir FROM sdrf_rows),
+flagged AS (
+  SELECT s.sample_dir,
+    s.file_modified < l.file_modified AS superseded,
+    s.start < 1 OR s."end" < s.start AS bad_bounds,
+    s.nstrand NOT BETWEEN 0 AND 2 OR s.intron_motif NOT BETWEEN 0 AND 6 OR s.annotated NOT IN (0, 1) AS bad_code,
+    s.unique_reads < 0 OR s.multimapping_reads < 0 OR s.overhang < 0 AS negative_count,
+    (s.intron_motif = 0 AND s.nstrand <> 0) OR (s.intron_motif IN (1, 3, 5) AND s.nstrand <> 1)
+      OR (s.intron_motif IN (2, 4, 6) AND s.nstrand <> 2) AS strand_motif_conflict,
+    s.sample_dir NOT IN (SELECT sample_dir FROM known) AS unknown_sample
+  FROM sj_records s JOIN latest l USING (sample_dir)
+),
+repeats AS (
+  SELECT sample_dir, sum(n - 1) AS extra FROM (
+    SELECT sample_dir, count(*) AS n FROM sj_records
+    GROUP BY sample_dir, seqname, start, "end", nstrand, intron_motif, annotated, unique_reads, multimapping_reads,
+      overhang, file_modified)
+  WHERE n > 1 GROUP BY sample_dir
+)
+SELECT sample_dir, problem, rows::BIGINT AS rows FROM (
+  SELECT sample_dir, 'superseded' AS problem, count(*) AS rows FROM flagged WHERE superseded GROUP BY 1
+  UNION ALL SELECT sample_dir, 'repeated_row', extra FROM repeats
+  UNION ALL SELECT sample_dir, 'bad_bounds', count(*) FROM flagged WHERE bad_bounds GROUP BY 1
+  UNION ALL SELECT sample_dir, 'bad_code', count(*) FROM flagged WHERE bad_code GROUP BY 1
+  UNION ALL SELECT sample_dir, 'negative_count', count(*) FROM flagged WHERE negative_count GROUP BY 1
+  UNION ALL SELECT sample_dir, 'strand_motif_conflict', count(*) FROM flagged WHERE strand_motif_conflict GROUP BY 1
+  UNION ALL SELECT sample_dir, 'unknown_sample', count(*) FROM flagged WHERE unknown_sample GROUP BY 1
+)
+WHERE rows > 0"""
+
+ANNOTATION_VALIDATION_SQL = """
+WITH rel AS (SELECT * FROM gff_lines WHERE release = 'g90'),
+feat AS (SELECT *, row_number() OVER () AS ln FROM rel WHERE seqname NOT LIKE '#%'),
+transcript_ids AS (
+  SELECT DISTINCT url_decode(nullif(regexp_extract(attributes, '(?:^|;)ID=([^;]*)', 1), '')) AS id FROM feat
+  WHERE type NOT IN ('gene', 'exon', 'CDS', 'five_prime_UTR', 'three_prime_UTR', 'UTR', 'start_codon', 'stop_codon')
+    AND nullif(regexp_extract(attributes, '(?:^|;)Parent=([^;]*)', 1), '') IS NOT NULL
+),
+links AS (
+  SELECT ln, type, seqname, start, "end",
+    url_decode(unnest(string_split(nullif(regexp_extract(attributes, '(?:^|;)Parent=([^;]*)', 1), ''), ','))) AS parent
+  FROM feat WHERE type IN ('exon', 'CDS')
+),
+with_parent AS (SELECT DISTINCT l.ln FROM links l JOIN transcript_ids t ON t.id = l.parent),
+contained AS (
+  SELECT DISTINCT c.ln FROM links c JOIN links e
+    ON e.type = 'exon' AND e.parent = c.parent AND e.seqname = c.seqname AND e.start <= c.start AND c."end" <= e."end"
+  WHERE c.type = 'CDS'
+)
+SELECT problem, lines::BIGINT AS lines FROM (
+  SELECT 'comment' AS problem, count(*) AS lines FROM rel WHERE seqname LIKE '#%'
+  UNION ALL SELECT 'repeated_line', sum(n - 1) FROM (
+    SELECT count(*) AS n FROM feat GROUP BY seqname, source, type, start, "end", score, strand, phase, attributes)
+    WHERE n > 1
+  UNION ALL SELECT 'bad_bounds', count(*) FROM feat WHERE start IS NULL OR "end" IS NULL OR start < 1 OR "end" < start
+  UNION ALL SELECT 'bad_strand', count(*) FROM feat WHERE strand IS NULL OR strand NOT IN ('+', '-', '.')
+  UNION ALL SELECT 'missing_parent', count(*) FROM feat WHERE type IN ('exon', 'CDS') AND ln NOT IN (SELECT ln FROM with_parent)
+  UNION ALL SELECT 'cds_outside_exon', count(*) FROM feat WHERE type = 'CDS' AND ln NOT IN (SELECT ln FROM contained)
+)
+WHERE lines > 0"""
+
+RUN_SUMMARY_SQL = (
+    "WITH " + _CATALOG + "," + _CURRENT + """,
+sheet_runs AS (
+  SELECT ena_run || '.1' AS sample_id, split_part(min(source_name), '_', 1) AS tissue FROM sdrf_rows GROUP BY ena_run
+),
+observations AS (
+  SELECT c.sample_dir, c.seqname, c.start, c."end", c.unique_reads, h.tissue
+  FROM current_rows c JOIN sheet_runs h ON h.sample_id = c.sample_dir WHERE c.annotated = 1
+),
+junction_max AS (SELECT seqname, start, "end", max(unique_reads) AS unique_reads FROM observations GROUP BY ALL),
+junction_peaks AS (
+  SELECT o.seqname, o.start, o."end", m.unique_reads, min(o.tissue) AS tissue
+  FROM observations o JOIN junction_max m USING (seqname, start, "end")
+  WHERE o.unique_reads = m.unique_reads GROUP BY ALL
+),
+tissue_peaks AS (SELECT seqname, start, "end", tissue, max(unique_reads) AS unique_reads FROM observations GROUP BY ALL)
+""" + _SCORES + """
+SELECT
+  (SELECT count(*) FROM features) AS features,
+  (SELECT count(*) FROM catalog_exons) AS catalog_exons,
+  (SELECT count(*) FROM catalog_introns) AS catalog_introns,
+  (SELECT count(DISTINCT sample_dir) FROM observations) AS samples,
+  (SELECT count(*) FROM observations) AS observations,
+  (SELECT count(*) FROM junction_peaks) AS junction_peaks,
+  (SELECT round_even(avg(unique_reads), 3) FROM junction_peaks) AS mean_peak_reads,
+  (SELECT count(*) FROM tissue_peaks) AS tissue_peaks,
+  (SELECT round_even(avg(unique_reads), 3) FROM tissue_peaks) AS mean_tissue_peak_reads,
+  (SELECT count(*) FROM junction_scores) AS junction_scores,
+  (SELECT count(*) FROM weakest) AS transcript_scores"""
+)
+
+GENE_LOCUS_GROUPS_SQL = (
+    "WITH " + _FEATURES + """,
+spans AS (
+  SELECT gene_id, min(seqname) AS seqname, min(strand) AS strand, min(start) AS start, max("end") AS "end"
+  FROM features WHERE type = 'exon' AND start IS NOT NULL AND "end" IS NOT NULL GROUP BY gene_id
+),
+opened AS (
+  SELECT *, CASE WHEN start <= max("end") OVER (PARTITION BY seqname, strand ORDER BY start, "end", gene_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 0 ELSE 1 END AS new_locus
+  FROM spans
+),
+loci AS (
+  SELECT *, sum(new_locus) OVER (PARTITION BY seqname, strand ORDER BY start, "end", gene_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS locus
+  FROM opened
+)
+SELECT gene_id, seqname, strand,
+  min(start) OVER l AS locus_start, max("end") OVER l AS locus_end, count(*) OVER l AS locus_genes
+FROM loci WINDOW l AS (PARTITION BY seqname, strand, locus)"""
+)
+
+STREAMING_DAILY_DELIVERIES_SQL = """
+WITH deliveries AS (
+  SELECT sample_dir, file_modified, count(*) AS rows, sum(unique_reads) AS reads FROM sj_records GROUP BY ALL
+),
+tagged AS (
+  SELECT *, file_modified > min(file_modified) OVER (PARTITION BY sample_dir) AS redelivery FROM deliveries
+)
+SELECT CAST(file_modified AS DATE) AS day, count(*) AS deliveries, count(DISTINCT sample_dir) AS runs,
+  count(*) FILTER (WHERE redelivery) AS redeliveries, sum(rows)::BIGINT AS rows,
+  sum(reads)::BIGINT AS unique_reads_total
+FROM tagged GROUP BY 1"""

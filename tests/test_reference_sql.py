@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import duckdb
 import pandas as pd
 import pytest
 
-from junctura.plans import jobs, reports
+from junctura.plans import jobs, merge, reports
 from junctura.plans import reference_sql as R
 
 TABLES = ["gff_lines", "sj_records", "sdrf_rows", "custom_junctions"]
@@ -54,6 +55,15 @@ CASES = [
     ("gene_tissue_mean_reads", R.GENE_TISSUE_MEAN_READS_SQL),
     ("transcript_scores_per_tissue", R.TRANSCRIPT_SCORES_PER_TISSUE_SQL),
     ("ordered_score_export", R.ORDERED_SCORE_EXPORT_SQL),
+    ("refseq_exon_ids", R.REFSEQ_EXON_IDS_SQL),
+    ("labelled_observations", R.LABELLED_OBSERVATIONS_SQL),
+    ("sheet_consistency", R.SHEET_CONSISTENCY_SQL),
+    ("junction_file_validation", R.JUNCTION_FILE_VALIDATION_SQL),
+    ("annotation_validation", R.ANNOTATION_VALIDATION_SQL),
+    ("run_summary", R.RUN_SUMMARY_SQL),
+    ("gene_locus_groups", R.GENE_LOCUS_GROUPS_SQL),
+    ("score_from_saved_catalog", R.TRANSCRIPT_SCORES_SQL),
+    ("merge_new_samples_into_peaks", R.JUNCTION_PEAKS_SQL),
 ]
 
 # Queries whose small table set legitimately returns no rows (no re-delivered run).
@@ -73,13 +83,15 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
     for c in df.columns:
         if df[c].dtype.kind == "f":
             df[c] = df[c].round(3)
+        elif df[c].dtype == object and any(isinstance(v, datetime.date) for v in df[c].dropna().head(5)):
+            df[c] = pd.to_datetime(df[c])
     df = df.astype(object).where(pd.notnull(df), None)
     return sorted(map(tuple, df.values.tolist()), key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, small_dir, duck, name, sql):
-    job = getattr(jobs, name, None) or getattr(reports, name)
+    job = getattr(jobs, name, None) or getattr(reports, name, None) or getattr(merge, name)
     got = job(spark, small_dir).toPandas()
     want = duck.execute(sql).df()[list(got.columns)]
     assert len(got) > 0 or name in MAY_BE_EMPTY
