@@ -18,7 +18,7 @@ from junctura.operators import scoring as sc
 from junctura.operators import summaries as sm
 from junctura.operators import tissue_model
 from junctura.plans import inputs, jobs
-from junctura.runtime import fresh_dir, sized_broadcast
+from junctura.runtime import fresh_dir, materialize, sized_broadcast
 from junctura.sources import junctions as jn
 from junctura.sources.tables import read_tsv, schema_of, write_tsv
 
@@ -75,8 +75,9 @@ def multimapping_heavy_junctions(spark: SparkSession, tables_dir: str) -> DataFr
 def junction_sample_support(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs, tissues and read totals of every junction seen in any run."""
     sj, sheet = _sj(spark, tables_dir), _sheet(spark, tables_dir)
-    jn.require_known_runs(sj, sheet)
-    return sm.junction_sample_support(jn.label_runs(jn.current_rows(sj), sheet))
+    latest = materialize(jn.latest_deliveries(sj))
+    jn.require_known_runs(sj, sheet, latest)
+    return sm.junction_sample_support(jn.label_runs(jn.current_rows(sj, latest=latest), sheet))
 
 
 def novel_junctions(spark: SparkSession, tables_dir: str, release: str = jobs.DEFAULT_RELEASE) -> DataFrame:
@@ -112,7 +113,8 @@ def top_junctions_per_tissue(spark: SparkSession, tables_dir: str, k: int = 10)
 def gene_tissue_mean_reads(spark: SparkSession, tables_dir: str, release: str = jobs.DEFAULT_RELEASE) -> DataFrame:
     """Mean junction support of each protein-coding gene in each tissue."""
     observations = _observations(spark, tables_dir, distinct=False)
-    tissue_peaks = pk.peak_per_junction_tissue(observations)
+    # Read twice (tissue list, then the join), so computed once.
+    tissue_peaks = materialize(pk.peak_per_junction_tissue(observations))
     introns = jobs._introns(spark, tables_dir, release)
     return sm.gene_tissue_mean_reads(introns, tissue_peaks, sm.distinct_tissues(tissue_peaks))
 
@@ -127,7 +129,7 @@ def transcript_scores_per_tissue(
     by (gene, tissue).
     """
     observations = _observations(spark, tables_dir, distinct=False)
-    tissue_peaks = pk.peak_per_junction_tissue(observations)
+    tissue_peaks = materialize(pk.peak_per_junction_tissue(observations))
     tissues = sm.distinct_tissues(tissue_peaks)
     introns = jobs._introns(spark, tables_dir, release)
     per_tissue = sm.for_each_tissue(introns, tissues)

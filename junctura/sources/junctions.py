@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from junctura.functions import sample_key, tissue_label
-from junctura.runtime import sized_broadcast
+from junctura.runtime import materialize, sized_broadcast
 from junctura.schemas import LABELLED_JUNCTIONS, SJ_RECORDS, STAR_JUNCTIONS
 
 STAR_COLUMNS = [f.name for f in STAR_JUNCTIONS.fields]
@@ -69,7 +69,7 @@ def latest_deliveries(sj: DataFrame) -> DataFrame:
     return sj.groupBy("sample_dir").agg(F.max("file_modified").alias("file_modified"))
 
 
-def current_rows(sj: DataFrame, distinct: bool = True, where=None) -> DataFrame:
+def current_rows(sj: DataFrame, distinct: bool = True, where=None, latest: DataFrame | None = None) -> DataFrame:
     """Rows of each run's latest delivery; exact repeats once when ``distinct``.
 
     The latest delivery is decided over all rows of a run; ``where`` then
@@ -78,7 +78,7 @@ def current_rows(sj: DataFrame, distinct: bool = True, where=None) -> DataFrame:
     distinct counts) pass ``distinct=False`` and skip the de-duplicating
     shuffle.
     """
-    latest = sized_broadcast(latest_deliveries(sj))
+    latest = sized_broadcast(latest if latest is not None else latest_deliveries(sj))
     rows = sj if where is None else sj.filter(where)
     rows = rows.join(latest, ["sample_dir", "file_modified"], "left_semi")
     return rows.dropDuplicates(SJ_COLUMNS) if distinct else rows
@@ -119,17 +119,17 @@ def sample_sheet_lookup(sheet: DataFrame) -> DataFrame:
     )
 
 
-def unknown_runs(sj: DataFrame, sheet: DataFrame) -> list[str]:
+def unknown_runs(sj: DataFrame, sheet: DataFrame, latest: DataFrame | None = None) -> list[str]:
     """Run directories of the junction table that the sample sheet does not list."""
-    runs = latest_deliveries(sj).select("sample_dir")
+    runs = (latest if latest is not None else latest_deliveries(sj)).select("sample_dir")
     lookup = sample_sheet_lookup(sheet).select(F.col("sample_id").alias("sample_dir"))
     missing = runs.join(lookup, "sample_dir", "left_anti").orderBy("sample_dir")
     return [r["sample_dir"] for r in missing.collect()]
 
 
-def require_known_runs(sj: DataFrame, sheet: DataFrame) -> None:
+def require_known_runs(sj: DataFrame, sheet: DataFrame, latest: DataFrame | None = None) -> None:
     """Fail, naming every run directory that has no sample sheet row."""
-    missing = unknown_runs(sj, sheet)
+    missing = unknown_runs(sj, sheet, latest)
     if missing:
         raise UnknownSampleError("junction files without a sample sheet row: " + ", ".join(missing))
 
@@ -148,9 +148,12 @@ def sample_observations(sj: DataFrame, sheet: DataFrame, distinct: bool = True,
     Raises ``UnknownSampleError`` naming every run without a sheet row when
     ``check`` is on; a run is never dropped silently.
     """
+    # One row per run, read by the check, the size check and the broadcast:
+    # computed once.
+    latest = materialize(latest_deliveries(sj))
     if check:
-        require_known_runs(sj, sheet)
-    rows = usable_rows(current_rows(sj, distinct=distinct, where=F.col("annotated") == 1))
+        require_known_runs(sj, sheet, latest)
+    rows = usable_rows(current_rows(sj, distinct=distinct, where=F.col("annotated") == 1, latest=latest))
     labelled = label_runs(rows.select("sample_dir", *JUNCTION_KEY, "unique_reads"), sheet)
     return labelled.select("sample_dir", *JUNCTION_KEY, "unique_reads", "tissue")
 
