@@ -95,11 +95,14 @@ def catalog_folder(out_dir: str, release: str) -> str:
 
 
 def _build_and_write_catalog(spark: SparkSession, tables_dir: str, release: str, out_dir: str | None) -> tuple[str, DataFrame]:
+    return _write_catalog_tables(spark, catalog(spark, tables_dir, release), release, out_dir)
+
+
+def _write_catalog_tables(spark: SparkSession, complete: DataFrame, release: str, out_dir: str | None) -> tuple[str, DataFrame]:
     out = out_dir or fresh_dir(spark, "catalog")
     folder = catalog_folder(out, release)
     # Write the complete catalog once, then derive the split tables from the
     # written copy, so the annotation is parsed a single time.
-    complete = catalog(spark, tables_dir, release)
     complete_schema = schema_of(complete)
     write_tsv(complete, f"{folder}/complete")
     written = read_tsv(spark, f"{folder}/complete", complete_schema)
@@ -309,9 +312,29 @@ def quantify_sample_junctions(
     transcript scores of the release below ``out_dir``; returns the
     transcript scores.
     """
+    return quantify(
+        spark,
+        inputs.gff_lines(spark, tables_dir),
+        jn.sample_observations(inputs.sj_records(spark, tables_dir), inputs.sample_sheet(spark, tables_dir), distinct=False),
+        release,
+        out_dir,
+    )
+
+
+def quantify(
+    spark: SparkSession, lines: DataFrame, observations: DataFrame, release: str = DEFAULT_RELEASE, out_dir: str | None = None
+) -> DataFrame:
+    """The scoring pipeline from annotation lines and labelled observations, whatever their source.
+
+    ``lines`` has the annotation line layout (``release`` plus the nine GFF3
+    columns); ``observations`` has seqname, start, end, unique_reads and
+    tissue.  Writes the catalog, both peak tables, junction scores and
+    transcript scores below ``out_dir`` and returns the transcript scores.
+    """
     out = out_dir or fresh_dir(spark, "quantify")
-    observations = _peak_observations(spark, tables_dir)
-    cat_folder, _ = _build_and_write_catalog(spark, tables_dir, release, out)
+    features_df = materialize(gff.select_features(lines, release))
+    complete = cat.catalog_from_exons(materialize(cat.catalog_exons(features_df)))
+    cat_folder, _ = _write_catalog_tables(spark, complete, release, out)
     introns = read_catalog_introns(spark, cat_folder)
     folder = release_folder(out, release)
     junction_peaks, _ = _write_peaks(spark, observations, folder)
@@ -319,6 +342,42 @@ def quantify_sample_junctions(
     return transcripts
 
 
+def quantify_run_files(
+    spark: SparkSession,
+    annotation_path: str,
+    junction_files: str,
+    sample_sheet_path: str,
+    release: str = DEFAULT_RELEASE,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Score transcripts straight from raw files.
+
+    ``annotation_path`` is GFF3 text (plain or gzip), ``junction_files`` a
+    glob of aligner junction files (``<dir>/<run>.1/SJ.out.tab``) and
+    ``sample_sheet_path`` an SDRF sample sheet.  Rules and outputs are those
+    of ``quantify_sample_junctions``.
+    """
+    lines = gff.read_gff3_text(spark, annotation_path, release)
+    sj = jn.read_star_junction_files(spark, junction_files)
+    sheet = jn.read_sample_sheet_file(spark, sample_sheet_path)
+    return quantify(spark, lines, jn.sample_observations(sj, sheet, distinct=False), release, out_dir)
+
+
+def quantify_labelled_file(
+    spark: SparkSession,
+    annotation_path: str,
+    labelled_path: str,
+    release: str = DEFAULT_RELEASE,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Score transcripts from GFF3 text and a headerless hand-labelled junction file."""
+    lines = gff.read_gff3_text(spark, annotation_path, release)
+    observations = jn.labelled_observations(jn.read_labelled_file(spark, labelled_path)).filter(
+        F.col("unique_reads").isNotNull()
+    )
+    return quantify(spark, lines, observations, release, out_dir)
+
+
 def quantify_labelled_junctions(
     spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE, out_dir: str | None = None
 ) -> DataFrame:
