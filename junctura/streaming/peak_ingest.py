@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from junctura.operators import peaks as pk
-from junctura.runtime import sized_broadcast
+from junctura.runtime import materialize, sized_broadcast
 from junctura.schemas import SJ_RECORDS
 from junctura.sources.junctions import sample_sheet_lookup, usable_rows
 from junctura.sources.versioned import BatchState
@@ -94,7 +94,8 @@ def apply_deliveries(state: BatchState, batch: DataFrame, sheet: DataFrame, batc
         .filter(F.col("_current").isNull() | (F.col("file_modified") > F.col("_current")))
         .select("sample_dir", "file_modified", "_current")
     )
-    accepted = sized_broadcast(accepted)
+    # A handful of rows, read by every step below: computed once.
+    accepted = sized_broadcast(materialize(accepted))
     if accepted.limit(1).count() == 0:
         state.commit(batch_id)
         return
@@ -107,19 +108,23 @@ def apply_deliveries(state: BatchState, batch: DataFrame, sheet: DataFrame, batc
     )
     state.append_partitions("observations", new_obs, ["sample_dir", "delivery"])
 
+    # Joins use the store's partition columns (run, delivery id), so only the
+    # partitions of the touched deliveries are read for the replaced and added
+    # rows (dynamic partition pruning), and replaced deliveries are skipped.
     store = state.read_partitioned("observations", OBSERVATIONS)
-    replaced = store.join(
-        accepted.select("sample_dir", F.col("_current").alias("file_modified")).filter(F.col("file_modified").isNotNull()),
-        ["sample_dir", "file_modified"],
-        "left_semi",
+    replaced_ids = accepted.filter(F.col("_current").isNotNull()).select(
+        "sample_dir", F.unix_micros("_current").alias("delivery")
     )
-    added = store.join(accepted.select("sample_dir", "file_modified"), ["sample_dir", "file_modified"], "left_semi")
+    added_ids = accepted.select("sample_dir", _delivery_id().alias("delivery"))
+    replaced = store.join(F.broadcast(replaced_ids), ["sample_dir", "delivery"], "left_semi")
+    added = store.join(F.broadcast(added_ids), ["sample_dir", "delivery"], "left_semi")
     touched = replaced.select(*KEY).unionByName(added.select(*KEY)).distinct()
 
     current = known.join(accepted.select("sample_dir"), "sample_dir", "left_anti").unionByName(
         accepted.select("sample_dir", "file_modified")
     )
-    live = store.join(sized_broadcast(current), ["sample_dir", "file_modified"], "left_semi")
+    current_ids = sized_broadcast(current.select("sample_dir", _delivery_id().alias("delivery")))
+    live = store.join(current_ids, ["sample_dir", "delivery"], "left_semi")
     touched_obs = live.join(touched, KEY, "left_semi")
     tissue_new = pk.peak_per_junction_tissue(touched_obs)
     junction_new = pk.peak_per_junction(None, tissue_new)
