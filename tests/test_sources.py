@@ -79,3 +79,13 @@ def test_tsv_round_trip_keeps_surrounding_spaces(spark, scratch_dir):
                                "seqname string, start long, end long, unique_reads long, tissue string")
     back = read_tsv(spark, write_tsv(df, os.path.join(scratch_dir, "peaks")), df.schema)
     assert sorted(r["tissue"] for r in back.collect()) == [" Liver", "appendix "]
+
+
+def test_scoring_from_a_missing_catalog_fails_clearly(spark, scratch_dir, small_dir):
+    import pytest
+
+    from junctura.plans import jobs
+    from junctura.sources.tables import MissingTableError
+
+    with pytest.raises(MissingTableError, match="introns"):
+        jobs.score_from_saved_catalog(spark, small_dir, catalog_dir=os.path.join(scratch_dir, "no-catalog"))
