@@ -58,9 +58,6 @@ def junction_row_flags(sj: DataFrame, sheet: DataFrame) -> DataFrame:
     )
 
 
-UNUSABLE_ROW_PROBLEMS = ("bad_bounds", "bad_code", "negative_count")
-
-
 def junction_file_validation(sj: DataFrame, sheet: DataFrame) -> DataFrame:
     """Affected rows per (sample_dir, problem); a row may count under several problems."""
     flags = junction_row_flags(sj, sheet)

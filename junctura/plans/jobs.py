@@ -79,16 +79,6 @@ def derive_introns(spark: SparkSession, tables_dir: str, release: str = DEFAULT_
     return cat.derive_introns(features(spark, tables_dir, release))
 
 
-def write_catalog(catalog_df: DataFrame, folder: str) -> dict[str, str]:
-    """Write the complete, intron and exon tables of a catalog below ``folder``."""
-    introns, exons = cat.split_catalog(catalog_df)
-    order = [F.col("gene_id").desc(), "transcript_id", "start", "end"]
-    return {
-        "complete": write_tsv(catalog_df.sortWithinPartitions(*order), f"{folder}/complete"),
-        "introns": write_tsv(introns.sortWithinPartitions(*order), f"{folder}/introns"),
-        "exons": write_tsv(exons.sortWithinPartitions(*order), f"{folder}/exons"),
-    }
-
 
 def catalog_folder(out_dir: str, release: str) -> str:
     return f"{release_folder(out_dir, release)}/catalog"

@@ -21,10 +21,6 @@ from junctura.schemas import GFF3_COLUMNS
 
 LINE_COLUMNS = [f.name for f in GFF3_COLUMNS.fields]
 FEATURE_TYPES = ("exon", "CDS")
-FEATURE_COLUMNS = [
-    "seqname", "type", "start", "end", "strand", "gene_id", "gene_name", "gene_type",
-    "transcript_id", "exon_id", "exon_number",
-]
 
 
 def dialect(release: str) -> str:
