@@ -40,7 +40,14 @@ def attribute_map(attributes: Column) -> Column:
     )
     keys = F.transform(entries, lambda e: e["key"])
     first_only = F.filter(entries, lambda e, i: F.array_position(keys, e["key"]) == i + 1)
-    return F.when(attributes.isNull(), F.lit(None)).otherwise(F.map_from_entries(first_only))
+    # Repeated keys are rare: only lines that have them pay for the
+    # first-occurrence filter.
+    distinct_keys = F.size(F.array_distinct(keys)) == F.size(keys)
+    return (
+        F.when(attributes.isNull(), F.lit(None))
+        .when(distinct_keys, F.map_from_entries(entries))
+        .otherwise(F.map_from_entries(first_only))
+    )
 
 
 def _after_first_eq(pair: Column) -> Column:
