@@ -768,3 +768,21 @@ SELECT CAST(file_modified AS DATE) AS day, count(*) AS deliveries, count(DISTINC
   count(*) FILTER (WHERE redelivery) AS redeliveries, sum(rows)::BIGINT AS rows,
   sum(reads)::BIGINT AS unique_reads_total
 FROM tagged GROUP BY 1"""
+
+# Feature lines with their attribute map: pairs split on ';', key and value at the
+# first '=', empty pairs skipped, values percent-decoded, first value of a key wins.
+SCAN_GFF3_SQL = """
+WITH f AS (
+  SELECT seqname, source, type, start, "end", score, strand, phase, attributes FROM gff_lines
+  WHERE release = 'g90' AND seqname NOT LIKE '#%' AND type IS NOT NULL
+),
+e AS (
+  SELECT *, list_transform(list_filter(string_split(attributes, ';'), lambda x: x <> ''),
+    lambda x: {'k': CASE WHEN strpos(x, '=') > 0 THEN split_part(x, '=', 1) ELSE x END,
+               'v': CASE WHEN strpos(x, '=') > 0 THEN url_decode(x[strpos(x, '=') + 1:]) END}) AS entries
+  FROM f
+)
+SELECT seqname, source, type, start, "end", score, strand, phase,
+  map_from_entries(list_filter(entries, lambda x, i: list_position(list_transform(entries, lambda y: y.k), x.k) = i))
+    AS attrs
+FROM e"""
