@@ -102,9 +102,13 @@ def test_scan_gff3_matches_sql(spark, small_dir, duck):
     def key(seqname, type_, start, end, strand, attrs):
         return (seqname, type_, start, end, strand, tuple(sorted(attrs.items())) if attrs is not None else None)
 
-    want = sorted(key(r[0], r[2], r[3], r[4], r[6], r[8]) for r in duck.execute(R.SCAN_GFF3_SQL).fetchall())
+    def order(row):
+        return tuple((x is None, str(x)) for x in row)
+
+    want = sorted((key(r[0], r[2], r[3], r[4], r[6], r[8]) for r in duck.execute(R.SCAN_GFF3_SQL).fetchall()), key=order)
     got = sorted(
-        key(r["seqname"], r["type"], r["start"], r["end"], r["strand"], r["attrs"])
-        for r in jobs.scan_gff3(spark, small_dir).collect()
+        (key(r["seqname"], r["type"], r["start"], r["end"], r["strand"], r["attrs"])
+         for r in jobs.scan_gff3(spark, small_dir).collect()),
+        key=order,
     )
     assert got == want
