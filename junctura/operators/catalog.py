@@ -153,9 +153,11 @@ def derive_introns(features: DataFrame) -> DataFrame:
     """Every intron of every annotated transcript, of any gene type.
 
     Exons are the distinct exon rows per ``(gene_id, transcript_id, start,
-    end)``.
+    end)``.  Exon rows without a gene or transcript belong to no transcript
+    and give no intron.
     """
-    exons = _one_row_per_exon(usable_bounds(features.filter(F.col("type") == "exon")))
+    placed = features.filter("type = 'exon' and gene_id is not null and transcript_id is not null")
+    exons = _one_row_per_exon(usable_bounds(placed))
     introns = _introns_between(exons, ["seqname", "strand", "gene_id", "gene_type", "transcript_id"])
     return introns.select(
         "seqname", "start", "end", "strand", "gene_id", "gene_type", "transcript_id", "intron_number"

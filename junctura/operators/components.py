@@ -1,13 +1,8 @@
 """Connected components: junction clusters sharing splice sites, and gene loci.
 
-Junction clusters are found by iterative minimum-label propagation: each
-junction starts with its own (start, end) as label, and every round it
-takes the smallest label among junctions sharing its start or its end
-(two aggregations and two equi-joins).  The smallest label of a component
-is its smallest (start, end), which is exactly the cluster's identity.
-Rounds run until no label changes; the label table is checkpointed each
-round into the shared checkpoint folder, so lineage stays short and a lost
-executor costs at most one round.
+Every junction is linked to the smallest junction with the same start and to
+the smallest with the same end; the connected components of these links are
+the clusters, and a component's smallest (start, end) names it.
 
 Gene loci are overlapping spans, so no iteration is needed: a sweep over
 genes sorted by start opens a new locus whenever a gene starts after the
@@ -19,48 +14,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from junctura.operators.graph import connected_components
 from junctura.runtime import materialize
 
 
-def junction_clusters(junctions: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def junction_clusters(junctions: DataFrame) -> DataFrame:
     """Cluster junctions (seqname, start, end) linked by a shared start or end.
 
     Returns one row per junction with ``cluster_start``, ``cluster_end``
     (the smallest start in the cluster, then the smallest end among members
     with that start) and ``cluster_size``.
     """
-    nodes = junctions.select("seqname", "start", "end").distinct()
-    labels = materialize(nodes.withColumn("label", F.struct(F.col("start").alias("s"), F.col("end").alias("e"))))
-    for _ in range(max_rounds):
-        # Gauss-Seidel order: labels lowered through shared starts are passed
-        # on through shared ends within the same round.
-        via_start = labels.groupBy("seqname", "start").agg(F.min("label").alias("_via"))
-        half = labels.join(via_start, ["seqname", "start"]).select(
-            "seqname", "start", "end", F.col("label").alias("_old"), F.least("label", "_via").alias("label")
-        )
-        via_end = half.groupBy("seqname", "end").agg(F.min("label").alias("_via"))
-        stepped = half.join(via_end, ["seqname", "end"]).select(
-            "seqname", "start", "end", "_old", F.least("label", "_via").alias("label")
-        )
-        stepped = materialize(stepped.withColumn("_changed", F.col("label") != F.col("_old")).drop("_old"))
-        changed = stepped.filter(F.col("_changed")).limit(1).count()
-        labels = stepped.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"junction clusters did not converge in {max_rounds} rounds")
-    sized = labels.withColumn("cluster_size", F.count(F.lit(1)).over(Window.partitionBy("seqname", "label")))
-    return sized.select(
-        "seqname", "start", "end",
-        F.col("label.s").alias("cluster_start"),
-        F.col("label.e").alias("cluster_end"),
+    nodes = materialize(junctions.select(F.struct("seqname", "start", "end").alias("node")).distinct())
+    links = None
+    for site in ("start", "end"):
+        lowest = nodes.groupBy("node.seqname", f"node.{site}").agg(F.min("node").alias("b"))
+        keyed = nodes.select(F.col("node").alias("a"), "node.seqname", f"node.{site}")
+        step = keyed.join(lowest, ["seqname", site]).select("a", "b")
+        links = step if links is None else links.unionByName(step)
+    linked = connected_components(links)
+    labels = materialize(
+        nodes.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "component").select(
+        "node.seqname", "node.start", "node.end",
+        F.col("component.start").alias("cluster_start"),
+        F.col("component.end").alias("cluster_end"),
         F.col("cluster_size").cast("bigint"),
     )
 
 
 def gene_spans(features: DataFrame) -> DataFrame:
-    """Each gene's span over its exon rows, with its chromosome and strand."""
-    exons = features.filter((F.col("type") == "exon") & F.col("start").isNotNull() & F.col("end").isNotNull())
+    """Each gene's span over its exon rows, with its chromosome and strand; exons without a gene are left out."""
+    exons = features.filter("type = 'exon' and gene_id is not null and start is not null and end is not null")
     return exons.groupBy("gene_id").agg(
         F.min("seqname").alias("seqname"),
         F.min("strand").alias("strand"),

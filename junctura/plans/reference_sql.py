@@ -258,7 +258,8 @@ exons AS (
     SELECT *, row_number() OVER (PARTITION BY gene_id, transcript_id, start, "end"
       ORDER BY exon_number NULLS LAST, exon_id NULLS LAST, seqname NULLS LAST, type NULLS LAST,
                strand NULLS LAST, gene_name NULLS LAST, gene_type NULLS LAST) AS rk
-    FROM features WHERE type = 'exon' AND start IS NOT NULL AND "end" IS NOT NULL AND "end" >= start)
+    FROM features WHERE type = 'exon' AND gene_id IS NOT NULL AND transcript_id IS NOT NULL
+      AND start IS NOT NULL AND "end" IS NOT NULL AND "end" >= start)
   WHERE rk = 1
 ),
 derived AS (
@@ -740,7 +741,8 @@ GENE_LOCUS_GROUPS_SQL = (
     "WITH " + _FEATURES + """,
 spans AS (
   SELECT gene_id, min(seqname) AS seqname, min(strand) AS strand, min(start) AS start, max("end") AS "end"
-  FROM features WHERE type = 'exon' AND start IS NOT NULL AND "end" IS NOT NULL GROUP BY gene_id
+  FROM features
+  WHERE type = 'exon' AND gene_id IS NOT NULL AND start IS NOT NULL AND "end" IS NOT NULL GROUP BY gene_id
 ),
 opened AS (
   SELECT *, CASE WHEN start <= max("end") OVER (PARTITION BY seqname, strand ORDER BY start, "end", gene_id

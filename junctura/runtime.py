@@ -14,21 +14,16 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Checkpoints, job outputs without an explicit destination and streaming
-    progress all live below it, so an executor lost mid-job never takes
-    state with it.  Without that setting, the session's SQL warehouse folder
-    (where Spark keeps managed tables) is used.
+    Intermediate tables, job outputs without an explicit destination and
+    streaming progress all live below it, so an executor lost mid-job never
+    takes state with it.  A session without that setting gets an error
+    rather than a machine-local folder.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.sql.warehouse.dir")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return path.rstrip("/")
 
 
@@ -88,18 +83,13 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, for a table several branches reuse.
 
-    Uses a reliable checkpoint in the shared checkpoint folder, so a lost
-    executor does not force the upstream work to be redone.  Without a
-    checkpoint folder the rows are written as Parquet below the shared folder
-    and read back.
+    The rows are written as Parquet below the shared folder and read back, so
+    a lost executor does not force the upstream work to be redone, and each
+    reader takes only the columns it needs.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    path = fresh_dir(spark, "materialized")
+    path = fresh_dir(df.sparkSession, "materialized")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
