@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from junctura.llm.words import mix, shingle_hashes, text_bytes, word_hashes
+from junctura.llm.words import bounded_batches, mix, shingle_hashes, text_bytes, word_hashes
 from junctura.operators.graph import connected_components
 from junctura.runtime import materialize
 
@@ -66,7 +66,7 @@ def _signatures(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text: two hashes of its word sequence, and its MinHash values; null for texts without words."""
-    for batch in batches:
+    for batch in bounded_batches(batches, 1):
         hashes, first = word_hashes(*text_bytes(batch.column(1)))
         counts = np.diff(first)
         filled = counts > 0

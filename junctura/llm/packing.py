@@ -19,13 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from junctura.llm.words import exact_byte_value, segment_hashes, spans, text_bytes
+from junctura.llm.words import bounded_batches, exact_byte_value, segment_hashes, spans, text_bytes
 from junctura.operators.ordering import running_total
 from junctura.runtime import materialize
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 0
-_BLOCK_BYTES = 8 << 20
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -99,15 +98,6 @@ _AFTER_CUT = np.zeros(256, bool)
 _AFTER_CUT[[*range(0x21, 0x7F), *range(0xC3, 0xE0)]] = True
 
 
-def _blocks(offsets: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most ``most`` bytes, or of one longer text."""
-    a = 0
-    while a < len(offsets) - 1:
-        b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + most, "right")) - 1)
-        yield a, b
-        a = b
-
-
 def cut_documents(
     documents: DataFrame, tokenizer_json: str, size: int = SEQUENCE_TOKENS, end_token: int = END_TOKEN, keep_ids: bool = False
 ) -> DataFrame:
@@ -124,23 +114,21 @@ def cut_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
-        for batch in batches:
-            data, offsets = text_bytes(batch.column(1))
-            for a, b in _blocks(offsets, _BLOCK_BYTES):
-                ids, first = encoder.encode_texts(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                rows = []
-                for i in range(b - a):
-                    own = np.append(ids[first[i] : first[i + 1]], np.int32(end_token))
-                    for k in range(0, len(own), size):
-                        piece = own[k : k + size]
-                        crc = zlib.crc32(piece.astype("<u4").tobytes())
-                        rows.append((a + i, k, len(piece), crc, len(own), *([piece] if keep_ids else [])))
-                row, *columns = zip(*rows)
-                arrays = [pa.array(c, pa.int64()) for c in columns[:4]]
-                if keep_ids:
-                    arrays.append(pa.array(columns[4], pa.list_(pa.int32())))
-                names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * keep_ids]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), *arrays], names)
+        for batch in bounded_batches(batches, 1):
+            ids, first = encoder.encode_texts(*text_bytes(batch.column(1)))
+            rows = []
+            for i in range(len(batch)):
+                own = np.append(ids[first[i] : first[i + 1]], np.int32(end_token))
+                for k in range(0, len(own), size):
+                    piece = own[k : k + size]
+                    crc = zlib.crc32(piece.astype("<u4").tobytes())
+                    rows.append((i, k, len(piece), crc, len(own), *([piece] if keep_ids else [])))
+            row, *columns = zip(*rows)
+            arrays = [pa.array(c, pa.int64()) for c in columns[:4]]
+            if keep_ids:
+                arrays.append(pa.array(columns[4], pa.list_(pa.int32())))
+            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * keep_ids]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), *arrays], names)
 
     return documents.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, {fields}")
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from junctura.llm.words import text_bytes, word_hashes
+from junctura.llm.words import bounded_batches, text_bytes, word_hashes
 
 # Most documents of either kind that a fit reads; scoring always covers every document.
 FIT_DOCUMENTS = 20_000
@@ -129,6 +129,7 @@ def score_quality(documents: DataFrame, model: QualityModel | None) -> DataFrame
 
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
-        return pa.array(shared.value.score(text_features(text)), pa.float64())
+        parts = bounded_batches(iter([pa.RecordBatch.from_arrays([text], ["text"])]), 0)
+        return pa.array(np.concatenate([shared.value.score(text_features(part.column(0))) for part in parts] or [[]]), pa.float64())
 
     return documents.withColumn("quality_score", score(F.col("text")))

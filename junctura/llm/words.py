@@ -6,6 +6,8 @@ A word is a maximal run of bytes outside ASCII white space (0x20 and
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -103,3 +105,14 @@ def shingle_hashes(hashes: np.ndarray, first: np.ndarray, width: int = SHINGLE_W
     short = np.repeat(counts < width, counts)
     keep = (left >= width) | (short & (left == np.repeat(counts, counts)))
     return mix(total[keep]), np.concatenate([[0], np.cumsum(np.where(counts < width, np.minimum(counts, 1), counts - width + 1))])
+
+
+def bounded_batches(batches: Iterator[pa.RecordBatch], text: int, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches whose ``text`` column holds at most ``most`` bytes, or one longer text."""
+    for batch in batches:
+        _, offsets = text_bytes(batch.column(text))
+        a = 0
+        while a < len(batch):
+            b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + most, "right")) - 1)
+            yield batch.slice(a, b - a)
+            a = b
