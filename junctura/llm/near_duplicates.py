@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from junctura.llm.vectors import local_roots
 from junctura.llm.words import bounded_batches, mix, shingle_hashes, text_bytes, word_hashes
 from junctura.operators.graph import connected_components
 from junctura.runtime import materialize
@@ -148,14 +149,7 @@ def _compare(similarity: float, tolerance: float):
             left, right = left[near], right[near]
         copies = np.array(table["copies"])
         links = np.bincount(left, copies[right], texts) + np.bincount(right, copies[left], texts)
-        root = np.arange(texts)
-        while True:
-            lowest = root.copy()
-            np.minimum.at(lowest, left, root[right])
-            np.minimum.at(lowest, right, root[left])
-            if (lowest == root).all():
-                break
-            root = lowest
+        root = local_roots(texts, left, right)
         linked = np.flatnonzero(links)
         doc = table["doc"].combine_chunks()
         return pa.table({"doc": doc.take(pa.array(linked)), "root": doc.take(pa.array(root[linked])), "links": links[linked].astype(np.int64)})

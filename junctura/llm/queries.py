@@ -12,7 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from junctura.llm import line_dedup, mixing, near_duplicates, packing, quality
+from junctura.llm import (
+    language_model,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    near_vectors,
+    packing,
+    quality,
+    vector_search,
+)
 from junctura.runtime import read_table
 
 
@@ -61,3 +70,21 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words taken from each document by the weighted mix of sources."""
     plan = mixing.plan_mix(read_table(spark, tables_dir, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of the ids is held out from learning."""
+    learnt = _remainder(7) != 2
+    scores = language_model.score_texts(read_table(spark, tables_dir, "documents"), learnt)
+    return scores.withColumn("held_out", _remainder(7) == 2)
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others, by inner product of whole components."""
+    vectors = vector_search.quantised(read_table(spark, tables_dir, "embeddings"))
+    return vector_search.top_matches(vectors, F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links, component and kept mark of every vector."""
+    return near_vectors.near_vector_classes(read_table(spark, tables_dir, "embeddings"))
