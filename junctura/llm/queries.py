@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from junctura.llm import (
     language_model,
+    licences,
     line_dedup,
     mixing,
     near_duplicates,
     near_vectors,
     packing,
+    passages,
     quality,
     vector_search,
 )
@@ -88,3 +90,13 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links, component and kept mark of every vector."""
     return near_vectors.near_vector_classes(read_table(spark, tables_dir, "embeddings"))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    return licences.scan_licences(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that occur in more than one document."""
+    return passages.repeated_passages(read_table(spark, tables_dir, "documents"))
