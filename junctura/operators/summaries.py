@@ -78,13 +78,20 @@ def multimapping_heavy_junctions(current: DataFrame) -> DataFrame:
 
 def junction_sample_support(current_labelled: DataFrame) -> DataFrame:
     """Runs, tissues, read totals and peak per junction over all current rows."""
-    supported = F.col("unique_reads") > 0
-    return current_labelled.groupBy(*JUNCTION_KEY).agg(
-        F.count_distinct(F.when(supported, F.col("sample_dir"))).alias("samples"),
-        F.count_distinct(F.when(supported, F.col("tissue"))).alias("tissues"),
-        F.sum("unique_reads").alias("total_unique_reads"),
-        F.sum("multimapping_reads").alias("total_multimapping_reads"),
-        F.max("unique_reads").alias("max_unique_reads"),
+    # Sums per run, then per tissue, keep every step a plain aggregate; two distinct counts would copy the rows.
+    totals = [F.sum(c).alias(c) for c in ("unique", "multimapping")] + [F.max(c).alias(c) for c in ("peak", "annotated")]
+    rows = current_labelled.select(
+        *JUNCTION_KEY, "sample_dir", "tissue", F.col("unique_reads").alias("unique"),
+        F.col("multimapping_reads").alias("multimapping"), F.col("unique_reads").alias("peak"), "annotated",
+    )
+    by_run = rows.groupBy(*JUNCTION_KEY, "tissue", "sample_dir").agg(*totals)
+    by_tissue = by_run.groupBy(*JUNCTION_KEY, "tissue").agg(F.count_if(F.col("peak") > 0).alias("samples"), *totals)
+    return by_tissue.groupBy(*JUNCTION_KEY).agg(
+        F.sum("samples").alias("samples"),
+        F.count_if((F.col("samples") > 0) & F.col("tissue").isNotNull()).alias("tissues"),
+        F.sum("unique").alias("total_unique_reads"),
+        F.sum("multimapping").alias("total_multimapping_reads"),
+        F.max("peak").alias("max_unique_reads"),
         F.max("annotated").cast("int").alias("annotated"),
     )
 

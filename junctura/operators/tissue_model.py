@@ -1,77 +1,52 @@
-"""Predict a run's tissue from its junction profile, to flag mislabelled runs.
+"""Predict a run's tissue from its junction reads, to flag mislabelled runs.
 
-Each run becomes one sparse vector over the junctions it expresses
-(binary presence, vocabulary of junctions seen in at least two runs,
-chosen by Spark ML's ``CountVectorizer``).  A multinomial naive Bayes model
-is trained with k-fold cross-fitting: the runs are split into folds by a
-hash of their directory, each fold is predicted by a model trained on the
-other folds, so every labelled run gets an out-of-fold prediction and the
-agreement rate is an honest held-out accuracy.
-
-The work is distributed by Spark ML: the profile of a run is one row, and
-model fitting aggregates the rows; only the vocabulary and the per-class
-parameters reach the driver.
+A run is a unit vector of damped read counts over its junctions, a tissue the
+sum of its runs.  Runs are compared with tissues by cosine, through a join on
+the junction; a run's own reads are first taken out of its tissue's sum, so
+its label cannot vouch for itself.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from junctura.runtime import materialize
 
-# Junctions must be expressed in at least this many runs to enter the vocabulary.
-MIN_RUNS_PER_JUNCTION = 2.0
-# Upper bound of the vocabulary, keeping the most widely expressed junctions.
-VOCABULARY_SIZE = 1 << 18
-
-
-def run_profiles(observations: DataFrame) -> DataFrame:
-    """One row per run: its tissue label and the set of junctions it expresses."""
-    token = F.concat_ws(":", "seqname", F.col("start").cast("string"), F.col("end").cast("string"))
-    expressed = observations.filter(F.col("unique_reads") > 0)
-    return expressed.groupBy("sample_dir", "tissue").agg(F.collect_set(token).alias("junctions"))
-
-
-def fold_of(sample_dir: F.Column, folds: int) -> F.Column:
-    return F.pmod(F.xxhash64(sample_dir), F.lit(folds)).cast("int")
+JUNCTION_KEY = ["seqname", "start", "end"]
 
 
-def cross_fitted_tissue(observations: DataFrame, folds: int = 3) -> DataFrame:
-    """Out-of-fold tissue prediction for every run.
+def nearest_tissue(observations: DataFrame) -> DataFrame:
+    """The most similar tissue of every run with reads.
 
-    Columns: sample_dir, tissue (as labelled), predicted_tissue,
-    probability (posterior of the predicted tissue), fold, agrees.
+    Columns: sample_dir, tissue (trimmed and in lower case), predicted_tissue,
+    similarity, own_similarity (to the run's labelled tissue without the run)
+    and agrees.  ``agrees`` is null for runs without a label or whose tissue
+    has no other run.
     """
-    profiles = materialize(run_profiles(observations).withColumn("fold", fold_of(F.col("sample_dir"), folds)))
-    runs = profiles.count()
-    vectorizer = CountVectorizer(
-        inputCol="junctions", outputCol="features", binary=True,
-        minDF=MIN_RUNS_PER_JUNCTION if runs >= MIN_RUNS_PER_JUNCTION else 1.0, vocabSize=VOCABULARY_SIZE,
-    ).fit(profiles)
-    vectors = materialize(vectorizer.transform(profiles).drop("junctions"))
-    labelled = vectors.filter(F.col("tissue").isNotNull())
-    indexer = StringIndexer(inputCol="tissue", outputCol="label", handleInvalid="keep").fit(labelled)
-    decode = IndexToString(inputCol="prediction", outputCol="predicted_tissue", labels=indexer.labels)
-    predictions = None
-    for fold in range(folds):
-        train = indexer.transform(labelled.filter(F.col("fold") != fold))
-        test = vectors.filter(F.col("fold") == fold)
-        if train.limit(1).count() == 0:
-            continue
-        model = NaiveBayes(modelType="multinomial", smoothing=1.0).fit(train)
-        scored = decode.transform(model.transform(test))
-        scored = scored.select(
-            "sample_dir", "tissue", "predicted_tissue",
-            F.array_max(vector_to_array("probability")).alias("probability"), "fold",
-        )
-        predictions = scored if predictions is None else predictions.unionByName(scored)
-    if predictions is None:
-        return vectors.select(
-            "sample_dir", "tissue", F.lit(None).cast("string").alias("predicted_tissue"),
-            F.lit(None).cast("double").alias("probability"), "fold", F.lit(None).cast("boolean").alias("agrees"),
-        ).limit(0)
-    return predictions.withColumn("agrees", F.col("tissue") == F.col("predicted_tissue"))
+    tissue = F.lower(F.trim("tissue")).alias("tissue")
+    reads = observations.filter("unique_reads > 0").groupBy("sample_dir", tissue, *JUNCTION_KEY)
+    reads = materialize(reads.agg(F.log1p(F.max("unique_reads")).alias("weight")))
+    lengths = reads.groupBy("sample_dir").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    profiles = materialize(reads.join(lengths, "sample_dir").withColumn("weight", F.col("weight") / F.col("length")).drop("length"))
+
+    sums = profiles.filter("tissue is not null").groupBy("tissue", *JUNCTION_KEY).agg(F.sum("weight").alias("sum"))
+    sums = materialize(sums.withColumnRenamed("tissue", "other"))
+    squares = sums.groupBy("other").agg(F.sum(F.col("sum") ** 2).alias("square"))
+    runs = profiles.filter("tissue is not null").groupBy(F.col("tissue").alias("other")).agg(F.count_distinct("sample_dir").alias("runs"))
+
+    shared = profiles.join(sums, JUNCTION_KEY).groupBy("sample_dir", "tissue", "other")
+    shared = shared.agg(F.sum(F.col("weight") * F.col("sum")).alias("dot")).join(squares, "other").join(runs, "other")
+    own = F.coalesce(F.col("tissue") == F.col("other"), F.lit(False))
+    # Without the run itself (length 1), the sum's product with it falls by 1 and its square by 2 * dot - 1.
+    dot = F.col("dot") - own.cast("int")
+    square = F.col("square") - F.when(own, 2 * F.col("dot") - 1).otherwise(0)
+    scored = shared.filter(~own | (F.col("runs") > 1)).withColumn("similarity", dot / F.sqrt(F.greatest(square, F.lit(1e-12))))
+    best = scored.groupBy("sample_dir", "tissue").agg(
+        F.max(F.struct("similarity", "other")).alias("best"),
+        F.max(F.when(own, F.col("similarity"))).alias("own_similarity"),
+    )
+    return best.select(
+        "sample_dir", "tissue", F.col("best.other").alias("predicted_tissue"), F.col("best.similarity").alias("similarity"),
+        "own_similarity", F.when(F.col("own_similarity").isNotNull(), F.col("best.other") == F.col("tissue")).alias("agrees"),
+    )

@@ -266,12 +266,12 @@ def gene_locus_groups(spark: SparkSession, tables_dir: str, release: str = jobs.
 # --------------------------------------------------------------------------- tissue labels
 
 
-def tissue_from_junction_profile(spark: SparkSession, tables_dir: str, folds: int = 3) -> DataFrame:
-    """Out-of-fold tissue predictions per run from its junction profile; disagreements flag labels to check.
+def tissue_from_junction_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tissue each run's junction reads resemble most; disagreements flag labels to check.
 
-    Runs without a sample sheet row are predicted but never trained on.
+    Runs without a sample sheet row are predicted but never learnt from.
     """
     sj, sheet = _sj(spark, tables_dir), _sheet(spark, tables_dir)
     rows = jn.usable_rows(jn.current_rows(sj, distinct=False))
     labelled = jn.label_runs(rows.select("sample_dir", *JUNCTION_KEY, "unique_reads"), sheet, how="left")
-    return tissue_model.cross_fitted_tissue(labelled, folds)
+    return tissue_model.nearest_tissue(labelled)

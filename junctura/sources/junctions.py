@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from junctura.functions import sample_key, tissue_label
 from junctura.runtime import materialize, sized_broadcast
@@ -29,30 +30,40 @@ class UnknownSampleError(ValueError):
     """Junction files exist for runs the sample sheet does not list."""
 
 
+def _read_fields(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of a headerless tab-separated file; a line with another number of fields fails the read.
+
+    The check is part of every column, so it holds whatever columns a query selects.
+    """
+    lines = spark.read.text(path).filter("value <> ''")
+    parts, wanted = F.split("value", "\t", -1), len(schema.fields)
+    message = F.concat(F.lit(f"expected {wanted} tab-separated fields, found "), F.size(parts), F.lit(": "), F.col("value"))
+    return lines.select(
+        *[
+            F.when(F.size(parts) == wanted, F.nullif(parts[i], F.lit("")).cast(f.dataType)).otherwise(F.raise_error(message)).alias(f.name)
+            for i, f in enumerate(schema.fields)
+        ],
+        "_metadata",
+    )
+
+
 def read_star_junction_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read aligner junction files matching ``pattern`` (``<dir>/<run>.1/SJ.out.tab``).
+    """Read aligner junction files matching ``pattern`` (``<dir>/<run>.1/SJ.out.tab``, nine fields a line).
 
     The parent folder of each file names its run (``sample_dir``) and the
     file's modification time becomes ``file_modified``, giving the layout of
     the gathered junction table.
     """
-    df = (
-        spark.read.schema(STAR_JUNCTIONS)
-        .option("sep", "\t")
-        .option("mode", "FAILFAST")
-        .csv(pattern)
-    )
-    path = F.col("_metadata.file_path")
-    return df.select(
-        F.regexp_extract(path, r"([^/]+)/[^/]+$", 1).alias("sample_dir"),
+    return _read_fields(spark, pattern, STAR_JUNCTIONS).select(
+        F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+$", 1).alias("sample_dir"),
         *STAR_COLUMNS,
         F.col("_metadata.file_modification_time").alias("file_modified"),
     )
 
 
 def read_labelled_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headerless, hand-labelled junction file (six columns, gzip or plain)."""
-    return spark.read.schema(LABELLED_JUNCTIONS).option("sep", "\t").option("mode", "FAILFAST").csv(path)
+    """Read a headerless, hand-labelled junction file (six fields a line, gzip or plain)."""
+    return _read_fields(spark, path, LABELLED_JUNCTIONS).drop("_metadata")
 
 
 def read_sample_sheet_file(spark: SparkSession, path: str) -> DataFrame:
