@@ -70,7 +70,7 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> D
 
     Order is by doc_id, then line.  A document whose lines all occurred before
     keeps an empty text.  Null and empty texts and repeated rows (same id and
-    text) are returned as they are or alike.
+    text) are returned as they are or alike.  A column ``removed_lines`` is replaced.
     """
     gone = repeated_lines(documents, min_words).groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("_gone"))
     joined = documents.withColumn("_doc", _document()).join(gone.withColumnRenamed("doc", "_doc"), "_doc", "left")
@@ -85,5 +85,5 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> D
 
     # The one-element array makes Spark split each text once, not once per gap.
     cut = F.transform(F.array(F.split("text", "\n")), without)[0]
-    columns = [F.when(F.col("_gone").isNull(), F.col("text")).otherwise(cut).alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns]
+    columns = [F.when(F.col("_gone").isNull(), F.col("text")).otherwise(cut).alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns if c != "removed_lines"]
     return joined.select(*columns, F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines"))
