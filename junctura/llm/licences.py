@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from junctura.llm.samples import bounded_sample
 from junctura.llm.words import bounded_batches, mix, text_bytes, word_hashes
 
 # Usual notices by licence family, as they appear at the end or head of works.
@@ -184,7 +185,7 @@ def scan_licences(documents: DataFrame) -> DataFrame:
     that family confirms.  Null, empty and licence-free texts give no rows;
     repeated rows are scanned like others.
     """
-    lines = documents.filter("doc_id is not null").orderBy(F.xxhash64("doc_id")).limit(FIT_PARAGRAPHS).select("text")
+    lines = bounded_sample(documents.select("doc_id", "text").filter("doc_id is not null"), "doc_id", FIT_PARAGRAPHS)
     sample = lines.select(F.element_at(F.split("text", "\n"), -1).alias("line")).filter("trim(line) <> ''").toArrow()
     shared = documents.sparkSession.sparkContext.broadcast(fit_licences(sample["line"].to_pylist()))
     unknown = len(FAMILIES) - 1

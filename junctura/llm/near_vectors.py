@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from junctura.llm.samples import bounded_sample
 from junctura.llm.vectors import local_roots, matrix, usable_vectors
 from junctura.operators.graph import connected_components
 from junctura.runtime import materialize
@@ -111,7 +112,7 @@ def near_vector_classes(table: DataFrame, cosine: float = COSINE) -> DataFrame:
         usable.groupBy("embedding").agg(F.min("vec_id").alias("vec"), F.count(F.lit(1)).alias("copies"))
     )
     rows = vectors.count()
-    sample = vectors.select("embedding").orderBy(F.xxhash64("vec")).limit(FIT_VECTORS).toArrow()
+    sample = bounded_sample(vectors.select("vec", "embedding"), "vec", FIT_VECTORS).toArrow()
     plain = table.select("vec_id")
     if not rows:
         return plain.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from junctura.llm.samples import bounded_sample
 from junctura.llm.words import bounded_batches, text_bytes, word_hashes
 
 # Most documents of either kind that a fit reads; scoring always covers every document.
@@ -95,9 +96,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, most: int = FIT_DOCUMEN
     known = labels.filter("doc_id is not null and quality is not null")
     if prior is None:
         prior = known.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
-    spot = F.xxhash64("doc_id")
-    good = known.filter("quality = 1").select("doc_id").orderBy(spot).limit(most).withColumn("good", F.lit(True))
-    web = documents.filter("doc_id is not null").select("doc_id").orderBy(spot).limit(most).withColumn("web", F.lit(True))
+    good = bounded_sample(known.filter("quality = 1").select("doc_id"), "doc_id", most).withColumn("good", F.lit(True))
+    web = bounded_sample(documents.filter("doc_id is not null").select("doc_id"), "doc_id", most).withColumn("web", F.lit(True))
     chosen = good.join(web, "doc_id", "full").groupBy("doc_id").agg(F.max("good").alias("good"), F.max("web").alias("web"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
