@@ -1,11 +1,12 @@
 """Removal of repeated runs of lines, found by winnowing over line hashes.
 
-Every stretch of lines that just reaches ``min_words`` words is a window, and
-the smallest line hash of each window is a fingerprint.  Two places that share
-a run of at least ``min_words`` words therefore share a fingerprint.  Each
-fingerprint is aligned with its first place in the corpus, the match is
-extended up and down, and the later run is deleted.  The first occurrence of a
-line always stays.
+Every stretch of lines that just reaches ``min_words`` words, down or up from
+some line, is a window.  Its fingerprint sits at its smallest line hash and is
+told apart by the hashes of all its lines: a short line alone would lead to its
+first place in the corpus, where the rest of the run may differ.  Every line of
+a repeated run lies in a window that repeats with it.  Each fingerprint is
+aligned with its first place, the match is extended up and down over the lines
+around it, and the later run is deleted.  The first occurrence of a line always stays.
 
 Lines are compared without surrounding spaces.  Lines without words are
 skipped over in comparisons and kept.
@@ -15,11 +16,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from junctura.llm.mixing import word_count
 from junctura.runtime import materialize
 
 MIN_WORDS = 5
+_STRETCH = 16  # lines compared around a fingerprint; longer matches go on from their next fingerprints
 
 
 def _document() -> Column:
@@ -28,8 +31,9 @@ def _document() -> Column:
 
 
 def line_table(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """One row per line with words: doc, line (from 0), place (among lines with words), words, hash and the
-    fingerprint (``mark.hash``, ``mark.place``) of the window that starts there."""
+    """One row per line with words: doc, line (from 0), place (among lines with words), words, hash, and the
+    fingerprints (``hash``, ``place``) of the windows that start (``down``) and end (``up``) there.  ``up`` is
+    null for a line that is a window by itself."""
     lines = documents.select(_document().alias("doc"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
     lines = lines.select("doc", "line", word_count(F.col("content")).alias("words"), F.xxhash64(F.trim("content")).alias("hash"))
     lines = lines.filter("words > 0").repartition("doc").dropDuplicates(["doc", "line"])
@@ -40,23 +44,36 @@ def line_table(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             "earlier": F.coalesce(F.sum("words").over(by_line.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
         }
     )
-    window = Window.partitionBy("doc").orderBy("earlier").rangeBetween(0, min_words - 1)
-    return lines.withColumn("mark", F.min(F.struct("hash", "place")).over(window)).drop("earlier")
+
+    def fingerprint(window: WindowSpec) -> Column:
+        return F.struct(
+            F.xxhash64(F.collect_list("hash").over(window)).alias("hash"),
+            F.min(F.struct("hash", "place")).over(window)["place"].alias("place"),
+        )
+
+    down = Window.partitionBy("doc").orderBy("earlier").rangeBetween(0, min_words - 1)
+    up = Window.partitionBy("doc").orderBy(F.col("earlier") + F.col("words")).rangeBetween(1 - min_words, 0)
+    marked = lines.withColumns({"down": fingerprint(down), "up": F.when(F.col("words") < min_words, fingerprint(up))})
+    return marked.drop("earlier")
 
 
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The lines to delete: doc and line of every later copy of a run of at least ``min_words`` words."""
     lines = materialize(line_table(documents, min_words))
-    marks = lines.select("doc", "mark.hash", "mark.place").distinct()
+    marks = lines.select("doc", F.explode(F.array_compact(F.array("down", "up"))).alias("mark"))
+    marks = marks.select("doc", "mark.hash", "mark.place").distinct()
     here = F.struct("doc", "place")
     first = marks.groupBy("hash").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("places")).filter("places > 1")
+    # A window reaches fewer than min_words lines up or down from its fingerprint.
+    around = F.array_distinct(F.array(*[F.floor((F.col("place") + n) / _STRETCH) for n in (1 - min_words, min_words - 1)]))
     aligned = (
         marks.join(first.select("hash", "first"), "hash")
         .filter(here > F.col("first"))
-        .select("doc", F.col("first.doc").alias("origin"), (F.col("place") - F.col("first.place")).alias("shift"))
+        .select("doc", F.col("first.doc").alias("origin"), (F.col("place") - F.col("first.place")).alias("shift"), F.explode(around).alias("stretch"))
         .distinct()
     )
-    own = aligned.join(lines.select("doc", "line", "place", "words", "hash"), "doc")
+    own = lines.select("doc", "line", "place", "words", "hash", F.floor(F.col("place") / _STRETCH).alias("stretch"))
+    own = aligned.join(own, ["doc", "stretch"])
     there = lines.select(F.col("doc").alias("origin"), F.col("place").alias("origin_place"), "hash")
     equal = own.withColumn("origin_place", F.col("place") - F.col("shift")).join(there, ["origin", "origin_place", "hash"])
     match = Window.partitionBy("doc", "origin", "shift")

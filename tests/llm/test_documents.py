@@ -82,6 +82,24 @@ def test_repeated_rows_and_null_ids_do_not_break_classes(spark):
     assert len(rows) == 5 and [r.n_links for r in rows if r.doc_id == 7] == [2, 2]
 
 
+def test_removed_lines_are_those_of_runs_seen_before(spark):
+    """Made-up short lines: many runs repeat while their single lines first occur elsewhere."""
+    rng = random.Random(5)
+    texts = ["\n".join(" ".join(rng.choices("ab", k=rng.choice([0, 1, 2, 3, 6]))) for _ in range(40)) for _ in range(6)]
+    texts.append("\n".join(["again"] * 300))
+    seen, want = set(), set()
+    for doc, text in enumerate(texts):
+        lines = [(n, line) for n, line in enumerate(text.split("\n")) if line]
+        for size in range(1, 6):  # longer runs of five words or more hold one of these
+            for part in (lines[i : i + size] for i in range(len(lines) - size + 1)):
+                run = tuple(line for _, line in part)
+                if len(" ".join(run).split()) >= 5:
+                    want |= {(doc, n) for n, _ in part} if run in seen else set()
+                    seen.add(run)
+    got = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {(r.doc_id, r.line) for r in got.select("doc.doc_id", "line").collect()} == want
+
+
 def test_later_runs_of_lines_go_and_nothing_is_lost(documents, corpus, spark):
     shared = "five words are shared here\nand a second line too"
     rows = [(1, f"{shared}\nmine"), (2, f"yours\n{shared}\nyes"), (3, f"{shared}\n\n{shared}"), (4, "mine\nyes"), (5, None), (6, ""), (6, "")]
