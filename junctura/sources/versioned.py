@@ -11,7 +11,8 @@ a table and committing simply redoes that batch on restart: the rewrite of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from junctura.runtime import list_dir, path_exists, write_text_file
 
@@ -51,30 +52,15 @@ class BatchState:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/batch={version}")
 
-    def write(self, name: str, batch_id: int, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{name}/batch={batch_id}")
+    def write(self, name: str, batch_id: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
 
-    def append_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
-        """Write ``df`` into an append-only table, replacing only the partitions it holds.
-
-        Rewriting a partition with the same rows is a no-op, which makes a
-        replayed batch harmless.
-        """
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(f"{self.root}/{name}")
-        )
-
-    def read_partitioned(self, name: str, schema: StructType) -> DataFrame:
-        path = f"{self.root}/{name}"
-        if not path_exists(self.spark, path):
+    def read_parts(self, name: str, schema: StructType, upto: int | None) -> DataFrame:
+        """The rows of all batches up to ``upto``, for a table whose batches hold parts, not versions."""
+        if upto is None or self._version_of(name, upto) is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        parts = StructType([*schema.fields, StructField("batch", LongType(), True)])
+        return self.spark.read.schema(parts).parquet(f"{self.root}/{name}").filter(F.col("batch") <= upto).drop("batch")
 
     def commit(self, batch_id: int) -> None:
         write_text_file(self.spark, f"{self.root}/{COMMITS}/{batch_id}", str(batch_id))

@@ -1,28 +1,31 @@
 """Keep junction and tissue peak tables current as run deliveries arrive.
 
 A delivery is all rows of one run (``sample_dir``) with one
-``file_modified``.  A later delivery of a run replaces the earlier one
-completely, so a peak can fall or vanish; an earlier delivery arriving
-after a later one is ignored.  Because a maximum cannot be "un-applied",
-the engine keeps an observation store (annotated rows of every accepted
-delivery, partitioned by run and delivery, append-only) and a delivery
-table (the current delivery of each run).  Each batch:
-
-1. accepts, per run, the newest delivery of the batch if it is newer than
-   the run's current one;
-2. stores the accepted rows, labelled with the run's tissue;
-3. takes the junctions touched by the accepted deliveries and by the
-   deliveries they replace, recomputes their peaks from the current
-   observations only, and upserts both peak tables.
-
-All tables are versioned per batch (``sources.versioned.BatchState``), so a
-restart redoes at most the batch in flight and never counts a run twice.
-Rows of runs the sample sheet does not know are held back in their own
-table, not dropped.
+``file_modified``; its rows may arrive in parts, over any number of batches.
+A later delivery of a run replaces the earlier one completely, so a peak can
+fall or vanish; an earlier delivery arriving after a later one is ignored.
+Each batch:
+
+1. accepts, per run, the newest delivery of the batch if it is not older than
+   the run's current one and this part of it is new;
+2. stores the accepted rows, labelled with the run's tissue, as a part of
+   their own, so that redoing a batch overwrites only that part;
+3. folds their maxima into the tissue peaks.  Stored rows of earlier batches
+   are read only when a delivery is replaced, to recompute the peaks that the
+   replaced delivery held.
+
+Only annotated junctions have peaks, so the peak tables, which every batch
+writes as a new version, are bounded by the annotation and the number of
+tissues.  A restart redoes at most the batch in flight and never counts a run
+twice (``sources.versioned.BatchState``).  Rows of runs that the sample sheet
+does not list are held back and applied with the first batch after it does.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -38,6 +41,7 @@ KEY = ["seqname", "start", "end"]
 DELIVERIES = StructType([
     StructField("sample_dir", StringType(), True),
     StructField("file_modified", TimestampType(), True),
+    StructField("part", LongType(), True),
 ])
 OBSERVATIONS = StructType([
     StructField("seqname", StringType(), True),
@@ -45,9 +49,8 @@ OBSERVATIONS = StructType([
     StructField("end", LongType(), True),
     StructField("unique_reads", LongType(), True),
     StructField("tissue", StringType(), True),
-    StructField("file_modified", TimestampType(), True),
     StructField("sample_dir", StringType(), True),
-    StructField("delivery", LongType(), True),
+    StructField("file_modified", TimestampType(), True),
 ])
 JUNCTION_PEAKS = StructType([
     StructField("seqname", StringType(), True),
@@ -63,78 +66,87 @@ TISSUE_PEAKS = StructType([
     StructField("tissue", StringType(), True),
     StructField("unique_reads", LongType(), True),
 ])
-HELD_BACK = StructType(list(SJ_RECORDS.fields) + [StructField("delivery", LongType(), True)])
-
-
-def _delivery_id() -> F.Column:
-    return F.unix_micros(F.col("file_modified"))
+# Delivery times may arrive with or without a time zone; the state keeps them
+# as session-zone timestamps, which only need to order consistently.
+HELD_BACK = StructType([
+    StructField(f.name, TimestampType() if f.name == "file_modified" else f.dataType, True) for f in SJ_RECORDS.fields
+])
 
 
 def apply_deliveries(state: BatchState, batch: DataFrame, sheet: DataFrame, batch_id: int) -> None:
     """Fold one batch of junction-file rows into the peak tables of ``state``."""
     if state.is_committed(batch_id):
         return
-    # Delivery times may arrive with or without a time zone; the state keeps
-    # them as session-zone timestamps, which only need to order consistently.
-    batch = batch.withColumn("file_modified", F.col("file_modified").cast("timestamp"))
     prev = state.last_committed()
     known = state.read("deliveries", DELIVERIES, prev)
-    runs = sample_sheet_lookup(sheet).select(F.col("sample_id").alias("sample_dir"), "tissue")
-    runs = sized_broadcast(runs)
-
-    held = batch.join(runs.select("sample_dir"), "sample_dir", "left_anti")
-    if held.limit(1).count():
-        state.append_partitions("held_back", held.withColumn("delivery", _delivery_id()), ["sample_dir", "delivery"])
-
-    newest = batch.join(runs.select("sample_dir"), "sample_dir", "left_semi").groupBy("sample_dir").agg(
-        F.max("file_modified").alias("file_modified")
+    runs = sized_broadcast(sample_sheet_lookup(sheet).select(F.col("sample_id").alias("sample_dir"), "tissue"))
+
+    rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in HELD_BACK.fields])
+    waiting = state.read("held_back", HELD_BACK, prev)
+    rows = rows.unionByName(waiting)
+    content = F.bit_xor(F.xxhash64(*HELD_BACK.names))
+    arrived = materialize(
+        rows.groupBy("sample_dir", "file_modified").agg(F.xxhash64(F.count(F.lit(1)), content).alias("part"))
     )
+    if not (arrived.join(runs, "sample_dir", "left_anti").isEmpty() and waiting.isEmpty()):
+        state.write("held_back", batch_id, rows.join(runs, "sample_dir", "left_anti"))
+
+    current = known.select("sample_dir", F.col("file_modified").alias("_current")).distinct()
     accepted = (
-        newest.join(known.withColumnRenamed("file_modified", "_current"), "sample_dir", "left")
-        .filter(F.col("_current").isNull() | (F.col("file_modified") > F.col("_current")))
-        .select("sample_dir", "file_modified", "_current")
+        arrived.join(runs, "sample_dir", "left_semi")
+        .groupBy("sample_dir")
+        .agg(F.max(F.struct("file_modified", "part")).alias("newest"))
+        .select("sample_dir", "newest.*")
+        .join(current, "sample_dir", "left")
+        .filter(F.col("_current").isNull() | (F.col("file_modified") >= F.col("_current")))
+        .join(known, DELIVERIES.names, "left_anti")
     )
-    # A handful of rows, read by every step below: computed once.
+    # One row per accepted run, read by every step below: computed once.
     accepted = sized_broadcast(materialize(accepted))
-    if accepted.limit(1).count() == 0:
+    if accepted.isEmpty():
         state.commit(batch_id)
         return
+    replaced = accepted.filter(F.col("file_modified") > F.col("_current"))
 
-    rows = usable_rows(batch).filter(F.col("annotated") == 1)
-    new_obs = (
-        rows.join(accepted.select("sample_dir", "file_modified"), ["sample_dir", "file_modified"], "left_semi")
+    added = (
+        usable_rows(rows)
+        .filter(F.col("annotated") == 1)
+        .join(accepted, ["sample_dir", "file_modified"], "left_semi")
         .join(runs, "sample_dir")
-        .select(*KEY, "unique_reads", "tissue", "file_modified", "sample_dir", _delivery_id().alias("delivery"))
+        .select(*OBSERVATIONS.names)
     )
-    state.append_partitions("observations", new_obs, ["sample_dir", "delivery"])
-
-    # Joins use the store's partition columns (run, delivery id), so only the
-    # partitions of the touched deliveries are read for the replaced and added
-    # rows (dynamic partition pruning), and replaced deliveries are skipped.
-    store = state.read_partitioned("observations", OBSERVATIONS)
-    replaced_ids = accepted.filter(F.col("_current").isNotNull()).select(
-        "sample_dir", F.unix_micros("_current").alias("delivery")
-    )
-    added_ids = accepted.select("sample_dir", _delivery_id().alias("delivery"))
-    replaced = store.join(F.broadcast(replaced_ids), ["sample_dir", "delivery"], "left_semi")
-    added = store.join(F.broadcast(added_ids), ["sample_dir", "delivery"], "left_semi")
-    touched = replaced.select(*KEY).unionByName(added.select(*KEY)).distinct()
+    state.write("observations", batch_id, added)
+    peaks = state.read("tissue_peaks", TISSUE_PEAKS, prev)
+    if not replaced.isEmpty():
+        peaks = _without_replaced(peaks, state.read_parts("observations", OBSERVATIONS, prev), current, replaced)
+    fresh = state.read("observations", OBSERVATIONS, batch_id).select(*TISSUE_PEAKS.names)
+    state.write("tissue_peaks", batch_id, pk.peak_per_junction_tissue(peaks.unionByName(fresh)))
+    written = state.read("tissue_peaks", TISSUE_PEAKS, batch_id)
+    state.write("junction_peaks", batch_id, pk.peak_per_junction(None, written))
+    kept = known.join(replaced, "sample_dir", "left_anti")
+    state.write("deliveries", batch_id, kept.unionByName(accepted.select(*DELIVERIES.names)))
+    state.commit(batch_id)
+
 
-    current = known.join(accepted.select("sample_dir"), "sample_dir", "left_anti").unionByName(
-        accepted.select("sample_dir", "file_modified")
+def _without_replaced(peaks: DataFrame, stored: DataFrame, current: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Tissue peaks once the ``replaced`` deliveries no longer count.
+
+    A peak can only fall where a replaced delivery reached it; those are
+    recomputed from the stored rows of the other runs' current deliveries.
+    """
+    live = stored.join(current, "sample_dir").filter(F.col("file_modified") == F.col("_current")).drop("_current")
+    gone = live.join(replaced, "sample_dir", "left_semi")
+    reached = peaks.withColumn("gone", F.lit(None).cast("bigint")).unionByName(
+        gone.select(*KEY, "tissue", F.lit(None).cast("bigint").alias("unique_reads"), F.col("unique_reads").alias("gone"))
     )
-    current_ids = sized_broadcast(current.select("sample_dir", _delivery_id().alias("delivery")))
-    live = store.join(current_ids, ["sample_dir", "delivery"], "left_semi")
-    touched_obs = live.join(touched, KEY, "left_semi")
-    tissue_new = pk.peak_per_junction_tissue(touched_obs)
-    junction_new = pk.peak_per_junction(None, tissue_new)
-
-    junction_old = state.read("junction_peaks", JUNCTION_PEAKS, prev)
-    tissue_old = state.read("tissue_peaks", TISSUE_PEAKS, prev)
-    state.write("junction_peaks", batch_id, junction_old.join(touched, KEY, "left_anti").unionByName(junction_new))
-    state.write("tissue_peaks", batch_id, tissue_old.join(touched, KEY, "left_anti").unionByName(tissue_new))
-    state.write("deliveries", batch_id, current)
-    state.commit(batch_id)
+    checked = materialize(
+        reached.groupBy(*KEY, "tissue").agg(F.max("unique_reads").alias("unique_reads"), F.max("gone").alias("gone"))
+    )
+    falls = F.coalesce(F.col("gone") >= F.col("unique_reads"), F.lit(False))
+    lost = checked.filter(falls).select(*[F.col(c).alias(f"_{c}") for c in [*KEY, "tissue"]])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*KEY, "tissue"]])
+    others = live.join(replaced, "sample_dir", "left_anti").join(lost, same, "left_semi")
+    return checked.filter(~falls).select(*TISSUE_PEAKS.names).unionByName(others.select(*TISSUE_PEAKS.names))
 
 
 def junction_peaks(state: BatchState) -> DataFrame:
@@ -149,12 +161,7 @@ def tissue_peaks(state: BatchState) -> DataFrame:
 
 def held_back(state: BatchState) -> DataFrame:
     """Rows of runs without a sample sheet row, kept until the sheet lists them."""
-    return state.read_partitioned("held_back", HELD_BACK)
-
-
-def landing_schema(spark: SparkSession, landing_dir: str) -> StructType:
-    """Schema of the run files already in ``landing_dir`` (the junction-file layout)."""
-    return spark.read.parquet(landing_dir).schema
+    return state.read("held_back", HELD_BACK)
 
 
 def stream_run_files(
@@ -175,7 +182,7 @@ def stream_run_files(
     """
     state = BatchState(spark, state_dir)
     stream = (
-        spark.readStream.schema(landing_schema(spark, landing_dir))
+        spark.readStream.schema(spark.read.parquet(landing_dir).schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_dir)
     )

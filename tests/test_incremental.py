@@ -83,6 +83,42 @@ def test_unknown_run_is_held_back(spark, scratch_dir):
     assert max(r["unique_reads"] for r in peak_ingest.junction_peaks(state).collect()) < 99
 
 
+def test_held_back_rows_count_once_the_sheet_lists_their_run(spark, scratch_dir):
+    sj = spark.createDataFrame(_rows(), SJ_RECORDS)
+    want_j, want_t = _batch_peaks(spark, sj)
+    state = BatchState(spark, os.path.join(scratch_dir, "state"))
+    peak_ingest.apply_deliveries(state, sj, _sheet(spark).filter("ena_run <> 'A'"), 0)
+    peak_ingest.apply_deliveries(state, sj.limit(0), _sheet(spark), 1)
+    assert sorted(map(tuple, peak_ingest.junction_peaks(state).collect())) == want_j
+    assert sorted(map(tuple, peak_ingest.tissue_peaks(state).collect())) == want_t
+    assert peak_ingest.held_back(state).count() == 0
+
+
+def test_split_delivery_equals_batch_and_new_runs_read_no_old_rows(spark, scratch_dir, monkeypatch):
+    """Run A's first delivery comes in three parts; each batch has a state object of its own, as after a restart."""
+    sj = spark.createDataFrame(_rows(), SJ_RECORDS)
+    parts = [
+        sj.filter("sample_dir = 'A.1' and start = 30"),
+        sj.filter("sample_dir = 'A.1' and seqname = 'chr2'"),
+        sj.filter("sample_dir in ('B.1', 'C.1')"),
+        sj.filter("sample_dir = 'A.1' and start = 10 and seqname = 'chr1'"),
+    ]
+    first = F.col("sample_dir").isin("B.1", "C.1") | (F.col("file_modified") == F.lit(DAY))
+    root = os.path.join(scratch_dir, "state")
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchState, "read_parts", None)
+        for i, part in enumerate(parts):
+            peak_ingest.apply_deliveries(BatchState(spark, root), part.filter(first), _sheet(spark), i)
+    want_j, want_t = _batch_peaks(spark, sj.filter(first))
+    assert sorted(map(tuple, peak_ingest.junction_peaks(BatchState(spark, root)).collect())) == want_j
+    assert sorted(map(tuple, peak_ingest.tissue_peaks(BatchState(spark, root)).collect())) == want_t
+    # The second delivery of A replaces all parts of the first.
+    peak_ingest.apply_deliveries(BatchState(spark, root), sj.filter(~first), _sheet(spark), len(parts))
+    want_j, want_t = _batch_peaks(spark, sj)
+    assert sorted(map(tuple, peak_ingest.junction_peaks(BatchState(spark, root)).collect())) == want_j
+    assert sorted(map(tuple, peak_ingest.tissue_peaks(BatchState(spark, root)).collect())) == want_t
+
+
 def test_merge_equals_rebuild_and_is_idempotent(spark, scratch_dir):
     sj = spark.createDataFrame(_rows(), SJ_RECORDS)
     want_j, want_t = _batch_peaks(spark, sj)
