@@ -3,12 +3,14 @@
 The catalog jobs turn one annotation release into exon and intron tables;
 the scoring jobs reduce the junction files to peaks and score every spliced
 transcript of a protein-coding gene by its weakest coding junction.
-Published tables are written as gzip TSV and read back, which also cuts
-the lineage between the stages of a long job.
+Each table is computed once, passed on as Parquet and published as gzip TSV in
+its fixed row order.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from junctura.runtime import fresh_dir, materialize, sized_broadcast
 from junctura.schemas import EXON_COLUMNS, INTRONS, TRANSCRIPT_SCORE_COLUMNS
 from junctura.sources import gff
 from junctura.sources import junctions as jn
-from junctura.sources.tables import read_tsv, release_folder, schema_of, write_single_tsv, write_tsv
+from junctura.sources.tables import read_tsv, release_folder, write_single_tsv, write_tsv
 
 DEFAULT_RELEASE = "g90"
 DEFAULT_REFSEQ_RELEASE = "r240"
@@ -79,27 +81,43 @@ def derive_introns(spark: SparkSession, tables_dir: str, release: str = DEFAULT_
     return cat.derive_introns(features(spark, tables_dir, release))
 
 
+def published_order(table: str, columns: list[str]) -> list:
+    """Sort columns of a published table; its remaining columns break ties, so files compare line by line."""
+    catalog = {"gene_id": "desc", "transcript_id": "asc", "start": "asc", "end": "asc"}
+    peaks = {"start": "asc", "end": "asc", "unique_reads": "desc", "seqname": "asc", "tissue": "asc"}
+    leading = {
+        "complete": catalog,
+        "introns": catalog,
+        "exons": catalog,
+        "junction_peaks": peaks,
+        "tissue_peaks": peaks,
+        "junction_scores": dict.fromkeys(["seqname", "gene_id", "transcript_id", "start", "end"], "asc"),
+        "transcript_scores": dict.fromkeys(["seqname", "gene_id", "transcript_id"], "asc"),
+    }[table]
+    order = leading | {c: "asc" for c in columns if c not in leading}
+    return [F.col(c).desc_nulls_last() if way == "desc" else F.col(c).asc_nulls_last() for c, way in order.items()]
 
-def catalog_folder(out_dir: str, release: str) -> str:
-    return f"{release_folder(out_dir, release)}/catalog"
 
+def publish(df: DataFrame, folder: str, table: str) -> DataFrame:
+    """Compute ``df`` once, write it as ``<folder>/<table>`` in published order, and return its rows."""
+    rows = materialize(df)
+    write_tsv(rows, f"{folder}/{table}", published_order(table, rows.columns))
+    return rows
 
-def _build_and_write_catalog(spark: SparkSession, tables_dir: str, release: str, out_dir: str | None) -> tuple[str, DataFrame]:
-    return _write_catalog_tables(spark, catalog(spark, tables_dir, release), release, out_dir)
+
+def catalog_folder(out_dir: str, release: str) -> str:
+    return f"{release_folder(out_dir, release)}/catalog"
 
 
-def _write_catalog_tables(spark: SparkSession, complete: DataFrame, release: str, out_dir: str | None) -> tuple[str, DataFrame]:
-    out = out_dir or fresh_dir(spark, "catalog")
-    folder = catalog_folder(out, release)
-    # Write the complete catalog once, then derive the split tables from the
-    # written copy, so the annotation is parsed a single time.
-    complete_schema = schema_of(complete)
-    write_tsv(complete, f"{folder}/complete")
-    written = read_tsv(spark, f"{folder}/complete", complete_schema)
+def _publish_catalog(spark: SparkSession, complete: DataFrame, release: str, out_dir: str | None) -> dict[str, DataFrame]:
+    """Publish the complete catalog and its two halves; returns their rows by table name."""
+    folder = catalog_folder(out_dir or fresh_dir(spark, "catalog"), release)
+    written = publish(complete, folder, "complete")
     introns, exons = cat.split_catalog(written)
-    write_tsv(introns, f"{folder}/introns")
-    write_tsv(exons, f"{folder}/exons")
-    return folder, written
+    tables = {"introns": introns, "exons": exons}
+    for name, rows in tables.items():
+        write_tsv(rows, f"{folder}/{name}", published_order(name, rows.columns))
+    return {"complete": written, **tables}
 
 
 def read_catalog_introns(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,8 +129,7 @@ def build_intron_catalog(
     spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE, out_dir: str | None = None
 ) -> DataFrame:
     """Build a release's catalog; write complete, intron and exon tables; return the complete one."""
-    _, written = _build_and_write_catalog(spark, tables_dir, release, out_dir)
-    return written
+    return _publish_catalog(spark, catalog(spark, tables_dir, release), release, out_dir)["complete"]
 
 
 def build_intron_catalog_refseq(
@@ -127,19 +144,15 @@ def catalog_exons(
 ) -> DataFrame:
     """The catalog's exon table, written as the release's exons table."""
     exons = cat.catalog_exons(features(spark, tables_dir, release)).select(*EXON_COLUMNS)
-    folder = catalog_folder(out_dir or fresh_dir(spark, "catalog"), release)
-    write_tsv(exons, f"{folder}/exons")
-    return read_tsv(spark, f"{folder}/exons", schema_of(exons))
+    return publish(exons, catalog_folder(out_dir or fresh_dir(spark, "catalog"), release), "exons")
 
 
 def catalog_introns(
     spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE, out_dir: str | None = None
 ) -> DataFrame:
-    """The catalog's intron table, written with a header and read back with declared types."""
-    introns = _introns(spark, tables_dir, release)
+    """The catalog's intron table, written as the release's introns table."""
     folder = catalog_folder(out_dir or fresh_dir(spark, "catalog"), release)
-    write_tsv(introns, f"{folder}/introns")
-    return read_catalog_introns(spark, folder)
+    return publish(_introns(spark, tables_dir, release), folder, "introns")
 
 
 def transcript_exon_counts(spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE) -> DataFrame:
@@ -191,17 +204,13 @@ def peak_per_junction_tissue(
 ) -> DataFrame:
     """Highest unique reads per junction and tissue; written as the tissue peak table."""
     peaks = pk.peak_per_junction_tissue(_peak_observations(spark, tables_dir))
-    path = f"{out_dir or fresh_dir(spark, 'peaks')}/tissue_peaks"
-    write_tsv(peaks, path)
-    return read_tsv(spark, path, schema_of(peaks))
+    return publish(peaks, out_dir or fresh_dir(spark, "peaks"), "tissue_peaks")
 
 
 def peak_per_junction(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Highest unique reads per junction with its tissue; written as the junction peak table."""
     peaks = pk.peak_per_junction(_peak_observations(spark, tables_dir))
-    path = f"{out_dir or fresh_dir(spark, 'peaks')}/junction_peaks"
-    write_tsv(peaks, path)
-    return read_tsv(spark, path, schema_of(peaks))
+    return publish(peaks, out_dir or fresh_dir(spark, "peaks"), "junction_peaks")
 
 
 def peak_per_junction_position_only(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,16 +218,10 @@ def peak_per_junction_position_only(spark: SparkSession, tables_dir: str) -> Dat
     return pk.peak_per_junction_position_only(_peak_observations(spark, tables_dir))
 
 
-def _write_peaks(spark: SparkSession, observations: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write tissue peaks, then junction peaks reduced from the written tissue peaks."""
-    tissue = pk.peak_per_junction_tissue(observations)
-    tissue_schema = schema_of(tissue)
-    write_tsv(tissue, f"{folder}/tissue_peaks")
-    tissue_back = read_tsv(spark, f"{folder}/tissue_peaks", tissue_schema)
-    junction = pk.peak_per_junction(None, tissue_back)
-    junction_schema = schema_of(junction)
-    write_tsv(junction, f"{folder}/junction_peaks")
-    return read_tsv(spark, f"{folder}/junction_peaks", junction_schema), tissue_back
+def _publish_peaks(observations: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Publish tissue peaks, then the junction peaks reduced from them."""
+    tissue = publish(pk.peak_per_junction_tissue(observations), folder, "tissue_peaks")
+    return {"tissue_peaks": tissue, "junction_peaks": publish(pk.peak_per_junction(None, tissue), folder, "junction_peaks")}
 
 
 # --------------------------------------------------------------------------- scoring
@@ -252,9 +255,7 @@ def score_junctions(
 ) -> DataFrame:
     """Junction scores of every protein-coding intron; written as the junction score table."""
     scores = sc.score_junctions(map_junctions(spark, tables_dir, release))
-    path = f"{release_folder(out_dir or fresh_dir(spark, 'scores'), release)}/junction_scores"
-    write_tsv(scores, path)
-    return read_tsv(spark, path, schema_of(scores))
+    return publish(scores, release_folder(out_dir or fresh_dir(spark, "scores"), release), "junction_scores")
 
 
 def eligible_junctions(spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE) -> DataFrame:
@@ -270,27 +271,11 @@ def weakest_junction(spark: SparkSession, tables_dir: str, release: str = DEFAUL
     return sc.weakest_junction(sc.score_junctions(map_junctions(spark, tables_dir, release)))
 
 
-def score_and_write(
-    spark: SparkSession, introns: DataFrame, junction_peaks: DataFrame, folder: str, position_only: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Score introns against peaks; write junction and transcript score tables.
-
-    Returns (junction scores, transcript scores), both read back.
-    """
-    if position_only:
-        mapped = sc.map_junctions_position_only(introns, junction_peaks)
-    else:
-        mapped = sc.map_junctions(introns, catalog_positions_filter(junction_peaks, introns))
-    scores = sc.score_junctions(mapped)
-    scores_schema = schema_of(scores)
-    write_tsv(scores.sortWithinPartitions("seqname", "gene_id", "transcript_id", "start", "end"), f"{folder}/junction_scores")
-    scores_back = read_tsv(spark, f"{folder}/junction_scores", scores_schema)
-    transcripts = sc.transcript_scores(scores_back)
-    transcripts_schema = schema_of(transcripts)
-    write_tsv(
-        transcripts.sortWithinPartitions("seqname", "gene_id", "transcript_id"), f"{folder}/transcript_scores"
-    )
-    return scores_back, read_tsv(spark, f"{folder}/transcript_scores", transcripts_schema)
+def publish_scores(introns: DataFrame, junction_peaks: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Score introns against peaks; publish the junction and transcript score tables."""
+    mapped = sc.map_junctions(introns, catalog_positions_filter(junction_peaks, introns))
+    scores = publish(sc.score_junctions(mapped), folder, "junction_scores")
+    return {"junction_scores": scores, "transcript_scores": publish(sc.transcript_scores(scores), folder, "transcript_scores")}
 
 
 def quantify_sample_junctions(
@@ -302,34 +287,51 @@ def quantify_sample_junctions(
     transcript scores of the release below ``out_dir``; returns the
     transcript scores.
     """
-    return quantify(
-        spark,
-        inputs.gff_lines(spark, tables_dir),
-        jn.sample_observations(inputs.sj_records(spark, tables_dir), inputs.sample_sheet(spark, tables_dir), distinct=False),
-        release,
-        out_dir,
-    )
+    return quantify(spark, inputs.gff_lines(spark, tables_dir), _peak_observations(spark, tables_dir), release, out_dir)
 
 
 def quantify(
     spark: SparkSession, lines: DataFrame, observations: DataFrame, release: str = DEFAULT_RELEASE, out_dir: str | None = None
 ) -> DataFrame:
-    """The scoring pipeline from annotation lines and labelled observations, whatever their source.
+    """Transcript scores of ``release_tables``, whatever the source of the lines and observations."""
+    return release_tables(spark, lines, observations, release, out_dir)["transcript_scores"]
+
+
+def release_tables(
+    spark: SparkSession, lines: DataFrame, observations: DataFrame, release: str = DEFAULT_RELEASE, out_dir: str | None = None
+) -> dict[str, DataFrame]:
+    """The scoring pipeline from annotation lines and labelled observations.
 
     ``lines`` has the annotation line layout (``release`` plus the nine GFF3
     columns); ``observations`` has seqname, start, end, unique_reads and
-    tissue.  Writes the catalog, both peak tables, junction scores and
-    transcript scores below ``out_dir`` and returns the transcript scores.
+    tissue.  Publishes the catalog, both peak tables, junction scores and
+    transcript scores below ``out_dir`` and returns their rows by table name.
     """
     out = out_dir or fresh_dir(spark, "quantify")
+    folder = release_folder(out, release)
     features_df = materialize(gff.select_features(lines, release))
     complete = cat.catalog_from_exons(materialize(cat.catalog_exons(features_df)))
-    cat_folder, _ = _write_catalog_tables(spark, complete, release, out)
-    introns = read_catalog_introns(spark, cat_folder)
-    folder = release_folder(out, release)
-    junction_peaks, _ = _write_peaks(spark, observations, folder)
-    _, transcripts = score_and_write(spark, introns, junction_peaks, folder)
-    return transcripts
+    tables = _publish_catalog(spark, complete, release, out) | _publish_peaks(observations, folder)
+    return tables | publish_scores(tables["introns"], tables["junction_peaks"], folder)
+
+
+def publish_release_tables(
+    spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE, out_dir: str | None = None
+) -> DataFrame:
+    """Publish all seven tables of a scoring run and list their rows with their positions in the files."""
+    tables = release_tables(
+        spark, inputs.gff_lines(spark, tables_dir), _peak_observations(spark, tables_dir), release, out_dir
+    )
+    shown = {
+        "seqname": "string", "type": "string", "start": "bigint", "end": "bigint", "gene_id": "string",
+        "transcript_id": "string", "tissue": "string", "unique_reads": "bigint",
+    }
+    listed = []
+    for name, rows in tables.items():
+        numbered = global_row_number(rows, published_order(name, rows.columns))
+        columns = [(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in shown.items()]
+        listed.append(numbered.select(F.lit("catalog" if name == "complete" else name).alias("table_name"), "row_order", *columns))
+    return reduce(DataFrame.unionByName, listed)
 
 
 def quantify_run_files(
@@ -372,16 +374,10 @@ def quantify_labelled_junctions(
     spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE, out_dir: str | None = None
 ) -> DataFrame:
     """Score transcripts from the hand-labelled junction file instead of run directories."""
-    out = out_dir or fresh_dir(spark, "quantify-labelled")
     observations = jn.labelled_observations(inputs.labelled_junctions(spark, tables_dir)).filter(
         F.col("unique_reads").isNotNull()
     )
-    cat_folder, _ = _build_and_write_catalog(spark, tables_dir, release, out)
-    introns = read_catalog_introns(spark, cat_folder)
-    folder = release_folder(out, release)
-    junction_peaks, _ = _write_peaks(spark, observations, folder)
-    _, transcripts = score_and_write(spark, introns, junction_peaks, folder)
-    return transcripts
+    return quantify(spark, inputs.gff_lines(spark, tables_dir), observations, release, out_dir)
 
 
 def score_labelled_junctions(spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE) -> DataFrame:
@@ -410,11 +406,9 @@ def score_from_saved_catalog(
         catalog_dir = fresh_dir(spark, "catalog")
         build_intron_catalog(spark, tables_dir, release, catalog_dir)
     introns = read_catalog_introns(spark, catalog_folder(catalog_dir, release))
-    out = out_dir or fresh_dir(spark, "scores")
-    folder = release_folder(out, release)
-    junction_peaks, _ = _write_peaks(spark, _peak_observations(spark, tables_dir), folder)
-    _, transcripts = score_and_write(spark, introns, junction_peaks, folder)
-    return transcripts
+    folder = release_folder(out_dir or fresh_dir(spark, "scores"), release)
+    peaks = _publish_peaks(_peak_observations(spark, tables_dir), folder)
+    return publish_scores(introns, peaks["junction_peaks"], folder)["transcript_scores"]
 
 
 def score_transcripts_position_only(
@@ -443,9 +437,8 @@ def ordered_score_export(
     ]
     numbered = global_row_number(transcripts, order, "row_order")
     result = numbered.select("row_order", *TRANSCRIPT_SCORE_COLUMNS)
-    path = f"{release_folder(out, release)}/transcript_scores_ordered"
-    write_single_tsv(result, path, ["row_order"])
-    return read_tsv(spark, path, schema_of(result))
+    write_single_tsv(result, f"{release_folder(out, release)}/transcript_scores_ordered", ["row_order"])
+    return result
 
 
 def transcript_scores_from(features_df: DataFrame, observations: DataFrame) -> DataFrame:

@@ -788,3 +788,62 @@ SELECT seqname, source, type, start, "end", score, strand, phase,
   map_from_entries(list_filter(entries, lambda x, i: list_position(list_transform(entries, lambda y: y.k), x.k) = i))
     AS attrs
 FROM e"""
+
+SPLICE_SITE_USAGE_SQL = "WITH " + _OBSERVATIONS + """,
+sums AS (
+  SELECT *, sum(unique_reads) OVER (PARTITION BY tissue, seqname, start) AS at_start,
+    sum(unique_reads) OVER (PARTITION BY tissue, seqname, "end") AS at_end
+  FROM tissue_peaks
+)
+SELECT tissue, seqname, start, "end", unique_reads, unique_reads / nullif(at_start, 0) AS start_usage,
+  unique_reads / nullif(at_end, 0) AS end_usage, unique_reads / nullif(at_start + at_end - unique_reads, 0) AS usage
+FROM sums"""
+
+EXON_SKIPPING_EVENTS_SQL = f"""
+WITH reads AS (
+  SELECT seqname, start, "end", tissue, sum(unique_reads)::BIGINT AS n FROM ({SAMPLE_OBSERVATIONS_SQL})
+  GROUP BY ALL HAVING sum(unique_reads) > 0
+),
+used AS (SELECT DISTINCT seqname, start, "end" FROM reads),
+events AS (
+  SELECT DISTINCT e.seqname, e.start AS exon_start, e."end" AS exon_end, s.start AS skip_start, s."end" AS skip_end
+  FROM ({SELECT_FEATURES_SQL}) e
+  JOIN used b ON b.seqname = e.seqname AND b."end" = e.start - 1
+  JOIN used a ON a.seqname = e.seqname AND a.start = e."end" + 1
+  JOIN used s ON s.seqname = e.seqname AND s.start = b.start AND s."end" = a."end"
+  WHERE e.type = 'exon'
+),
+counts AS (
+  SELECT v.*, r.tissue,
+    coalesce(sum(r.n) FILTER (r.start <> v.skip_start OR r."end" <> v.skip_end), 0)::BIGINT AS inclusion_reads,
+    coalesce(sum(r.n) FILTER (r.start = v.skip_start AND r."end" = v.skip_end), 0)::BIGINT AS skipping_reads
+  FROM events v JOIN reads r ON r.seqname = v.seqname AND (
+    (r.start = v.skip_start AND r."end" IN (v.exon_start - 1, v.skip_end))
+    OR (r.start = v.exon_end + 1 AND r."end" = v.skip_end))
+  GROUP BY ALL
+)
+SELECT *, (inclusion_reads / 2) / (inclusion_reads / 2 + skipping_reads) AS inclusion FROM counts"""
+
+NOVEL_JUNCTION_GENES_SQL = f"""
+WITH introns AS (SELECT DISTINCT seqname, start, "end", gene_id FROM ({DERIVE_INTRONS_SQL})),
+spans AS (
+  SELECT seqname, gene_id, min(start) AS lo, max("end") AS hi FROM ({SELECT_FEATURES_SQL})
+  WHERE type = 'exon' AND gene_id IS NOT NULL GROUP BY ALL
+),
+novel AS (
+  SELECT n.*, EXISTS (SELECT 1 FROM introns i WHERE i.seqname = n.seqname AND i.start = n.start) AS s,
+    EXISTS (SELECT 1 FROM introns i WHERE i.seqname = n.seqname AND i."end" = n."end") AS e
+  FROM ({NOVEL_JUNCTIONS_SQL}) n
+),
+genes AS (
+  SELECT n.seqname, n.start, n."end", i.gene_id FROM novel n JOIN introns i ON i.seqname = n.seqname AND i.start = n.start
+  UNION SELECT n.seqname, n.start, n."end", i.gene_id FROM novel n JOIN introns i ON i.seqname = n.seqname AND i."end" = n."end"
+  UNION SELECT n.seqname, n.start, n."end", g.gene_id FROM novel n
+    JOIN spans g ON g.seqname = n.seqname AND g.lo <= n.start AND g.hi >= n."end" WHERE NOT n.s AND NOT n.e
+),
+lists AS (SELECT seqname, start, "end", list_sort(list(gene_id)) AS gene_ids FROM genes GROUP BY ALL)
+SELECT n.seqname, n.start, n."end",
+  CASE WHEN s AND e THEN 'both' WHEN s THEN 'start' WHEN e THEN 'end' ELSE 'none' END AS known_sites,
+  coalesce(gene_ids, []) AS gene_ids, samples, total_unique_reads
+FROM novel n LEFT JOIN lists l ON l.seqname = n.seqname AND l.start = n.start AND l."end" = n."end"
+"""

@@ -15,12 +15,13 @@ from junctura.operators import components
 from junctura.operators import peaks as pk
 from junctura.operators import quality as qa
 from junctura.operators import scoring as sc
+from junctura.operators import splicing
 from junctura.operators import summaries as sm
 from junctura.operators import tissue_model
 from junctura.plans import inputs, jobs
 from junctura.runtime import fresh_dir, materialize, sized_broadcast
 from junctura.sources import junctions as jn
-from junctura.sources.tables import read_tsv, schema_of, write_tsv
+from junctura.sources.tables import write_tsv
 
 JUNCTION_KEY = ["seqname", "start", "end"]
 
@@ -86,6 +87,26 @@ def novel_junctions(spark: SparkSession, tables_dir: str, release: str = jobs.DE
     return sm.novel_junctions(jn.current_rows(_sj(spark, tables_dir)), sized_broadcast(introns))
 
 
+def novel_junction_genes(spark: SparkSession, tables_dir: str, release: str = jobs.DEFAULT_RELEASE) -> DataFrame:
+    """Each novel junction's annotated splice sites and the genes it belongs to."""
+    features = jobs.features(spark, tables_dir, release)
+    introns = materialize(cat.derive_introns(features))
+    positions = sized_broadcast(introns.select(*JUNCTION_KEY).distinct())
+    novel = materialize(sm.novel_junctions(jn.current_rows(_sj(spark, tables_dir)), positions))
+    return splicing.novel_junction_genes(novel, introns, features.filter("type = 'exon'"))
+
+
+def splice_site_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each junction's share of the peak reads at its two splice sites, per tissue."""
+    return splicing.splice_site_usage(pk.peak_per_junction_tissue(_observations(spark, tables_dir, distinct=False)))
+
+
+def exon_skipping_events(spark: SparkSession, tables_dir: str, release: str = jobs.DEFAULT_RELEASE) -> DataFrame:
+    """How often each tissue includes or skips each annotated exon."""
+    exons = jobs.select_features(spark, tables_dir, release).filter("type = 'exon'")
+    return splicing.exon_skipping_events(exons, _observations(spark, tables_dir))
+
+
 def labelled_tissue_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tissue labels of the labelled file that differ only by case or spaces, or are missing."""
     return qa.labelled_tissue_variants(inputs.labelled_junctions(spark, tables_dir))
@@ -159,36 +180,34 @@ def unobserved_coding_introns(spark: SparkSession, tables_dir: str, release: str
     return sm.unobserved_coding_introns(jobs.map_junctions(spark, tables_dir, release))
 
 
-def _scored(spark: SparkSession, tables_dir: str, release: str) -> tuple[DataFrame, DataFrame]:
-    out = fresh_dir(spark, "scores")
+def _scored(spark: SparkSession, tables_dir: str, release: str) -> dict[str, DataFrame]:
     introns = jobs._introns(spark, tables_dir, release)
     peaks = pk.peak_per_junction(jobs._peak_observations(spark, tables_dir))
-    return jobs.score_and_write(spark, introns, peaks, f"{out}/{release}")
+    scores = materialize(sc.score_junctions(sc.map_junctions(introns, jobs.catalog_positions_filter(peaks, introns))))
+    return {"junction_scores": scores, "transcript_scores": sc.transcript_scores(scores)}
 
 
 def gene_support_summary(spark: SparkSession, tables_dir: str, release: str = jobs.DEFAULT_RELEASE) -> DataFrame:
     """Introns, observed introns, means and weakest transcript score per gene."""
-    scores, transcripts = _scored(spark, tables_dir, release)
-    return sm.gene_support_summary(scores, transcripts)
+    return sm.gene_support_summary(*_scored(spark, tables_dir, release).values())
 
 
 def low_support_transcripts(
     spark: SparkSession, tables_dir: str, release: str = jobs.DEFAULT_RELEASE, threshold: float = 0.25
 ) -> DataFrame:
     """Transcripts whose weakest coding junction is poorly supported relative to the coding mean."""
-    _, transcripts = _scored(spark, tables_dir, release)
-    return sm.low_support_transcripts(transcripts, threshold)
+    return sm.low_support_transcripts(_scored(spark, tables_dir, release)["transcript_scores"], threshold)
 
 
 def run_summary(spark: SparkSession, tables_dir: str, release: str = jobs.DEFAULT_RELEASE) -> DataFrame:
     """One row of run statistics, each figure a Spark aggregate joined on a one-row key."""
     features = jobs.features(spark, tables_dir, release)
-    exons = jobs.exons(spark, tables_dir, release)
-    introns = cat.catalog_introns_from_exons(exons)
+    exons = materialize(cat.catalog_exons(features))
+    introns = materialize(cat.catalog_introns_from_exons(exons))
     observations = _observations(spark, tables_dir)
-    tissue_peaks = pk.peak_per_junction_tissue(observations)
+    tissue_peaks = materialize(pk.peak_per_junction_tissue(observations))
     junction_peaks = pk.peak_per_junction(None, tissue_peaks)
-    scores = sc.score_junctions(sc.map_junctions(introns, junction_peaks))
+    scores = materialize(sc.score_junctions(sc.map_junctions(introns, junction_peaks)))
     transcripts = sc.transcript_scores(scores)
     parts = [
         features.agg(F.count(F.lit(1)).alias("features")),
@@ -243,10 +262,7 @@ def annotation_validation(
         qa.annotation_quarantine(lines, release),
         f"{out_dir or fresh_dir(spark, 'validation')}/{release}/annotation_quarantine",
     )
-    counts = qa.annotation_validation(lines, release)
-    path = f"{fresh_dir(spark, 'validation')}/{release}/annotation_problems"
-    write_tsv(counts, path)
-    return read_tsv(spark, path, schema_of(counts))
+    return qa.annotation_validation(lines, release)
 
 
 # --------------------------------------------------------------------------- structure

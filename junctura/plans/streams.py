@@ -10,17 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from junctura.plans import inputs
-from junctura.runtime import fresh_dir, table_path
+from junctura.runtime import fresh_dir
 from junctura.sources.versioned import BatchState
 from junctura.streaming import deliveries, peak_ingest
 
 FILES_PER_BATCH = 1000
 
 
+def _junction_files(tables_dir: str) -> str:
+    """The junction table as a pattern: a stream takes a plain path for a folder, and the table may be one file."""
+    return f"{tables_dir.rstrip('/')}/{{{inputs.SJ_RECORDS}}}.parquet"
+
+
 def _ingest(spark: SparkSession, tables_dir: str, state_dir: str | None, files_per_batch: int) -> BatchState:
     return peak_ingest.stream_run_files(
         spark,
-        table_path(tables_dir, inputs.SJ_RECORDS),
+        _junction_files(tables_dir),
         inputs.sample_sheet(spark, tables_dir),
         state_dir or fresh_dir(spark, "peak-ingest"),
         files_per_batch,
@@ -46,5 +51,5 @@ def streaming_daily_deliveries(
 ) -> DataFrame:
     """Deliveries, re-deliveries, rows and reads per UTC day, from totals kept per delivery."""
     return deliveries.stream_delivery_monitor(
-        spark, table_path(tables_dir, inputs.SJ_RECORDS), state_dir or fresh_dir(spark, "delivery-monitor"), files_per_batch
+        spark, _junction_files(tables_dir), state_dir or fresh_dir(spark, "delivery-monitor"), files_per_batch
     )
