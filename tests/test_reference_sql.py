@@ -6,10 +6,11 @@ import datetime
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
-from junctura.plans import jobs, merge, reports
+from junctura.plans import jobs, merge, reports, streams
 from junctura.plans import reference_sql as R
 
 TABLES = ["gff_lines", "sj_records", "sdrf_rows", "custom_junctions"]
@@ -64,6 +65,12 @@ CASES = [
     ("gene_locus_groups", R.GENE_LOCUS_GROUPS_SQL),
     ("score_from_saved_catalog", R.TRANSCRIPT_SCORES_SQL),
     ("merge_new_samples_into_peaks", R.JUNCTION_PEAKS_SQL),
+    ("incremental_junction_ingest", R.JUNCTION_PEAKS_SQL),
+    ("streaming_tissue_peaks", R.TISSUE_PEAKS_SQL),
+    ("streaming_daily_deliveries", R.STREAMING_DAILY_DELIVERIES_SQL),
+    ("splice_site_usage", R.SPLICE_SITE_USAGE_SQL),
+    ("exon_skipping_events", R.EXON_SKIPPING_EVENTS_SQL),
+    ("novel_junction_genes", R.NOVEL_JUNCTION_GENES_SQL),
 ]
 
 # Queries whose small table set legitimately returns no rows (no re-delivered run).
@@ -83,6 +90,8 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
     for c in df.columns:
         if df[c].dtype.kind == "f":
             df[c] = df[c].round(3)
+        elif any(isinstance(v, (list, np.ndarray)) for v in df[c].head(5)):
+            df[c] = df[c].map(tuple)
         elif df[c].dtype == object and any(isinstance(v, datetime.date) for v in df[c].dropna().head(5)):
             df[c] = pd.to_datetime(df[c])
     df = df.astype(object).where(pd.notnull(df), None)
@@ -91,7 +100,7 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, small_dir, duck, name, sql):
-    job = getattr(jobs, name, None) or getattr(reports, name, None) or getattr(merge, name)
+    job = getattr(jobs, name, None) or getattr(reports, name, None) or getattr(streams, name, None) or getattr(merge, name)
     got = job(spark, small_dir).toPandas()
     want = duck.execute(sql).df()[list(got.columns)]
     assert len(got) > 0 or name in MAY_BE_EMPTY
