@@ -242,6 +242,38 @@ def test_passages_shared_by_documents(spark):
         assert abs(r.start_word - starts[r.doc_id]) <= 5 and r.words >= 50 and abs(r.match_start_word - starts[r.match_doc_id]) <= 5
 
 
+def test_exact_runs_survive_heavy_changes_around_them():
+    rng = np.random.default_rng(3)
+    a = rng.integers(0, 1 << 32, 400, dtype=np.uint32)
+    b = a.copy()
+    b[np.r_[0:100:8, 101:109:2, 180:400:8]] += 1  # a[108:180] is untouched, the rest changes every few shingles
+    found = passages.common_passages(a, b, 50, 0.95)
+    assert [(s, t) for s, _, t, _, _ in found] == [(108, 108)] and found[0][1] >= 179
+
+
+def test_copies_of_periodic_text_align_over_their_whole_length():
+    rng = np.random.default_rng(4)
+    period, head = rng.integers(0, 1 << 32, 30, dtype=np.uint32), rng.integers(0, 1 << 32, 25, dtype=np.uint32)
+    a = np.concatenate([head, np.tile(period, 90)])
+    assert passages.common_passages(a, a.copy(), 50, 0.8) == [(0, len(a) - 1, 0, len(a) - 1, 1.0)]
+    same = np.full(200, 7, np.uint32)
+    assert passages.common_passages(same, same[:120], 50, 0.8)[0][0] == 0
+
+
+def test_near_duplicate_stage_keeps_one_row_and_other_texts_of_an_id(spark):
+    import corpus_pipeline
+
+    rng = random.Random(8)
+    one, other = _prose(rng, 60), _prose(rng, 60)
+    rows = [(1, one), (1, one), (2, one + " end"), (2, other), (3, None), (3, None), (None, other), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("_doc", F.lit("x"))
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    got = Counter((r.doc_id, r.text) for r in left.collect())
+    assert set(got.values()) == {1} and {(1, one), (3, None), (4, "")} <= got.keys()
+    assert sum(text == other for _, text in got) == 1 and len(got) == 4
+
+
 def test_empty_tables(nothing, spark):
     assert near_duplicates.near_duplicate_classes(nothing).count() == 0
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
