@@ -27,9 +27,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
-    dropped = near_duplicates.near_duplicate_classes(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each class of near duplicates, and one row of those that repeat.
+
+    Rows are told apart by id and text, so a text whose id also stands on a dropped one stays.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    classes = near_duplicates.near_duplicate_classes(docs.select(key.alias("doc_id"), "text"))
+    dropped = classes.filter("not kept").select(F.col("doc_id").alias("_key")).distinct()
+    once = docs.dropDuplicates(["doc_id", "text"]).withColumn("_key", key)
+    return once.join(dropped, "_key", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
