@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 JUNCTION_KEY = ["seqname", "start", "end"]
@@ -93,3 +93,25 @@ def novel_junction_genes(novel: DataFrame, introns: DataFrame, exons: DataFrame)
         *JUNCTION_KEY, "known_sites", F.array_sort(F.array_union(genes, F.coalesce("span_genes", none))).alias("gene_ids"),
         "samples", "total_unique_reads",
     )
+
+
+def isoform_switches(overall: DataFrame, per_tissue: DataFrame) -> DataFrame:
+    """Genes whose best-supported transcripts in a tissue are none of those best supported overall.
+
+    Both inputs have gene_id, transcript_id and unique_reads, the reads of the
+    transcript's weakest junction; ``per_tissue`` has a row per tissue too.
+    Ties count as best.  Tissues without reads for a gene give no row.
+    """
+
+    def best(*group: str) -> Column:
+        return F.col("unique_reads") == F.max("unique_reads").over(Window.partitionBy(*group))
+
+    leading = overall.withColumn("_best", best("gene_id")).filter("_best").select("gene_id", "transcript_id", F.lit(True).alias("_overall")).distinct()
+    marked = per_tissue.withColumn("_here", best("gene_id", "tissue")).join(leading, ["gene_id", "transcript_id"], "left")
+    found = marked.groupBy("gene_id", "tissue").agg(
+        F.array_sort(F.collect_set(F.when(F.col("_here"), F.col("transcript_id")))).alias("tissue_transcripts"),
+        F.max("unique_reads").alias("tissue_support"),
+        F.array_sort(F.collect_set(F.when(F.col("_overall"), F.col("transcript_id")))).alias("overall_transcripts"),
+        F.max(F.when(F.col("_overall"), F.col("unique_reads"))).alias("overall_support_in_tissue"),
+    )
+    return found.filter("overall_support_in_tissue < tissue_support")

@@ -291,3 +291,9 @@ def tissue_from_junction_profile(spark: SparkSession, tables_dir: str) -> DataFr
     rows = jn.usable_rows(jn.current_rows(sj, distinct=False))
     labelled = jn.label_runs(rows.select("sample_dir", *JUNCTION_KEY, "unique_reads"), sheet, how="left")
     return tissue_model.nearest_tissue(labelled)
+
+
+def tissue_isoform_switches(spark: SparkSession, tables_dir: str, release: str = jobs.DEFAULT_RELEASE) -> DataFrame:
+    """Genes that favour other transcripts in a tissue than over all runs."""
+    overall = jobs.quantify_sample_junctions(spark, tables_dir, release)
+    return splicing.isoform_switches(overall, transcript_scores_per_tissue(spark, tables_dir, release))

@@ -58,3 +58,18 @@ def test_published_files_keep_their_order(spark, scratch_dir):
             text += f.read().removeprefix("seqname\tstart\tend\tunique_reads\ttissue\n")
     places = [text.index(found) for found in ("1\t2\t9\t1", "1\t10\t19\t1", "1\t10\t20\t7", "2\t10\t20\t7", "1\t10\t20\t5")]
     assert places == sorted(places)
+
+
+def test_isoform_switches_name_tissues_that_favour_other_transcripts(spark):
+    overall = spark.createDataFrame(
+        [("g", "a", 9), ("g", "b", 9), ("g", "c", 5), ("h", "x", 4)], "gene_id string, transcript_id string, unique_reads long"
+    )
+    rows = [
+        ("g", "a", "liver", 2), ("g", "b", "liver", 3), ("g", "c", "liver", 5),  # switches to c
+        ("g", "a", "heart", 9), ("g", "b", "heart", 1), ("g", "c", "heart", 9),  # a leads here too
+        ("g", "a", "skin", 0), ("g", "b", "skin", 0), ("g", "c", "skin", 0),
+        ("h", "x", "liver", 4),
+    ]
+    per_tissue = spark.createDataFrame(rows, "gene_id string, transcript_id string, tissue string, unique_reads long")
+    got = [tuple(r) for r in splicing.isoform_switches(overall, per_tissue).collect()]
+    assert got == [("g", "liver", ["c"], 5, ["a", "b"], 3)]
