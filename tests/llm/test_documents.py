@@ -242,6 +242,11 @@ def test_passages_shared_by_documents(spark):
         assert abs(r.start_word - starts[r.doc_id]) <= 5 and r.words >= 50 and abs(r.match_start_word - starts[r.match_doc_id]) <= 5
 
 
+def _linked(spark, texts):
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    return {frozenset((r.doc_id, r.match_doc_id)) for r in passages.repeated_passages(rows).collect()}
+
+
 def test_exact_runs_survive_heavy_changes_around_them():
     rng = np.random.default_rng(3)
     a = rng.integers(0, 1 << 32, 400, dtype=np.uint32)
@@ -251,6 +256,16 @@ def test_exact_runs_survive_heavy_changes_around_them():
     assert [(s, t) for s, _, t, _, _ in found] == [(108, 108)] and found[0][1] >= 179
 
 
+def test_every_near_copy_of_a_short_passage_is_compared(spark):
+    rng = random.Random(7)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    texts = []
+    for _ in range(400):
+        passage, k = words(50), rng.randrange(8, 42)
+        texts += [[*words(50), *passage, *words(50)], [*words(50), *passage[:k], "other", *passage[k + 1 :], *words(50)]]
+    assert _linked(spark, texts) == {frozenset((i, i + 1)) for i in range(0, len(texts), 2)}
+
+
 def test_copies_of_periodic_text_align_over_their_whole_length():
     rng = np.random.default_rng(4)
     period, head = rng.integers(0, 1 << 32, 30, dtype=np.uint32), rng.integers(0, 1 << 32, 25, dtype=np.uint32)
