@@ -247,6 +247,20 @@ def _linked(spark, texts):
     return {frozenset((r.doc_id, r.match_doc_id)) for r in passages.repeated_passages(rows).collect()}
 
 
+def test_passages_meet_although_other_texts_hold_their_sentences(spark):
+    rng = random.Random(6)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    texts, wanted = [], set()
+    for k in range(40):
+        sentences = [words(17) for _ in range(3)]
+        passage = sum(sentences, [])
+        copy = [*passage[:25], "other", *passage[26:]] if k % 2 else passage
+        wanted.add(frozenset((len(texts), len(texts) + 1)))
+        texts += [[*words(60), *passage, *words(60)], [*words(60), *copy, *words(60)]]
+        texts += [[*words(60), *sentence, *words(60)] for sentence in sentences for _ in range(4)]
+    assert _linked(spark, texts) == wanted
+
+
 def test_exact_runs_survive_heavy_changes_around_them():
     rng = np.random.default_rng(3)
     a = rng.integers(0, 1 << 32, 400, dtype=np.uint32)
