@@ -1,6 +1,7 @@
 """Licence scan: a trained paragraph classifier whose findings are confirmed against licence notices.
 
-Paragraphs are the lines of a text.  A softmax regression over hashed word
+Paragraphs are the single lines of a text and, as notices are often wrapped,
+its joined neighbouring lines without comment marks.  A softmax regression over hashed word
 uni- and bigrams tells licence families and ordinary text (``unknown``)
 apart.  Its probabilities are calibrated on paragraphs kept out of training.
 A family is reported only when one of its notices largely occurs in the
@@ -84,6 +85,10 @@ UNKNOWN = "unknown"
 FAMILIES = [*sorted(NOTICES), UNKNOWN]
 FIT_PARAGRAPHS = 4000  # ordinary paragraphs sampled for the fit; every paragraph is scanned
 LEAST_CONTAINED = 0.6
+_LONGEST = max(len(notice.split()) for notices in NOTICES.values() for notice in notices)
+_before_text, _after_text = np.zeros(256, bool), np.zeros(256, bool)  # white space and comment marks at the ends of a line
+_before_text[list(b" \t\r\v\f#/*;%!<>-|'")] = True
+_after_text[list(b" \t\r\v\f#/*")] = True
 _BUCKETS = 1 << 14
 
 
@@ -98,16 +103,20 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return grams, 2 * first
 
 
-def _margins(weights: np.ndarray, grams: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Class margins per paragraph; zeros for one without words."""
-    sizes = np.diff(first)
-    filled = np.flatnonzero(sizes)
-    out = np.zeros((len(sizes), weights.shape[1]), np.float32)
+def _line_sums(weights: np.ndarray, grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Summed weights per paragraph; zeros for one without words."""
+    filled = np.flatnonzero(np.diff(first))
+    out = np.zeros((len(first) - 1, weights.shape[1]), np.float32)
     if len(filled):
-        out[filled] = np.add.reduceat(weights[grams], first[filled], axis=0) / np.sqrt(sizes[filled])[:, None]
+        out[filled] = np.add.reduceat(weights[grams], first[filled], axis=0)
     return out
 
 
+def _margins(weights: np.ndarray, grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Class margins per paragraph; zeros for one without words."""
+    return _line_sums(weights, grams, first) / np.sqrt(np.maximum(np.diff(first), 1))[:, None]
+
+
 def _softmax(margins: np.ndarray) -> np.ndarray:
     shares = np.exp(margins - margins.max(1, keepdims=True))
     return shares / shares.sum(1, keepdims=True)
@@ -120,9 +129,6 @@ class LicenceModel:
     weights: np.ndarray
     temperature: float
 
-    def probabilities(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return _softmax(_margins(self.weights, *_features(data, offsets)) / self.temperature)
-
 
 def _variants(notice: str, rng: np.random.Generator, n: int) -> list[str]:
     """The notice, and versions of it with a word lost or foreign words around it."""
@@ -178,35 +184,77 @@ def contained(paragraph: str, family: str) -> tuple[str, float]:
     return max(((n, len(pairs(n) & there) / len(pairs(n))) for n in NOTICES[family] if pairs(n)), key=lambda x: x[1])
 
 
+def _without_marks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """``data`` with blanks for the comment marks around the text of each line; lines begin at ``starts``."""
+    place = np.arange(len(data))
+    line = np.searchsorted(starts, place, "right")
+    ends = data == 10
+    out = data.copy()
+    last = np.maximum.accumulate(np.where(_before_text[data] | ends, -1, place)) if len(data) else place
+    out[_before_text[data] & (last < starts[line - 1])] = 32
+    following = np.minimum.accumulate(np.where(_after_text[data] | ends, len(data), place)[::-1])[::-1] if len(data) else place
+    out[_after_text[data] & (following >= np.append(starts, len(data))[line])] = 32
+    return out
+
+
+def _candidates(model: LicenceModel, data: np.ndarray, starts: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """First line, number of lines and class probabilities of single and joined lines that may hold a notice.
+
+    Lines are joined up to a blank one, the end of the text, or until those
+    after the first hold as many words as the longest notice.
+    """
+    hashes, first = word_hashes(data, starts)
+    sizes = np.diff(first)
+    alone = _line_sums(model.weights, *_features(data, starts))
+    # A joined line's first word forms a pair with the word before it, not with the start.
+    joined, heads = alone.copy(), np.flatnonzero((sizes > 0) & (first[:-1] > 0))
+    word = first[heads]
+    pair = lambda before: model.weights[(mix(before * np.uint64(3) + hashes[word]) % np.uint64(_BUCKETS)).astype(np.int64)]
+    joined[heads] += pair(hashes[word - 1]) - pair(np.zeros(len(word), np.uint64))
+    text = np.searchsorted(offsets, starts[:-1], "right")
+    i, k = np.flatnonzero(sizes), 1
+    sums, words = alone[i], sizes[i]
+    while len(i):
+        for j in np.flatnonzero(sums.argmax(1) != len(FAMILIES) - 1):
+            yield int(i[j]), k, _softmax(sums[j : j + 1] / np.sqrt(2 * words[j]) / model.temperature)[0]
+        go = (i + k < len(sizes)) & (words - sizes[i] < _LONGEST)
+        go[go] = (sizes[i[go] + k] > 0) & (text[i[go] + k] == text[i[go]])
+        i = i[go]
+        sums, words = sums[go] + joined[i + k], words[go] + sizes[i + k]
+        k += 1
+
+
 def scan_licences(documents: DataFrame) -> DataFrame:
     """Licence notices in ``documents``: doc_id, line (from 0), family, probability, notice and contained.
 
     One row per line that the classifier gives to a family and a notice of
-    that family confirms.  Null, empty and licence-free texts give no rows;
+    that family confirms.  A notice wrapped over several lines gives one row
+    with its first line.  Null, empty and licence-free texts give no rows;
     repeated rows are scanned like others.
     """
     lines = bounded_sample(documents.select("doc_id", "text").filter("doc_id is not null"), "doc_id", FIT_PARAGRAPHS)
     sample = lines.select(F.element_at(F.split("text", "\n"), -1).alias("line")).filter("trim(line) <> ''").toArrow()
     shared = documents.sparkSession.sparkContext.broadcast(fit_licences(sample["line"].to_pylist()))
-    unknown = len(FAMILIES) - 1
     names = ["doc_id", "line", "family", "probability", "notice", "contained"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, 1, 4 << 20):
             data, offsets = text_bytes(batch.column(1))
             starts = np.unique(np.concatenate([offsets[:-1], np.flatnonzero(data == 10) + 1, offsets[-1:]]))
-            shares = shared.value.probabilities(data, starts)
-            rows = []
-            for i in np.flatnonzero(shares.argmax(1) != unknown):
-                paragraph = data[starts[i] : starts[i + 1]].tobytes().decode()
-                if not paragraph.strip():
-                    continue
-                family = FAMILIES[shares[i].argmax()]
-                notice, share = contained(paragraph, family)
-                if share >= LEAST_CONTAINED:
+            data = _without_marks(data, starts[:-1])
+            found, rows, taken = [], [], set()
+            for i, lines, chances in _candidates(shared.value, data, starts, offsets):
+                paragraph, family = data[starts[i] : starts[i + lines]].tobytes().decode(), FAMILIES[chances.argmax()]
+                if contained(paragraph, family)[1] >= LEAST_CONTAINED:
+                    # Notices of related families share much of their wording; the fullest one names the family.
+                    family = max([family, *NOTICES], key=lambda f: contained(paragraph, f)[1])
+                    notice, share = contained(paragraph, family)
+                    found.append((-share, lines, i, family, float(chances[FAMILIES.index(family)]), notice))
+            for share, lines, i, *what in sorted(found):  # the fullest first, in as few lines as hold it
+                if taken.isdisjoint(range(i, i + lines)):
+                    taken.update(range(i, i + lines))
                     row = int(np.searchsorted(offsets, starts[i], "right")) - 1
-                    line = i - int(np.searchsorted(starts, offsets[row]))
-                    rows.append((row, line, family, float(shares[i].max()), notice, share))
+                    rows.append((row, i - int(np.searchsorted(starts, offsets[row])), *what, -share))
             row, *columns = zip(*rows) if rows else [()] * 6
             kinds = [pa.int64(), pa.string(), pa.float64(), pa.string(), pa.float64()]
             found = [pa.array(c, k) for c, k in zip(columns, kinds)]

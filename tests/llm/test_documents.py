@@ -211,6 +211,29 @@ def test_licence_notices_are_found_and_mentions_are_not(spark):
     assert sorted((r.doc_id, r.line, r.family) for r in got) == [(1, 1, "mit"), (2, 0, "cc-by-nc"), (7, 0, "gpl")]
 
 
+def test_wrapped_licence_headers_are_found(spark):
+    gpl = """# Copyright the authors
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    bsd = """/*
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:
+ */"""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining
+a copy of this software and associated documentation files (the
+"Software"), to deal in the Software without restriction, including
+without limitation the rights to use, copy, modify, merge, publish,"""
+    short = "w1 w2 w3 w4 w5 w6\nw7 w8 Released under the\nMIT License. w9 w10"
+    rows = [(1, gpl), (2, bsd), (3, mit), (4, short), (5, "This program is free software: you can\n\nuse it")]
+    rows += [(10 + k, _prose(random.Random(k), 40)) for k in range(50)]
+    got = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line, r.family) for r in got) == [(1, 2, "gpl"), (2, 1, "bsd"), (3, 0, "mit"), (4, 1, "mit")]
+
+
 def test_compact_windows_cover_every_stretch_once():
     rng = np.random.default_rng(0)
     for _ in range(150):
