@@ -45,8 +45,8 @@ def assign_cds_to_exon(features: DataFrame) -> DataFrame:
     A CDS row with its own exon_number keeps it.  Otherwise the exon of the
     same gene, transcript and chromosome whose bounds contain the CDS gives
     both values (the lowest-starting one if several do); none leaves them
-    null.  The transcript equi-key bounds the containment join to one
-    transcript's exons.
+    null.  Rows that look alike each give a row.  The transcript equi-key
+    bounds the containment join to one transcript's exons.
     """
     cds = features.filter(F.col("type") == "CDS")
     numbered = cds.filter(F.col("exon_number").isNotNull())
@@ -69,27 +69,34 @@ def assign_cds_to_exon(features: DataFrame) -> DataFrame:
     )
     cds_cols = [c for c in features.columns if c not in ("exon_id", "exon_number")]
     best = (
-        unnumbered.join(exons, cond, "left")
-        .groupBy(*[F.col(c) for c in cds_cols])
+        unnumbered.groupBy(*cds_cols).agg(F.count(F.lit(1)).cast("int").alias("_alike"))
+        .join(exons, cond, "left")
+        .groupBy(*cds_cols, "_alike")
         .agg(F.min(F.struct("x_start", "x_end", "x_number", "x_id")).alias("x"))
+        .select(*cds_cols, F.explode(F.array_repeat("x", F.col("_alike"))).alias("x"))
         .select(*cds_cols, F.col("x.x_id").alias("exon_id"), F.col("x.x_number").alias("exon_number"))
     )
     return numbered.unionByName(best.select(*features.columns))
 
 
-def catalog_exons(features: DataFrame) -> DataFrame:
+def catalog_exons(features: DataFrame, place_cds: bool = True) -> DataFrame:
     """Exons of protein-coding genes with coding bounds, coverage and counts.
 
-    One row per distinct ``(gene_id, transcript_id, start, end)``.  An exon's
+    One row per distinct ``(gene_id, transcript_id, start, end)``; rows
+    without a gene or transcript belong to no catalog entry.  An exon's
     CDS is the CDS row of its transcript with the same exon_number (the
     smallest ``(start, end)`` if several).  Without a CDS the coverage is
     ``none`` and ``start_cds``/``end_cds`` copy the exon's bounds.
     ``nexons`` and ``ncds`` count the transcript's exons and coding exons.
+
+    With ``place_cds``, CDS rows without an exon number take that of the exon
+    containing them.  Releases that number their CDS rows do without it.
     """
-    coding = usable_bounds(protein_coding_only(features))
+    placed = features.filter("gene_id is not null and transcript_id is not null")
+    coding = usable_bounds(protein_coding_only(placed))
     exons = coding.filter(F.col("type") == "exon")
     cds = (
-        assign_cds_to_exon(coding)
+        (assign_cds_to_exon(coding) if place_cds else coding.filter("type = 'CDS'"))
         .filter(F.col("exon_number").isNotNull())
         .groupBy("gene_id", "transcript_id", "exon_number")
         .agg(F.min(F.struct("start", "end")).alias("cds"))

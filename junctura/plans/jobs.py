@@ -43,9 +43,14 @@ def features(spark: SparkSession, tables_dir: str, release: str, reuse: bool = T
     return materialize(parsed) if reuse else parsed
 
 
+def exons_of(features_df: DataFrame, release: str) -> DataFrame:
+    """The catalog's exons; only RefSeq-style releases leave CDS rows to be placed by their bounds."""
+    return cat.catalog_exons(features_df, place_cds=gff.dialect(release) == "r")
+
+
 def exons(spark: SparkSession, tables_dir: str, release: str) -> DataFrame:
     """The catalog's exon table, computed once: both catalog halves are built from it."""
-    return materialize(cat.catalog_exons(features(spark, tables_dir, release)))
+    return materialize(exons_of(features(spark, tables_dir, release), release))
 
 
 def catalog(spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE) -> DataFrame:
@@ -143,7 +148,7 @@ def catalog_exons(
     spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE, out_dir: str | None = None
 ) -> DataFrame:
     """The catalog's exon table, written as the release's exons table."""
-    exons = cat.catalog_exons(features(spark, tables_dir, release)).select(*EXON_COLUMNS)
+    exons = exons_of(features(spark, tables_dir, release), release).select(*EXON_COLUMNS)
     return publish(exons, catalog_folder(out_dir or fresh_dir(spark, "catalog"), release), "exons")
 
 
@@ -310,7 +315,7 @@ def release_tables(
     out = out_dir or fresh_dir(spark, "quantify")
     folder = release_folder(out, release)
     features_df = materialize(gff.select_features(lines, release))
-    complete = cat.catalog_from_exons(materialize(cat.catalog_exons(features_df)))
+    complete = cat.catalog_from_exons(materialize(exons_of(features_df, release)))
     tables = _publish_catalog(spark, complete, release, out) | _publish_peaks(observations, folder)
     return tables | publish_scores(tables["introns"], tables["junction_peaks"], folder)
 

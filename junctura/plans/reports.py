@@ -202,7 +202,7 @@ def low_support_transcripts(
 def run_summary(spark: SparkSession, tables_dir: str, release: str = jobs.DEFAULT_RELEASE) -> DataFrame:
     """One row of run statistics, each figure a Spark aggregate joined on a one-row key."""
     features = jobs.features(spark, tables_dir, release)
-    exons = materialize(cat.catalog_exons(features))
+    exons = materialize(jobs.exons_of(features, release))
     introns = materialize(cat.catalog_introns_from_exons(exons))
     observations = _observations(spark, tables_dir)
     tissue_peaks = materialize(pk.peak_per_junction_tissue(observations))

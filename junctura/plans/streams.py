@@ -53,3 +53,13 @@ def streaming_daily_deliveries(
     return deliveries.stream_delivery_monitor(
         spark, _junction_files(tables_dir), state_dir or fresh_dir(spark, "delivery-monitor"), files_per_batch
     )
+
+
+def delivery_bursts(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH, gap_hours: float = 6
+) -> DataFrame:
+    """Deliveries that landed close together, from totals kept per delivery."""
+    totals = deliveries.stream_delivery_totals(
+        spark, _junction_files(tables_dir), state_dir or fresh_dir(spark, "delivery-bursts"), files_per_batch
+    )
+    return deliveries.delivery_bursts(totals, gap_hours)

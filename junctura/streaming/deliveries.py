@@ -1,11 +1,11 @@
-"""Monitor junction-file deliveries per UTC day as run files stream in.
+"""Monitor junction-file deliveries, per UTC day and in bursts, as run files stream in.
 
 Every row counts however late its file lands, and whether a delivery is a
 re-delivery depends on the run's earliest delivery over all time, which a
 later-arriving file can change.  So each micro-batch only folds its rows
 into a small per-delivery table (rows and reads per run and
-``file_modified``), versioned per batch; the daily figures are an
-aggregate of that table, recomputed on demand.
+``file_modified``), versioned per batch; daily figures and bursts are
+aggregates of that table, recomputed on demand.
 """
 
 from __future__ import annotations
@@ -81,8 +81,38 @@ def daily_deliveries(totals: DataFrame) -> DataFrame:
     )
 
 
-def stream_delivery_monitor(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Consume the run files of ``landing_dir`` and return the daily delivery figures."""
+def delivery_bursts(totals: DataFrame, gap_hours: float = 6) -> DataFrame:
+    """Group deliveries into bursts: one landing more than ``gap_hours`` after the one before it opens a new burst.
+
+    All runs count together.  Times are ordered within days, and the last time
+    and the last opening of the days before are carried into each day, so a day
+    is the largest unit of work and a burst may span any number of days.
+    """
+    at = "file_modified"
+    day = Window.partitionBy("_day")
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    times = totals.select(at, F.floor(F.unix_micros(at) / 86_400_000_000).alias("_day")).distinct()
+    days = times.groupBy("_day").agg(F.max(at).alias("_last")).select("_day", F.max("_last").over(earlier).alias("_carried"))
+    before = F.coalesce(F.lag(at).over(day.orderBy(at)), "_carried")
+    waited = F.unix_micros(at) - F.unix_micros(before)
+    opens = F.when(waited.isNull() | (waited > int(gap_hours * 3_600_000_000)), F.col(at))
+    times = times.join(days, "_day").withColumn("_opens", opens)
+    days = times.groupBy("_day").agg(F.max("_opens").alias("_opened")).select("_day", F.max("_opened").over(earlier).alias("_carried_open"))
+    burst = F.coalesce(F.max("_opens").over(day.orderBy(at)), "_carried_open")
+    times = times.join(days, "_day").select(at, burst.alias("first_landed"))
+
+    earliest = F.min(at).over(Window.partitionBy("sample_dir"))
+    return totals.withColumn("_again", F.col(at) > earliest).join(times, at).groupBy("first_landed").agg(
+        F.max(at).alias("last_landed"),
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_distinct("sample_dir").alias("runs"),
+        F.count_if("_again").alias("redeliveries"),
+        F.sum("rows").cast("bigint").alias("rows"),
+    )
+
+
+def stream_delivery_totals(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Consume the run files of ``landing_dir`` that are new and return the totals of every delivery so far."""
     state = BatchState(spark, state_dir)
     schema = spark.read.parquet(landing_dir).schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
@@ -93,4 +123,9 @@ def stream_delivery_monitor(spark: SparkSession, landing_dir: str, state_dir: st
         .start()
     )
     query.awaitTermination()
-    return daily_deliveries(state.read("delivery_totals", DELIVERY_TOTALS))
+    return state.read("delivery_totals", DELIVERY_TOTALS)
+
+
+def stream_delivery_monitor(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Consume the run files of ``landing_dir`` and return the daily delivery figures."""
+    return daily_deliveries(stream_delivery_totals(spark, landing_dir, state_dir, files_per_batch))

@@ -117,3 +117,19 @@ def test_results_do_not_depend_on_partitioning(tables):
     base = sorted(map(tuple, sc.transcript_scores(_scores(tables)).collect()))
     shuffled = (features.repartition(5), sj.repartition(3), sheet)
     assert sorted(map(tuple, sc.transcript_scores(_scores(shuffled)).collect())) == base
+
+
+def test_exons_without_ids_enter_no_catalog(spark):
+    rows = [("chr1", "exon", 10, 20, "+", g, "n", "protein_coding", t, None, None) for g, t in ((None, None), ("G", None), (None, "T"))]
+    rows += [("chr2", *r[1:2], 50, 60, *r[4:]) for r in rows]
+    assert cat.build_catalog(spark.createDataFrame(rows, FEATURES)).count() == 0
+
+
+def test_cds_rows_that_look_alike_stay_apart(spark):
+    exon = ("chr1", "exon", 10, 90, "+", "G", "n", "protein_coding", "T", "e1", 1)
+    cds = ("chr1", "CDS", 20, 30, "+", "G", "n", "protein_coding", "T", None, None)
+    features = spark.createDataFrame([exon, cds, cds, (*cds[:2], 5, 30, *cds[4:])], FEATURES)
+    got = sorted((r.start, r.exon_number or 0, r.exon_id or "") for r in cat.assign_cds_to_exon(features).collect())
+    assert got == [(5, 0, ""), (20, 1, "e1"), (20, 1, "e1")]
+    assert [r.cds_coverage for r in cat.catalog_exons(features).collect()] == ["partial"]
+    assert [r.cds_coverage for r in cat.catalog_exons(features, place_cds=False).collect()] == ["none"]
