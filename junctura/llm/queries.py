@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from junctura.llm import (
+    collocations,
+    hard_negatives,
     language_model,
     licences,
     line_dedup,
@@ -21,9 +23,11 @@ from junctura.llm import (
     near_vectors,
     packing,
     passages,
+    prefix_bpe,
     quality,
     vector_search,
 )
+from junctura.llm.vectors import usable_vectors
 from junctura.runtime import read_table
 
 
@@ -100,3 +104,29 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that occur in more than one document."""
     return passages.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and checksum of every document's token ids, and checksum of the text decoded from them."""
+    tokenizer = tokenizer_file()
+    encoded = prefix_bpe.encode_documents(read_table(spark, tables_dir, "documents"), tokenizer)
+    return prefix_bpe.decode_documents(encoded, tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def hard_negative_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh row takes the next of ten labels first."""
+    table = read_table(spark, tables_dir, "embeddings").filter("vec_id is not null and label is not null")
+    table = table.withColumn("label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    rows = usable_vectors(table.select(F.struct("vec_id", "label").alias("vec_id"), "embedding"))
+    rows = rows.select("vec_id.*", vector_search.whole_components("embedding", 256).alias("embedding"))
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0)
