@@ -23,7 +23,7 @@ from junctura.runtime import fresh_dir, materialize, sized_broadcast
 LEAST, LONGEST, TOP = 100, 5, 2000
 NO_LANGUAGE = "und"
 _BREAKS, _SPACES = [*b".,;:!?", *range(0x0A, 0x0E)], [0x20, 0x09]
-_COUNTED_AT_ONCE = 1 << 22
+_COUNTED_AT_ONCE = 1 << 20
 
 _lower = np.arange(256, dtype=np.uint8)
 _lower[ord("A") : ord("Z") + 1] += 32
@@ -57,7 +57,7 @@ def occurrence_block(texts: pa.Array, language: str) -> pa.RecordBatch:
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     seed = segment_hashes(np.frombuffer(language.encode() or b" ", np.uint8), np.zeros(1, np.int64), _byte_value + np.uint64(1))
     items = mix(segment_hashes(data, starts, _byte_value) + seed).view(np.int64) if len(starts) else np.zeros(0, np.int64)
-    piece = np.cumsum(_is_break[data])[starts] + np.searchsorted(offsets, starts, "right")
+    piece = np.cumsum(_is_break[data], dtype=np.int32)[starts] + np.searchsorted(offsets, starts, "right")
     steps = np.ones(len(starts), np.int8)
     steps[1:] += piece[1:] != piece[:-1]
     distinct, example, counts = np.unique(items, return_index=True, return_counts=True)
