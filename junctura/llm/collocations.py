@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from junctura.llm.words import bounded_batches, mix, segment_hashes, spans, text_bytes
-from junctura.runtime import fresh_dir, materialize, sized_broadcast
+from junctura.runtime import materialize, sized_broadcast
 
 LEAST, LONGEST, TOP = 100, 5, 2000
 NO_LANGUAGE = "und"
@@ -33,15 +33,19 @@ _is_word[_BREAKS + _SPACES] = False
 _byte_value = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _byte_value[~_is_word] = 0
 
-_BLOCK = "lang string, steps array<tinyint>, items array<bigint>, words array<struct<item:bigint,word:string,n:bigint>>"
+# A block holds numpy arrays as bytes: the step from each place to the next (int8), the distinct
+# items (int64), and which of them stands at each place (uint32).
+_RELATION = "steps binary, items binary, codes binary"
+_WORDS = "words array<struct<item:bigint,word:string,n:bigint>>"
 
 
-def _one_list(values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+def _packed(steps: np.ndarray, items: np.ndarray, codes: np.ndarray) -> list[pa.Array]:
+    kinds = zip((steps, items, codes), (np.int8, np.int64, np.uint32))
+    return [pa.array([values.astype(kind).tobytes()], pa.binary()) for values, kind in kinds]
 
 
 def occurrence_block(texts: pa.Array, language: str) -> pa.RecordBatch:
-    """All words of some texts: the step from each word's place to the next, its item number, and the distinct words.
+    """The words of some texts as one block of a relation, and the distinct words.
 
     A step is 1 between neighbours of one piece and 2 across a piece's end.
     """
@@ -60,14 +64,14 @@ def occurrence_block(texts: pa.Array, language: str) -> pa.RecordBatch:
     piece = np.cumsum(_is_break[data], dtype=np.int32)[starts] + np.searchsorted(offsets, starts, "right")
     steps = np.ones(len(starts), np.int8)
     steps[1:] += piece[1:] != piece[:-1]
-    distinct, example, counts = np.unique(items, return_index=True, return_counts=True)
+    distinct, example, codes, counts = np.unique(items, return_index=True, return_inverse=True, return_counts=True)
     widths = (stops - starts)[example]
     letters = data[spans(starts[example], widths)]
     places = np.concatenate([[0], np.cumsum(widths)]).astype(np.int64)
     words = pa.LargeStringArray.from_buffers(len(widths), pa.py_buffer(places), pa.py_buffer(letters)).cast(pa.string())
     words = pa.StructArray.from_arrays([pa.array(distinct), words, pa.array(counts)], ["item", "word", "n"])
-    columns = [pa.array([language]), _one_list(pa.array(steps)), _one_list(pa.array(items)), _one_list(words)]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "steps", "items", "words"])
+    words = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)
+    return pa.RecordBatch.from_arrays([pa.array([language]), *_packed(steps, distinct, codes), words], ["lang", "steps", "items", "codes", "words"])
 
 
 def _occurrences(documents: DataFrame) -> DataFrame:
@@ -80,19 +84,16 @@ def _occurrences(documents: DataFrame) -> DataFrame:
                 yield occurrence_block(batch.column(0).filter(here), language)
 
     texts = documents.select("text", F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"))
-    blocks = texts.mapInArrow(read, _BLOCK).withColumn("block", F.monotonically_increasing_id())
-    path = fresh_dir(documents.sparkSession, "occurrences")
-    # Words repeat, so a large dictionary stores an item in two or three bytes instead of eight.
-    blocks.write.option("parquet.dictionary.page.size", 1 << 24).parquet(path)
-    return documents.sparkSession.read.schema(blocks.schema).parquet(path)
+    return materialize(texts.mapInArrow(read, f"lang string, {_RELATION}, {_WORDS}").withColumn("block", F.monotonically_increasing_id()))
 
 
 def _merged(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each block (``block``, ``steps``, ``items``): place, left and right item of adjacent occurrences."""
-    for block, steps, items in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-        steps, items = np.asarray(steps.values), np.asarray(items.values)
+    """For each block: place, left and right item of adjacent occurrences."""
+    for block, steps, items, codes in zip(*batch.columns):
+        steps = np.frombuffer(steps.as_buffer(), np.int8)
+        items = np.frombuffer(items.as_buffer(), np.int64)[np.frombuffer(codes.as_buffer(), np.uint32)]
         next_to = np.flatnonzero(steps[1:] == 1)
-        yield block, np.cumsum(steps, dtype=np.int64)[next_to], items[next_to], items[next_to + 1]
+        yield block.as_py(), np.cumsum(steps, dtype=np.int32)[next_to], items[next_to], items[next_to + 1]
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,16 +119,16 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _place_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, place, left, right in _merged(batch):
-            columns = [pa.array(np.full(len(place), block)), pa.array(place.astype(np.int32)), pa.array(left), pa.array(right)]
+            columns = [pa.array(np.full(len(place), block)), pa.array(place), pa.array(left), pa.array(right)]
             yield pa.RecordBatch.from_arrays(columns, ["block", "place", "left", "right"])
 
 
 def _pack(group: pa.Table) -> pa.Table:
     """One block of a relation from its rows, sorted by place."""
     group = group.combine_chunks().sort_by("place")
-    steps = np.minimum(np.diff(np.asarray(group["place"]), prepend=0), 2).astype(np.int8)
-    items = group["item"].combine_chunks()
-    return pa.table([group["block"][:1], _one_list(pa.array(steps)), _one_list(items)], ["block", "steps", "items"])
+    steps = np.minimum(np.diff(np.asarray(group["place"]), prepend=0), 2)
+    items, codes = np.unique(np.asarray(group["item"]), return_inverse=True)
+    return pa.table([group["block"][:1], *_packed(steps, items, codes)], ["block", "steps", "items", "codes"])
 
 
 def frequent_phrases(documents: DataFrame, least: int = LEAST, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
@@ -140,7 +141,7 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST, longest: int = LO
     words = materialize(words)
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     level = materialize(words.filter(F.col("n") >= least).select("item", "lang", F.array("word").alias("words"), "n"))
-    found, relation = level.drop("item"), blocks.select("block", "steps", "items")
+    found, relation = level.drop("item"), blocks.select("block", "steps", "items", "codes")
     for length in range(2, longest + 1):
         pairs = relation.mapInArrow(_count_pairs, "left long, right long, n long").groupBy("left", "right").agg(F.sum("n").alias("n"))
         pairs = materialize(pairs.filter(F.col("n") >= least))
@@ -148,7 +149,7 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST, longest: int = LO
             placed = relation.mapInArrow(_place_pairs, "block long, place int, left long, right long")
             placed = placed.join(sized_broadcast(pairs.select("left", "right")), ["left", "right"], "left_semi")
             placed = placed.select("block", "place", F.xxhash64("left", "right").alias("item"))
-            relation = materialize(placed.groupBy("block").applyInArrow(_pack, "block long, steps array<tinyint>, items array<bigint>"))
+            relation = materialize(placed.groupBy("block").applyInArrow(_pack, f"block long, {_RELATION}"))
         last = level.select(F.col("item").alias("right"), F.element_at("words", -1).alias("word"))
         level = pairs.join(level.select(F.col("item").alias("left"), "lang", "words"), "left").join(last, "right").select(
             F.xxhash64("left", "right").alias("item"), "lang", F.array_append("words", F.col("word")).alias("words"), "n"

@@ -27,7 +27,7 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Where text can be cut before that: white space as the pattern above sees it, one space going with what follows.
 _CHUNKS = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
 _NEVER = 1 << 62
-_KEPT = 1 << 19
+_KEPT = 1 << 17
 
 
 def printable_bytes() -> dict[str, str]:
@@ -40,13 +40,13 @@ def printable_bytes() -> dict[str, str]:
 class _Known(dict):
     """Results of ``compute``, kept until there are too many."""
 
-    def __init__(self, compute: Callable):
+    def __init__(self, compute: Callable, most: int = _KEPT):
         super().__init__()
-        self._compute = compute
+        self._compute, self._most = compute, most
 
     def __missing__(self, key):
         found = self._compute(key)
-        if len(self) >= _KEPT:
+        if len(self) >= self._most:
             self.clear()
         self[key] = found
         return found
@@ -73,7 +73,7 @@ class PrefixEncoder:
             pair = vocabulary[left], vocabulary[right]
             self.rank[pair] = rank
             self.parts.setdefault(vocabulary[left + right], (rank, *pair))
-        self._may_follow = _Known(lambda pair: not self._joined(*pair))
+        self._may_follow = _Known(lambda pair: not self._joined(*pair), 2 * _KEPT)
         self._word_ids, self._chunk_ids = _Known(self._encode_word), _Known(self._encode_chunk)
         self._tokens = ahocorasick.Automaton()
         formed: dict[int, bool] = {}

@@ -74,7 +74,7 @@ def test_collocations_equal_counting_everything(documents, texts):
 
 def test_pairs_counted_in_parts(documents, texts, monkeypatch):
     monkeypatch.setattr(collocations, "_COUNTED_AT_ONCE", 50)
-    blocks = collocations._occurrences(documents).select("block", "steps", "items").toArrow()
+    blocks = collocations._occurrences(documents).select("block", "steps", "items", "codes").toArrow()
     parts = list(collocations._count_pairs(iter(blocks.to_batches())))
     counted = Counter()
     for part in parts:
