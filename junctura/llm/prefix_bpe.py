@@ -16,6 +16,7 @@ from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -27,7 +28,9 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Where text can be cut before that: white space as the pattern above sees it, one space going with what follows.
 _CHUNKS = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
 _NEVER = 1 << 62
-_KEPT = 1 << 17
+_WORDS_KEPT, _CHUNKS_KEPT, _PAIRS_KEPT = 1 << 17, 1 << 16, 1 << 18
+_BITS = 24
+_DECODED_AT_ONCE = 1000
 
 
 def printable_bytes() -> dict[str, str]:
@@ -38,15 +41,18 @@ def printable_bytes() -> dict[str, str]:
 
 
 class _Known(dict):
-    """Results of ``compute``, kept until there are too many."""
+    """Results of ``compute``.  When ``most`` are held, those not asked for again until the next ``most`` go."""
 
-    def __init__(self, compute: Callable, most: int = _KEPT):
+    def __init__(self, compute: Callable, most: int):
         super().__init__()
-        self._compute, self._most = compute, most
+        self._compute, self._most, self._before = compute, most, {}
 
     def __missing__(self, key):
-        found = self._compute(key)
+        found = self._before.get(key)
+        if found is None:
+            found = self._compute(key)
         if len(self) >= self._most:
+            self._before = dict(self)
             self.clear()
         self[key] = found
         return found
@@ -67,35 +73,33 @@ class PrefixEncoder:
         byte = printable_bytes()
         vocabulary = {t: i for t, i in settings["model"]["vocab"].items() if t not in added}
         texts = {i: "".join(byte[c] for c in t) for t, i in vocabulary.items()}
-        self.rank: dict[tuple[int, int], int] = {}
-        self.parts: dict[int, tuple[int, int, int]] = {}
+        self._rank: dict[int, int] = {}  # of the merge of two tokens, by their ids side by side in one number
+        self._parts: dict[int, tuple[int, int, int]] = {}
         for rank, (left, right) in enumerate(m if isinstance(m, list) else m.split(" ") for m in settings["model"]["merges"]):
-            pair = vocabulary[left], vocabulary[right]
-            self.rank[pair] = rank
-            self.parts.setdefault(vocabulary[left + right], (rank, *pair))
-        self._may_follow = _Known(lambda pair: not self._joined(*pair), 2 * _KEPT)
-        self._word_ids, self._chunk_ids = _Known(self._encode_word), _Known(self._encode_chunk)
+            self._rank[vocabulary[left] << _BITS | vocabulary[right]] = rank
+            self._parts.setdefault(vocabulary[left + right], (rank, vocabulary[left], vocabulary[right]))
+        self._left_edge, self._right_edge = _Known(lambda t: self._edge(t, 1), _WORDS_KEPT), _Known(lambda t: self._edge(t, 2), _WORDS_KEPT)
+        self._may_follow = _Known(lambda pair: not self._joined(pair >> _BITS, pair & ((1 << _BITS) - 1)), _PAIRS_KEPT)
+        self._word_ids, self._chunk_ids = _Known(self._encode_word, _WORDS_KEPT), _Known(self._encode_chunk, _CHUNKS_KEPT)
         self._tokens = ahocorasick.Automaton()
         formed: dict[int, bool] = {}
         for i in sorted(texts, key=lambda i: len(texts[i])):
-            rank, left, right = self.parts.get(i, (0, i, i))
-            formed[i] = len(texts[i]) == 1 or (i in self.parts and formed[left] and formed[right] and not self._joined(left, right, rank))
+            rank, left, right = self._parts.get(i, (0, i, i))
+            formed[i] = len(texts[i]) == 1 or (i in self._parts and formed[left] and formed[right] and not self._joined(left, right, rank))
             if formed[i]:
                 self._tokens.add_word(texts[i], (i, len(texts[i])))
         self._tokens.make_automaton()
         self._added = added
         self._cut = re.compile("(" + "|".join(re.escape(t) for t in sorted(added, key=len, reverse=True)) + ")") if added else None
         self._words = regex.compile(WORDS)
-        self._bytes = {i: t.encode("latin-1") for i, t in texts.items()} | {i: t.encode() for t, i in added.items()}
 
-    def _edge(self, token: int, side: int) -> Iterator[tuple[int, int]]:
+    def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that stand at one edge (1 left, 2 right) while ``token`` forms, each with the rank that ends it."""
-        until = _NEVER
-        while True:
-            yield token, until
-            if token not in self.parts:
-                return
-            until, token = self.parts[token][0], self.parts[token][side]
+        found = [(token, _NEVER)]
+        while token in self._parts:
+            until, token = self._parts[token][0], self._parts[token][side]
+            found.append((token, until))
+        return found
 
     def _joined(self, left: int, right: int, before: int = _NEVER) -> bool:
         """Whether a merge of a rank below ``before`` reaches over the border of two neighbours.
@@ -103,25 +107,30 @@ class PrefixEncoder:
         Of equal merges the leftmost comes first: one inside ``left`` beats the
         border, and the border beats one inside ``right``.
         """
-        heads = list(self._edge(right, 1))
-        for tail, tail_until in self._edge(left, 2):
+        heads, ranks = self._left_edge[right], self._rank
+        for tail, tail_until in self._right_edge[left]:
+            tail <<= _BITS
             for head, head_until in heads:
-                rank = self.rank.get((tail, head), _NEVER)
-                if rank < before and rank < tail_until and rank <= head_until:
+                rank = ranks.get(tail | head)
+                if rank is not None and rank < before and rank < tail_until and rank <= head_until:
                     return True
         return False
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
         data = word.encode().decode("latin-1")
-        last: list[tuple[int, int] | None] = [None] * (len(data) + 1)
+        # The last token of every prefix, or -1, and where it starts.
+        last, start = [-1] * (len(data) + 1), [0] * (len(data) + 1)
+        may_follow = self._may_follow
         for end, (token, width) in self._tokens.iter(data):
-            start = end + 1 - width
-            if last[end + 1] is None and (start == 0 or (last[start] is not None and self._may_follow[last[start][0], token])):
-                last[end + 1] = token, start
+            end += 1
+            if last[end] < 0:
+                begin = end - width
+                if begin == 0 or (last[begin] >= 0 and may_follow[last[begin] << _BITS | token]):
+                    last[end], start[end] = token, begin
         ids, end = [], len(data)
         while end:
-            token, end = last[end]
-            ids.append(token)
+            ids.append(last[end])
+            end = start[end]
         return tuple(reversed(ids))
 
     def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
@@ -136,9 +145,18 @@ class PrefixEncoder:
                 ids.extend(chain.from_iterable(map(self._chunk_ids.__getitem__, _CHUNKS.findall(part))))
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``; bytes that form no character become U+FFFD."""
-        return b"".join(map(self._bytes.__getitem__, ids)).decode(errors="replace")
+
+@lru_cache(maxsize=2)
+def token_bytes(tokenizer_json: str) -> dict[int, bytes]:
+    """The bytes that each id of a vocabulary file stands for."""
+    settings, byte = json.loads(tokenizer_json), printable_bytes()
+    added = {t["id"]: t["content"].encode() for t in settings.get("added_tokens", [])}
+    return {i: "".join(byte.get(c, "") for c in t).encode("latin-1") for t, i in settings["model"]["vocab"].items()} | added
+
+
+def decode(ids: list[int], known: dict[int, bytes]) -> str:
+    """The text of ``ids``; bytes that form no character become U+FFFD."""
+    return b"".join(map(known.__getitem__, ids)).decode(errors="replace")
 
 
 @lru_cache(maxsize=2)
@@ -157,7 +175,7 @@ def encode_documents(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(shared.value)
         for batch in bounded_batches(batches, 1):
-            ids = [known.encode(text or "") for text in batch.column(1).to_pylist()]
+            ids = [np.array(known.encode(text.as_py() or ""), np.int32) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -168,11 +186,13 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     """Add ``text``, the decoded ``ids``, to the rows of ``encode_documents``."""
     shared = encoded.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = encoder(shared.value)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = token_bytes(shared.value)
         for batch in batches:
-            texts = [known.decode(ids) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            for a in range(0, len(batch), _DECODED_AT_ONCE):
+                part = batch.slice(a, _DECODED_AT_ONCE)
+                texts = [decode(np.asarray(ids.values).tolist(), known) for ids in part.column(1)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids array<int>, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(read, f"doc_id {kind}, ids array<int>, text string")

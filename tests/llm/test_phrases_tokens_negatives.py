@@ -104,13 +104,14 @@ def test_ids_and_texts_equal_the_library(documents, texts):
 
 def test_encoder_on_random_strings():
     library, mine = Tokenizer.from_str(queries.tokenizer_file()), prefix_bpe.encoder(queries.tokenizer_file())
+    known = prefix_bpe.token_bytes(queries.tokenizer_file())
     rng = random.Random(9)
     pieces = ["a", "aa", "aaa", "e", "r", "in", "the", " ", "  ", "\n", "--", "=", "'", "'s", "1", "²", "é", "日", "́", " ", "<|endoftext|>"]
     for _ in range(4000):
         text = "".join(rng.choice(pieces) for _ in range(rng.randrange(20)))
         ids = library.encode(text, add_special_tokens=False).ids
-        assert mine.encode(text) == ids and mine.decode(ids) == text
-    assert mine.decode([ids[0] for ids in [mine.encode("é日")]]) == library.decode(mine.encode("é日")[:1])
+        assert mine.encode(text) == ids and prefix_bpe.decode(ids, known) == text
+    assert prefix_bpe.decode(mine.encode("日")[:1], known) == library.decode(mine.encode("日")[:1])
 
 
 def test_strassen_product_is_exact():
