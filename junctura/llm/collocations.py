@@ -23,7 +23,7 @@ from junctura.runtime import materialize, sized_broadcast
 LEAST, LONGEST, TOP = 100, 5, 2000
 NO_LANGUAGE = "und"
 _BREAKS, _SPACES = [*b".,;:!?", *range(0x0A, 0x0E)], [0x20, 0x09]
-_COUNTED_AT_ONCE = 1 << 20
+_BLOCK_BYTES, _COUNTED_AT_ONCE, _SENT_AT_ONCE = 1 << 22, 1 << 20, 1 << 18
 
 _lower = np.arange(256, dtype=np.uint8)
 _lower[ord("A") : ord("Z") + 1] += 32
@@ -78,7 +78,7 @@ def _occurrences(documents: DataFrame) -> DataFrame:
     """The relation of single words, written once; every block holds texts of one language."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, 0):
+        for batch in bounded_batches(batches, 0, _BLOCK_BYTES):
             for language in batch.column(1).unique().to_pylist():
                 here = pc.equal(batch.column(1), language)
                 yield occurrence_block(batch.column(0).filter(here), language)
@@ -96,31 +96,35 @@ def _merged(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray
         yield block.as_py(), np.cumsum(steps, dtype=np.int32)[next_to], items[next_to], items[next_to + 1]
 
 
+def _in_parts(names: list[str], *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for a in range(0, len(columns[0]), _SENT_AT_ONCE):
+        yield pa.RecordBatch.from_arrays([pa.array(c[a : a + _SENT_AT_ONCE]) for c in columns], names)
+
+
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
 
-    def counted() -> pa.RecordBatch:
+    def counted() -> Iterator[pa.RecordBatch]:
         left, right = (np.concatenate(side) for side in zip(*waiting))
         pair = mix(left.view(np.uint64)) + right.view(np.uint64)
         _, example, n = np.unique(pair, return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(left[example]), pa.array(right[example]), pa.array(n)], ["left", "right", "n"])
+        return _in_parts(["left", "right", "n"], left[example], right[example], n)
 
     for batch in batches:
         for _, _, left, right in _merged(batch):
             waiting.append((left, right))
             size += len(left)
             if size >= _COUNTED_AT_ONCE:
-                yield counted()
+                yield from counted()
                 waiting, size = [], 0
     if waiting:
-        yield counted()
+        yield from counted()
 
 
 def _place_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, place, left, right in _merged(batch):
-            columns = [pa.array(np.full(len(place), block)), pa.array(place), pa.array(left), pa.array(right)]
-            yield pa.RecordBatch.from_arrays(columns, ["block", "place", "left", "right"])
+            yield from _in_parts(["block", "place", "left", "right"], np.full(len(place), block), place, left, right)
 
 
 def _pack(group: pa.Table) -> pa.Table:
