@@ -147,7 +147,9 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST, longest: int = LO
     level = materialize(words.filter(F.col("n") >= least).select("item", "lang", F.array("word").alias("words"), "n"))
     found, relation = level.drop("item"), blocks.select("block", "steps", "items", "codes")
     for length in range(2, longest + 1):
-        pairs = relation.mapInArrow(_count_pairs, "left long, right long, n long").groupBy("left", "right").agg(F.sum("n").alias("n"))
+        # Pairs are counted in large parts already; dealt out first, few tasks have to hold many different ones.
+        pairs = relation.mapInArrow(_count_pairs, "left long, right long, n long").repartition("left", "right")
+        pairs = pairs.groupBy("left", "right").agg(F.sum("n").alias("n"))
         pairs = materialize(pairs.filter(F.col("n") >= least))
         if length < longest:
             placed = relation.mapInArrow(_place_pairs, "block long, place int, left long, right long")
