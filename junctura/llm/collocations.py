@@ -23,7 +23,7 @@ from junctura.runtime import materialize, sized_broadcast
 LEAST, LONGEST, TOP = 100, 5, 2000
 NO_LANGUAGE = "und"
 _BREAKS, _SPACES = [*b".,;:!?", *range(0x0A, 0x0E)], [0x20, 0x09]
-_BLOCK_BYTES, _COUNTED_AT_ONCE, _SENT_AT_ONCE = 1 << 22, 1 << 20, 1 << 18
+_BLOCK_BYTES, _COUNTED_AT_ONCE, _SENT_AT_ONCE = 1 << 22, 1 << 22, 1 << 18
 
 _lower = np.arange(256, dtype=np.uint8)
 _lower[ord("A") : ord("Z") + 1] += 32
