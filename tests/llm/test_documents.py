@@ -284,6 +284,42 @@ def test_passages_meet_although_other_texts_hold_their_sentences(spark):
     assert _linked(spark, texts) == wanted
 
 
+def test_passages_meet_although_other_texts_hold_most_of_them(spark):
+    rng = random.Random(9)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    texts, wanted = [], set()
+    for _ in range(60):
+        passage = words(60)
+        wanted.add(frozenset((len(texts), len(texts) + 1)))
+        texts += [[*words(60), *passage, *words(60)], [*words(60), *passage, *words(60)]]
+        texts += [[*words(60), *passage[k : k + 49], *words(60)] for k in (0, 4, 8, 11) for _ in range(3)]
+    # Fragments overlap in up to 49 words, and equal ones are no passages either.
+    assert _linked(spark, texts) == wanted
+
+
+def test_every_shared_run_of_words_is_covered(spark):
+    """Made-up texts put together from random stretches of a few originals, against all pairs of words."""
+    rng = random.Random(10)
+    originals = [[f"w{rng.randrange(10**6)}" for _ in range(200)] for _ in range(12)]
+    texts = []
+    for _ in range(150):
+        parts = []
+        for source in rng.sample(originals, rng.randrange(1, 5)):  # a text that repeats itself may be named with one place
+            start = rng.randrange(150)
+            parts += source[start : start + rng.randrange(20, 90)]
+        texts.append(parts)
+    holders = {}
+    for i, text in enumerate(texts):
+        for k in range(len(text) - 49):
+            holders.setdefault(tuple(text[k : k + 50]), []).append((i, k))
+    wanted = {(i, k + n) for found in holders.values() if len(found) > 1 for i, k in found for n in range(50)}
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    covered = set()
+    for r in passages.repeated_passages(rows).collect():
+        covered |= {(r.doc_id, r.start_word + n) for n in range(r.words)} | {(r.match_doc_id, r.match_start_word + n) for n in range(r.match_words)}
+    assert len(wanted) > 5000 and wanted <= covered
+
+
 def test_exact_runs_survive_heavy_changes_around_them():
     rng = np.random.default_rng(3)
     a = rng.integers(0, 1 << 32, 400, dtype=np.uint32)
