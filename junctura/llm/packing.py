@@ -36,9 +36,9 @@ def _byte_symbols() -> dict[str, int]:
 
 
 class Encoder:
-    """Token ids under a byte-level BPE ``tokenizers`` file, without special tokens.
+    """Token ids under a byte-level BPE ``tokenizers`` file.
 
-    The file's ids are merge ranks, so its vocabulary is handed to tiktoken,
+    A special token's name in a text gives that token's id.  The file's ids are merge ranks, so its vocabulary is handed to tiktoken,
     which gives the same ids several times faster.
     """
 
@@ -47,9 +47,10 @@ class Encoder:
 
         symbols = _byte_symbols()
         model = json.loads(tokenizer_json)
-        special = {t["content"] for t in model.get("added_tokens", [])}
+        special = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
         ranks = {bytes(symbols[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in special}
-        self._encoding = tiktoken.Encoding("file", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("file", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self._special = [name.encode() for name in special]
         self._bytes_of = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, i in ranks.items():
             self._bytes_of[i] = len(token)
@@ -57,6 +58,12 @@ class Encoder:
     def encode(self, text: bytes) -> np.ndarray:
         return np.array(self._encoding.encode_ordinary(text.decode()), np.int32)
 
+    def encode_special(self, text: bytes) -> np.ndarray | None:
+        """Ids of a text that names special tokens, None for any other."""
+        if any(name in text for name in self._special):
+            return np.array(self._encoding.encode(text.decode(), allowed_special="all"), np.int32)
+        return None
+
     def encode_texts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of many texts end to end, and where each text's ids start.
 
@@ -115,10 +122,12 @@ def cut_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
         for batch in bounded_batches(batches, 1):
-            ids, first = encoder.encode_texts(*text_bytes(batch.column(1)))
+            data, offsets = text_bytes(batch.column(1))
+            ids, first = encoder.encode_texts(data, offsets)
             rows = []
             for i in range(len(batch)):
-                own = np.append(ids[first[i] : first[i + 1]], np.int32(end_token))
+                own = encoder.encode_special(data[offsets[i] : offsets[i + 1]].tobytes())
+                own = np.append(ids[first[i] : first[i + 1]] if own is None else own, np.int32(end_token))
                 for k in range(0, len(own), size):
                     piece = own[k : k + size]
                     crc = zlib.crc32(piece.astype("<u4").tobytes())
