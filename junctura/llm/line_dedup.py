@@ -89,9 +89,9 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> D
     keeps an empty text.  Null and empty texts and repeated rows (same id and
     text) are returned as they are or alike.  A column ``removed_lines`` is replaced.
     """
-    gone = repeated_lines(documents, min_words).groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("_gone"))
-    joined = documents.withColumn("_doc", _document()).join(gone.withColumnRenamed("doc", "_doc"), "_doc", "left")
-    before, after = F.concat(F.array(F.lit(-1)), "_gone"), F.concat("_gone", F.array(F.lit(1 << 30)))
+    gone = repeated_lines(documents, min_words).groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("gone"))
+    joined = documents.select(_document().alias("doc"), F.struct("*").alias("row")).join(gone, "doc", "left")
+    before, after = F.concat(F.array(F.lit(-1)), "gone"), F.concat("gone", F.array(F.lit(1 << 30)))
 
     def without(lines: Column) -> Column:
         kept = F.transform(
@@ -101,6 +101,7 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> D
         return F.array_join(F.flatten(kept), "\n")
 
     # The one-element array makes Spark split each text once, not once per gap.
-    cut = F.transform(F.array(F.split("text", "\n")), without)[0]
-    columns = [F.when(F.col("_gone").isNull(), F.col("text")).otherwise(cut).alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns if c != "removed_lines"]
-    return joined.select(*columns, F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines"))
+    text = F.col("row.text")
+    cut = F.when(F.col("gone").isNull(), text).otherwise(F.transform(F.array(F.split(text, "\n")), without)[0])
+    columns = [(cut if c == "text" else F.col("row").getField(c)).alias(c) for c in documents.columns if c != "removed_lines"]
+    return joined.select(*columns, F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines"))

@@ -99,9 +99,7 @@ def plan_mix(
 
 def mix_documents(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The mixed corpus: every row of ``documents`` as often as ``plan`` takes it, with its own columns."""
-    taken = plan.filter("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("copies").alias("_copies")
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    repeated = documents.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*[F.col(f"`{c}`") for c in documents.columns])
+    taken = plan.filter("copies > 0").select("doc_id", "source", "copies")
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.col("row.source").eqNullSafe(F.col("source"))
+    repeated = documents.select(F.struct("*").alias("row")).join(taken, same)
+    return repeated.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

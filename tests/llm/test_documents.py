@@ -38,7 +38,7 @@ def corpus():
         words = texts[10 + k].split(" ")
         words[len(words) // 2] = "changed"
         texts.append(" ".join(words))
-    texts += [None, "", "  \n\t ", "one", "one", "two words", _prose(rng, 30_000), "é ß　x y  z\n\nñ", "<|endoftext|> is text"]
+    texts += [None, "", "  \n\t ", "one", "one", "two words", _prose(rng, 30_000), "é ß　x y  z\n\nñ", "a  <|endoftext|>  b<|endoftext|>"]
     return {i: t for i, t in enumerate(texts)}
 
 
@@ -154,7 +154,6 @@ def test_packing_round_trip(documents, corpus):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_pieces(packing.cut_documents(documents, tokenizer_file(), keep_ids=True)).collect()
     found, sequences = {}, {}
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
@@ -362,6 +361,38 @@ def test_near_duplicate_stage_keeps_one_row_and_other_texts_of_an_id(spark):
     assert sum(text == other for _, text in got) == 1 and len(got) == 4
 
 
+def test_pipeline_keeps_columns_and_its_pieces_rebuild_the_texts(spark, scratch_dir):
+    """Made-up corpus whose extra columns carry names that the stages might use themselves."""
+    from tokenizers import Tokenizer
+
+    import corpus_pipeline
+
+    rng = random.Random(11)
+    extra = ["_doc", "_gone", "_key", "_id", "row", "doc", "gone", "key", "copies", "quality_score", "removed_lines", "copy_id"]
+    texts = [_prose(rng, 80) if k % 4 else " ".join("%$#" * 2 for _ in range(80)) for k in range(120)] + [None, "", _prose(rng, 3000)]
+    texts += texts[1:4]
+    rows = [(k, t, "en", "ab"[k % 2], len(t or ""), *[f"{c} {k}" for c in extra]) for k, t in enumerate(texts)]
+    names = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = spark.createDataFrame(rows, names + "".join(f", {c} string" for c in extra))
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    labels = spark.createDataFrame([(k, int(k % 4 > 0), 0) for k in range(100)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{scratch_dir}/labels.parquet")
+    left = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, left, scratch_dir).cache()
+        assert left.columns == docs.columns
+    left = left.collect()
+    assert len(left) > 60 and all(r[c] == f"{c} {r.doc_id}" for r in left for c in extra)
+    assert not {r.doc_id for r in left} & set(range(0, 120, 4))
+    tokenizer, copies = Tokenizer.from_str(tokenizer_file()), {}
+    for p in sorted(corpus_pipeline.run(spark, scratch_dir).collect(), key=lambda p: p.start):
+        ids = copies.setdefault((p.doc_id, p.copy_id), [])
+        assert len(ids) == p.start
+        ids += p.ids
+    rebuilt = Counter((doc, tokenizer.decode(ids[:-1], skip_special_tokens=False)) for (doc, _), ids in copies.items())
+    assert rebuilt == Counter((r.doc_id, r.text or "") for r in left)
+
+
 def test_empty_tables(nothing, spark):
     assert near_duplicates.near_duplicate_classes(nothing).count() == 0
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
