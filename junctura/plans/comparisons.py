@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from junctura.operators import catalog as cat
 from junctura.operators import isoforms, nearest, run_profiles, usage
 from junctura.operators import peaks as pk
+from junctura.operators import scoring as sc
 from junctura.operators import summaries as sm
 from junctura.plans import inputs, jobs
 from junctura.runtime import materialize, sized_broadcast
+from junctura.sources import gff
 from junctura.sources import junctions as jn
 
 JUNCTION_KEY = ["seqname", "start", "end"]
@@ -47,3 +51,33 @@ def alternative_paths(spark: SparkSession, tables_dir: str, release: str = jobs.
     """A catalog of splicing events: the ways between two shared exons, with the read support of each."""
     exons = jobs.select_features(spark, tables_dir, release).filter("type = 'exon'")
     return isoforms.alternative_paths(exons, pk.peak_per_junction(jobs._peak_observations(spark, tables_dir)))
+
+
+def release_score_changes(spark: SparkSession, tables_dir: str, left: str = jobs.DEFAULT_RELEASE, right: str = "g91") -> DataFrame:
+    """Transcripts whose weakest-junction score differs between two releases scored against the same runs.
+
+    Peaks cover every junction, as the aligner's ``annotated`` mark describes
+    one release only.  Transcripts are matched by id without its version.
+    """
+    lines = inputs.all_gff_lines(spark, tables_dir)
+    introns = {}
+    for release in {left, right}:
+        features = materialize(gff.select_features(lines, release))
+        introns[release] = materialize(cat.catalog_introns_from_exons(materialize(jobs.exons_of(features, release))))
+    positions = introns[left].select(*JUNCTION_KEY).unionByName(introns[right].select(*JUNCTION_KEY)).distinct()
+    seen = jn.current_rows(inputs.sj_records(spark, tables_dir), distinct=False)
+    peaks = seen.join(sized_broadcast(positions), JUNCTION_KEY, "left_semi").groupBy(*JUNCTION_KEY).agg(
+        F.max("unique_reads").alias("unique_reads"), F.lit(None).cast("string").alias("tissue")
+    )
+    peaks = materialize(peaks)
+    shown = ["gene_id", "transcript_id", "start", "end", "unique_reads", "RNA2sj", "RNA2sj_cds"]
+
+    def scored(side: str, release: str) -> DataFrame:
+        weakest = sc.weakest_junction(sc.score_junctions(sc.map_junctions(introns[release], peaks)))
+        return weakest.select(
+            F.regexp_replace("transcript_id", r"\.[0-9]+$", "").alias("unversioned"), *[F.col(c).alias(f"{side}_{c}") for c in shown]
+        )
+
+    pairs = scored("left", left).join(scored("right", right), "unversioned").drop("unversioned")
+    same = [F.col(f"left_{c}").eqNullSafe(F.col(f"right_{c}")) for c in ("RNA2sj", "RNA2sj_cds")]
+    return pairs.filter(~(same[0] & same[1]))

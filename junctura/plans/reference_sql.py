@@ -847,3 +847,24 @@ SELECT n.seqname, n.start, n."end",
   coalesce(gene_ids, []) AS gene_ids, samples, total_unique_reads
 FROM novel n LEFT JOIN lists l ON l.seqname = n.seqname AND l.start = n.start AND l."end" = n."end"
 """
+
+
+def _release_scores(release: str) -> str:
+    """Weakest junctions of a release in either annotation table, with peaks over all current rows."""
+    features = _FEATURES.replace("FROM gff_lines", "FROM (FROM gff_lines UNION ALL BY NAME FROM gff_next_lines)")
+    return "WITH " + features.replace("'g90'", f"'{release}'") + _CATALOG_BODY + """,
+latest AS (SELECT sample_dir, max(file_modified) AS file_modified FROM sj_records GROUP BY sample_dir),
+junction_peaks AS (
+  SELECT seqname, start, "end", max(unique_reads) AS unique_reads, NULL AS tissue
+  FROM sj_records JOIN latest USING (sample_dir, file_modified) GROUP BY seqname, start, "end"
+)""" + _SCORES + """
+SELECT *, regexp_replace(transcript_id, '\\.[0-9]+$', '') AS unversioned FROM weakest"""
+
+
+RELEASE_SCORE_CHANGES_SQL = f"""
+SELECT l.gene_id AS left_gene_id, l.transcript_id AS left_transcript_id, l.start AS left_start, l."end" AS left_end,
+  l.unique_reads AS left_unique_reads, l.RNA2sj AS left_RNA2sj, l.RNA2sj_cds AS left_RNA2sj_cds,
+  r.gene_id AS right_gene_id, r.transcript_id AS right_transcript_id, r.start AS right_start, r."end" AS right_end,
+  r.unique_reads AS right_unique_reads, r.RNA2sj AS right_RNA2sj, r.RNA2sj_cds AS right_RNA2sj_cds
+FROM ({_release_scores("g90")}) l JOIN ({_release_scores("g91")}) r USING (unversioned)
+WHERE l.RNA2sj IS DISTINCT FROM r.RNA2sj OR l.RNA2sj_cds IS DISTINCT FROM r.RNA2sj_cds"""

@@ -10,10 +10,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from junctura.plans import jobs, merge, reports, streams
+from junctura.plans import comparisons, jobs, merge, reports, streams
 from junctura.plans import reference_sql as R
 
-TABLES = ["gff_lines", "sj_records", "sdrf_rows", "custom_junctions"]
+TABLES = ["gff_lines", "gff_next_lines", "sj_records", "sdrf_rows", "custom_junctions"]
 
 CASES = [
     ("coverage_histogram", R.COVERAGE_HISTOGRAM_SQL),
@@ -71,6 +71,7 @@ CASES = [
     ("splice_site_usage", R.SPLICE_SITE_USAGE_SQL),
     ("exon_skipping_events", R.EXON_SKIPPING_EVENTS_SQL),
     ("novel_junction_genes", R.NOVEL_JUNCTION_GENES_SQL),
+    ("release_score_changes", R.RELEASE_SCORE_CHANGES_SQL),
 ]
 
 # Queries whose small table set legitimately returns no rows (no re-delivered run).
@@ -100,7 +101,7 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, small_dir, duck, name, sql):
-    job = getattr(jobs, name, None) or getattr(reports, name, None) or getattr(streams, name, None) or getattr(merge, name)
+    job = next(getattr(module, name) for module in (jobs, reports, streams, merge, comparisons) if hasattr(module, name))
     got = job(spark, small_dir).toPandas()
     want = duck.execute(sql).df()[list(got.columns)]
     assert len(got) > 0 or name in MAY_BE_EMPTY
@@ -121,3 +122,11 @@ def test_scan_gff3_matches_sql(spark, small_dir, duck):
         key=order,
     )
     assert got == want
+
+
+def test_swapped_releases_swap_the_columns(spark, small_dir):
+    there = comparisons.release_score_changes(spark, small_dir)
+    back = comparisons.release_score_changes(spark, small_dir, "g91", "g90")
+    half = len(there.columns) // 2
+    rows = sorted(str(tuple(r)) for r in there.collect())
+    assert rows and rows == sorted(str(tuple(r)[half:] + tuple(r)[:half]) for r in back.collect())
