@@ -71,7 +71,7 @@ def multimapping_heavy_junctions(current: DataFrame) -> DataFrame:
         F.sum("unique_reads").alias("total_unique_reads"),
         F.sum("multimapping_reads").alias("total_multimapping_reads"),
         F.count_distinct(F.when(any_reads, F.col("sample_dir"))).alias("samples"),
-        F.max("annotated").cast("int").alias("annotated"),
+        F.max(F.when(F.col("annotated") == 1, 1).otherwise(0)).alias("annotated"),
     )
     return per.filter(F.col("total_multimapping_reads") > F.col("total_unique_reads"))
 
@@ -82,7 +82,8 @@ def junction_sample_support(current_labelled: DataFrame) -> DataFrame:
     totals = [F.sum(c).alias(c) for c in ("unique", "multimapping")] + [F.max(c).alias(c) for c in ("peak", "annotated")]
     rows = current_labelled.select(
         *JUNCTION_KEY, "sample_dir", "tissue", F.col("unique_reads").alias("unique"),
-        F.col("multimapping_reads").alias("multimapping"), F.col("unique_reads").alias("peak"), "annotated",
+        F.col("multimapping_reads").alias("multimapping"), F.col("unique_reads").alias("peak"),
+        F.when(F.col("annotated") == 1, 1).otherwise(0).alias("annotated"),
     )
     by_run = rows.groupBy(*JUNCTION_KEY, "tissue", "sample_dir").agg(*totals)
     by_tissue = by_run.groupBy(*JUNCTION_KEY, "tissue").agg(F.count_if(F.col("peak") > 0).alias("samples"), *totals)

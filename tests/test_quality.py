@@ -52,3 +52,15 @@ def test_labelled_tissue_variants(spark):
     df = spark.createDataFrame([("liver",), ("Liver ",), ("liver",), (None,)], "tissue string")
     got = {r["tissue"]: (r["rows"], r["normalised"], r["variants"]) for r in qa.labelled_tissue_variants(df).collect()}
     assert got == {"liver": (2, "liver", 2), "Liver ": (1, "liver", 2), None: (1, None, 1)}
+
+
+def test_only_code_one_marks_a_junction_annotated(spark):
+    """Made-up rows; 9 is no valid code."""
+    from junctura.operators import summaries
+
+    columns = "seqname string, start long, end long, sample_dir string, tissue string, unique_reads long, multimapping_reads long, annotated int"
+    rows = spark.createDataFrame(
+        [("chr1", 1, 9, "a", "liver", 1, 5, 9), ("chr1", 2, 9, "a", "liver", 1, 5, 9), ("chr1", 2, 9, "b", "liver", 1, 5, 1)], columns
+    )
+    for table in (summaries.multimapping_heavy_junctions(rows), summaries.junction_sample_support(rows)):
+        assert {r["start"]: r["annotated"] for r in table.collect()} == {1: 0, 2: 1}
