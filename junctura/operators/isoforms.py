@@ -141,3 +141,32 @@ def alternative_paths(exons: DataFrame, junction_peaks: DataFrame) -> DataFrame:
     reads = F.array_min(F.transform(F.slice("exons", F.col("from"), F.col("to") - F.col("from")), lambda e: e["reads"]))
     ways = taken.join(chains, [*gene, "transcript_id"]).select(*between, path.alias("path"), reads.alias("reads"))
     return ways.groupBy(*between, "path").agg(F.count(F.lit(1)).alias("transcripts"), F.min("reads").alias("unique_reads"))
+
+
+def matching_transcripts(left: DataFrame, right: DataFrame) -> DataFrame:
+    """For every transcript of ``left``, those of ``right`` that share the largest part of its introns.
+
+    Both tables hold introns (gene_id, transcript_id, seqname, start, end).
+    Transcripts with the same introns are compared once: they share a chain.
+    """
+    key = ["seqname", "start", "end"]
+
+    def chains(introns: DataFrame) -> tuple[DataFrame, DataFrame]:
+        sets = introns.groupBy("gene_id", "transcript_id").agg(F.sort_array(F.collect_set(F.struct(*key))).alias("chain"))
+        sets = materialize(sets.withColumns({"introns": F.size("chain").cast("bigint"), "chain_id": F.sha2(F.to_json("chain"), 256)}))
+        positions = sets.dropDuplicates(["chain_id"]).select("chain_id", "introns", F.explode("chain").alias("at"))
+        return sets.drop("chain"), positions
+
+    (left, ours), (right, theirs) = chains(left), chains(right)
+    theirs = theirs.select("at", F.col("chain_id").alias("other"), F.col("introns").alias("other_introns"))
+    shared = ours.join(theirs, "at").groupBy("chain_id", "introns", "other", "other_introns").agg(F.count(F.lit(1)).alias("both"))
+    pairs = shared.select("chain_id", "other", (F.col("both") / (F.col("introns") + F.col("other_introns") - F.col("both"))).alias("similarity"))
+    best = pairs.groupBy("chain_id").agg(F.max("similarity").alias("similarity"))
+    named = right.select(F.col("chain_id").alias("other"), F.col("transcript_id").alias("name"))
+    names = pairs.join(best, ["chain_id", "similarity"]).join(named, "other").groupBy("chain_id", "similarity")
+    found = names.agg(F.sort_array(F.collect_set("name")).alias("names"))
+    return left.join(found, "chain_id", "left").select(
+        F.col("gene_id").alias("left_gene_id"), F.col("transcript_id").alias("left_transcript_id"), "introns",
+        F.coalesce("similarity", F.lit(0.0)).alias("similarity"),
+        F.coalesce("names", F.array().cast("array<string>")).alias("right_transcript_ids"),
+    )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from junctura.operators import catalog as cat
-from junctura.operators import isoforms, nearest, run_profiles, usage
+from junctura.operators import isoforms, nearest, run_influence, run_profiles, usage
 from junctura.operators import peaks as pk
+from junctura.operators import run_components as rc
 from junctura.operators import scoring as sc
 from junctura.operators import summaries as sm
 from junctura.plans import inputs, jobs
@@ -81,3 +82,27 @@ def release_score_changes(spark: SparkSession, tables_dir: str, left: str = jobs
     pairs = scored("left", left).join(scored("right", right), "unversioned").drop("unversioned")
     same = [F.col(f"left_{c}").eqNullSafe(F.col(f"right_{c}")) for c in ("RNA2sj", "RNA2sj_cds")]
     return pairs.filter(~(same[0] & same[1]))
+
+
+def run_components(spark: SparkSession, tables_dir: str, n: int = rc.COMPONENTS) -> DataFrame:
+    """The main axes along which runs differ, to reveal batch effects before runs are pooled."""
+    return rc.run_components(jobs._peak_observations(spark, tables_dir), n)
+
+
+def junction_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many junctions each tissue reveals with one, two and more runs, to judge whether further runs pay."""
+    return run_influence.junction_discovery(jobs._peak_observations(spark, tables_dir))
+
+
+def single_run_dependence(spark: SparkSession, tables_dir: str, release: str = jobs.DEFAULT_RELEASE) -> DataFrame:
+    """Transcript scores that hang on one run, which a contaminated run could have set."""
+    introns = jobs._introns(spark, tables_dir, release)
+    return run_influence.single_run_dependence(introns, jobs._peak_observations(spark, tables_dir))
+
+
+def release_transcript_matches(
+    spark: SparkSession, tables_dir: str, left: str = jobs.DEFAULT_RELEASE, right: str = "r240"
+) -> DataFrame:
+    """Transcripts of two releases matched by their introns, to compare isoforms that each release names differently."""
+    lines = inputs.all_gff_lines(spark, tables_dir)
+    return isoforms.matching_transcripts(*[cat.derive_introns(materialize(gff.select_features(lines, r))) for r in (left, right)])

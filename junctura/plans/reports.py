@@ -143,17 +143,19 @@ def gene_tissue_mean_reads(spark: SparkSession, tables_dir: str, release: str =
 def transcript_scores_per_tissue(
     spark: SparkSession, tables_dir: str, release: str = jobs.DEFAULT_RELEASE
 ) -> DataFrame:
-    """Every spliced transcript scored separately in each tissue from that tissue's peaks.
+    """Every spliced transcript scored separately in each tissue from that tissue's peaks."""
+    tissue_peaks = materialize(pk.peak_per_junction_tissue(_observations(spark, tables_dir, distinct=False)))
+    return _scores_per_tissue(jobs._introns(spark, tables_dir, release), tissue_peaks)
+
+
+def _scores_per_tissue(introns: DataFrame, tissue_peaks: DataFrame) -> DataFrame:
+    """Weakest junction of every transcript and tissue.
 
     Intron rows are repeated once per tissue (a short, bounded list), take
     that tissue's peak reads or 0, and are scored with windows partitioned
     by (gene, tissue).
     """
-    observations = _observations(spark, tables_dir, distinct=False)
-    tissue_peaks = materialize(pk.peak_per_junction_tissue(observations))
-    tissues = sm.distinct_tissues(tissue_peaks)
-    introns = jobs._introns(spark, tables_dir, release)
-    per_tissue = sm.for_each_tissue(introns, tissues)
+    per_tissue = sm.for_each_tissue(introns, sm.distinct_tissues(tissue_peaks))
     peaks = tissue_peaks.select(*JUNCTION_KEY, "tissue", F.col("unique_reads").alias("_reads"))
     mapped = per_tissue.join(peaks, [*JUNCTION_KEY, "tissue"], "left").withColumn(
         "unique_reads", F.coalesce(F.col("_reads"), F.lit(0).cast("bigint"))
@@ -295,5 +297,7 @@ def tissue_from_junction_profile(spark: SparkSession, tables_dir: str) -> DataFr
 
 def tissue_isoform_switches(spark: SparkSession, tables_dir: str, release: str = jobs.DEFAULT_RELEASE) -> DataFrame:
     """Genes that favour other transcripts in a tissue than over all runs."""
-    overall = jobs.quantify_sample_junctions(spark, tables_dir, release)
-    return splicing.isoform_switches(overall, transcript_scores_per_tissue(spark, tables_dir, release))
+    introns = materialize(jobs._introns(spark, tables_dir, release))
+    tissue_peaks = materialize(pk.peak_per_junction_tissue(_observations(spark, tables_dir, distinct=False)))
+    overall = sc.transcript_scores(sc.score_junctions(sc.map_junctions(introns, pk.peak_per_junction(None, tissue_peaks))))
+    return splicing.isoform_switches(overall, _scores_per_tissue(introns, tissue_peaks))

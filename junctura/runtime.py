@@ -6,11 +6,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-# Largest number of rows a derived lookup side may have before a job hints a
-# broadcast join.  Beyond it the join is left to the planner (sort-merge, or a
+# Most rows and bytes a derived lookup side may have for a job to hint a
+# broadcast join.  Beyond either the join is left to the planner (sort-merge, or a
 # runtime broadcast chosen by adaptive execution from measured sizes).
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 128 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,15 +43,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast of ``df`` only after proving it holds at most ``max_rows``.
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Hint a broadcast of ``df`` only after proving that its rows and their bytes stay within the limits.
 
-    The check runs ``limit(max_rows + 1).count()``, which stops reading as
-    soon as the bound is passed.  Above the bound the DataFrame is returned
-    unhinted, and the planner falls back to a shuffled join.
+    Every value counts 8 bytes, those of variable length the bytes of their
+    text as well.  Above a limit the DataFrame is returned unhinted, and the
+    planner falls back to a shuffled join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    fixed = (NumericType, BooleanType, DateType, TimestampType)
+    long_ones = [F.octet_length(F.col(f"`{f.name}`").cast("string")) for f in df.schema if not isinstance(f.dataType, fixed)]
+    width = sum((F.coalesce(size, F.lit(0)) for size in long_ones), F.lit(8 * len(df.columns)).cast("bigint"))
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -9,10 +9,13 @@ import math
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from junctura.operators import isoforms, nearest, run_profiles, statistics, usage
+from junctura.operators import isoforms, nearest, run_components, run_influence, run_profiles, scoring, statistics, usage
+from junctura.operators.peaks import peak_per_junction
+from junctura.operators.scoring import INTRON_COLUMNS
 from junctura.schemas import SJ_RECORDS
 from junctura.streaming import deliveries
 
@@ -258,3 +261,89 @@ def test_bursts_join_late_deliveries(spark, scratch_dir):
         (0, 0, 1, 1, 0, 1), (11, 11, 1, 1, 0, 2), (17.5, 17.5, 2, 2, 1, 2), (60, 66, 2, 2, 1, 2), (200, 200, 1, 1, 0, 1)
     ]
     assert bursts([rows[1]]) == [(0, 11, 3, 3, 0, 4), (17.5, 17.5, 2, 2, 1, 2), (60, 66, 2, 2, 2, 2), (200, 200, 1, 1, 0, 1)]
+
+
+@pytest.mark.parametrize("n", [2, 20])
+def test_run_components_equal_a_whole_decomposition(spark, seen, n):
+    best, labels = _reads(seen)
+    junctions = sorted({j for reads in best.values() for j in reads})
+    runs = sorted(run for run, reads in best.items() if sum(reads.values()))
+    table = np.array([[math.log(1 + 1e6 * best[r].get(j, 0) / sum(best[r].values())) for j in junctions] for r in runs])
+    left, sizes, _ = np.linalg.svd(table - table.mean(0), full_matrices=False)
+    got = run_components.run_components(spark.createDataFrame(seen, _SEEN), n).toPandas()
+    k = min(n, int((sizes > 1e-6).sum()))
+    assert len(got) == k * len(runs) and set(got.component) == set(range(1, k + 1))
+    assert dict(zip(got.sample_dir, got.tissue)) == {r: labels[r] for r in runs}
+    scores = got.pivot(index="sample_dir", columns="component", values="score").loc[runs].to_numpy()
+    want = (left * sizes)[:, :k]
+    want = want * np.sign([next(v for v in column if abs(v) > 1e-6) for column in want.T])
+    assert np.allclose(scores, want, atol=1e-6) and np.allclose(scores.sum(0), 0, atol=1e-6)
+    shares = got.groupby("component").variance_share.first().to_numpy()
+    assert np.allclose(shares, (sizes**2 / (sizes**2).sum())[:k])
+    assert np.allclose(scores[runs.index("r01")], scores[runs.index("r14")], atol=1e-9)  # these two have the same reads
+
+
+def test_run_components_need_variance(spark, seen):
+    alone = [r for r in seen if r[0] == "r01"]
+    for rows in ([], alone, alone + [("r99", *r[1:]) for r in alone]):
+        assert run_components.run_components(spark.createDataFrame(rows, _SEEN)).count() == 0
+
+
+def test_discovery_curves_average_every_choice_of_runs(spark, seen):
+    seen = [*seen, ("q0", "1", 10, 20, 4, None), ("q1", "1", 10, 20, 0, None)]
+    best, labels = _reads(seen)
+    want = {}
+    for tissue in set(labels.values()):
+        found = [{j for j, n in best[run].items() if n} for run in best if labels[run] == tissue]
+        for k in range(1, len(found) + 1):
+            sizes = [len(set().union(*chosen)) for chosen in itertools.combinations(found, k)]
+            want[tissue, k] = pytest.approx(sum(sizes) / len(sizes))
+    got = run_influence.junction_discovery(spark.createDataFrame(seen, _SEEN)).collect()
+    assert {(r.tissue, r.runs): r.junctions for r in got} == want and len(got) == len(want)
+
+
+def test_single_run_dependence_equals_scoring_without_each_run(spark, seen):
+    rng = random.Random(5)
+    junctions = sorted({tuple(r[1:4]) for r in seen})
+    introns = []
+    for t in range(9):
+        gene, coverage = f"g{t % 3}", rng.choice(["full", "none", "partial", "full"])
+        for i, j in enumerate(rng.sample(junctions, 3)):
+            introns.append({"gene_id": gene, "transcript_id": f"t{t}", "seqname": j[0], "start": j[1], "end": j[2], "cds_coverage": coverage, "intron_number": i})
+    columns = ", ".join(f"{c} {'long' if c in ('start', 'end') or c.endswith(('number', 'exons')) else 'string'}" for c in INTRON_COLUMNS)
+    table = spark.createDataFrame([tuple(r.get(c) for c in INTRON_COLUMNS) for r in introns], columns)
+
+    def scored(rows):
+        peaks = peak_per_junction(spark.createDataFrame(rows, _SEEN))
+        found = scoring.weakest_junction(scoring.score_junctions(scoring.map_junctions(table, peaks))).collect()
+        return {(r.gene_id, r.transcript_id): (r.unique_reads, r.RNA2sj, r.RNA2sj_cds) for r in found}
+
+    few = [r for r in seen if r[0] in ("r00", "r02", "r05", "r06", "r09")]
+    whole, want = scored(few), {}
+    for run in {r[0] for r in few}:
+        for key, value in scored([r for r in few if r[0] != run]).items():
+            if value != whole[key]:
+                want[run, *key] = whole[key] + value
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in run_influence.single_run_dependence(table, spark.createDataFrame(few, _SEEN)).collect()}
+    assert got == want and got
+    doubled = few + [("copy" + r[0], *r[1:]) for r in few]
+    assert run_influence.single_run_dependence(table, spark.createDataFrame(doubled, _SEEN)).count() == 0
+
+
+def test_matching_transcripts_equal_loops(spark):
+    rng = random.Random(6)
+    kind = "gene_id string, transcript_id string, seqname string, start long, end long"
+
+    def release(name):
+        return {(f"{name}g{i % 4}", f"{name}t{i}"): {("1", s, s + 5) for s in rng.sample(range(9), rng.randint(1, 4))} for i in range(25)}
+
+    left, right = release("a"), release("b")
+    left["ag9", "at99"] = {("2", 1, 6)}
+    tables = [spark.createDataFrame([(*k, *j) for k, js in side.items() for j in js], kind) for side in (left, right)]
+    want = {}
+    for key, mine in left.items():
+        likeness = {other[1]: len(mine & theirs) / len(mine | theirs) for other, theirs in right.items()}
+        top = max(likeness.values())
+        want[key] = (len(mine), top, sorted(name for name, v in likeness.items() if v == top) if top else [])
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in isoforms.matching_transcripts(*tables).collect()} == want
+    assert all(r.similarity == 1 for r in isoforms.matching_transcripts(tables[0], tables[0]).collect())

@@ -8,7 +8,7 @@ from junctura.operators.catalog import derive_introns
 from junctura.operators.components import gene_locus_groups, junction_clusters
 from junctura.operators.graph import connected_components
 from junctura.operators.ordering import global_row_number, running_total
-from junctura.runtime import materialize
+from junctura.runtime import materialize, sized_broadcast
 
 
 def test_components_of_chains_loops_and_nulls(spark):
@@ -63,3 +63,11 @@ def test_exons_without_ids_make_no_intron_and_join_no_locus(spark):
     assert [tuple(r) for r in introns] == [("A1", 21, 30, 1)]
     loci = {r.gene_id: (r.locus_start, r.locus_end, r.locus_genes) for r in gene_locus_groups(features).collect()}
     assert loci == {"A": (10, 40, 1), "B": (500, 710, 1)}
+
+
+def test_only_tables_within_both_limits_are_broadcast(spark):
+    rows = spark.range(100).select("id", F.repeat(F.lit("x"), 50).alias("text"), F.array("id").alias("list"))
+    hinted = lambda df: "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
+    assert hinted(sized_broadcast(rows)) and hinted(sized_broadcast(rows.limit(0)))
+    assert not hinted(sized_broadcast(rows, max_rows=99))
+    assert not hinted(sized_broadcast(rows, max_bytes=5000))
