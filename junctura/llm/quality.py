@@ -9,7 +9,7 @@ unlabelled text leaves for the bad ones, which is never allowed below zero.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +33,11 @@ class QualityModel:
     weights: np.ndarray
     bias: float
 
+    def margin(self, features: np.ndarray) -> np.ndarray:
+        return np.clip((features - self.mean) / self.scale, -8, 8) @ self.weights + self.bias
+
     def score(self, features: np.ndarray) -> np.ndarray:
-        margin = np.clip((features - self.mean) / self.scale, -8, 8) @ self.weights + self.bias
-        return 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
+        return 1 / (1 + np.exp(-np.clip(self.margin(features), -500, 500)))
 
 
 def text_features(column: pa.Array) -> np.ndarray:
@@ -85,18 +87,47 @@ def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, st
     return QualityModel(mean, scale, weights[:-1], float(weights[-1]))
 
 
+def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Estimated share of good documents in unlabelled text, from trusted positives alone.
+
+    Above any score, unlabelled text holds at least that share of what the
+    positives hold.  The smallest such ratio is the estimate; its threshold is
+    chosen with allowance for chance.  Each half is scored by a model of the other.
+    """
+    if min(len(positive), len(unlabelled)) < 2:
+        return 0.5
+    models = [minimise_risk(positive[i::2], unlabelled[i::2], 0.5) for i in (1, 0)]
+    known, web = (np.sort(np.concatenate([m.margin(x[i::2]) for i, m in enumerate(models)])) for x in (positive, unlabelled))
+    good, any_ = (1 - np.searchsorted(x, known) / len(x) for x in (known, web))
+    chance = np.sqrt(np.log(40) / 2) * (len(known) ** -0.5 + len(web) ** -0.5)
+    best = ((any_ + chance) / good).argmin()
+    return float(np.clip(any_[best] / good[best], 0.01, 1.0))
+
+
+def place_threshold(model: QualityModel, positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
+    """Move the bias so that the share of unlabelled text scored 0.5 or more is about ``prior``.
+
+    Within chance of that share, the widest gap between margins parts good
+    from bad.  At most one in a thousand trusted positives may fall below 0.5.
+    """
+    margins = np.sort(model.margin(unlabelled))
+    place, chance = (1 - prior) * len(margins), 2 * np.sqrt(len(margins))
+    near = margins[max(0, int(place - chance)) : int(place + chance) + 2]
+    widest = np.diff(near).argmax() if len(near) > 1 else 0
+    edge = min(near[widest : widest + 2].mean(), np.quantile(model.margin(positive), 0.001))
+    return replace(model, bias=model.bias - float(edge))
+
+
 def fit_quality(documents: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS, prior: float | None = None) -> QualityModel | None:
     """Learn from ``labels`` (``doc_id``, ``quality``) and the texts of ``documents``.
 
     Positives are documents labelled 1; unlabelled text is drawn from all of
     ``documents``.  Each is a sample of at most ``most`` documents, chosen by
-    a hash of the id.  Without ``prior``, the share of good documents is that
-    among the labelled rows.  Without positives there is no model (None).
+    a hash of the id.  Without ``prior``, the share of good documents is
+    estimated (``class_prior``); other labels are never read.  Without
+    positives there is no model (None).
     """
-    known = labels.filter("doc_id is not null and quality is not null")
-    if prior is None:
-        prior = known.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
-    good = bounded_sample(known.filter("quality = 1").select("doc_id"), "doc_id", most).withColumn("good", F.lit(True))
+    good = bounded_sample(labels.filter("doc_id is not null and quality = 1").select("doc_id"), "doc_id", most).withColumn("good", F.lit(True))
     web = bounded_sample(documents.filter("doc_id is not null").select("doc_id"), "doc_id", most).withColumn("web", F.lit(True))
     chosen = good.join(web, "doc_id", "full").groupBy("doc_id").agg(F.max("good").alias("good"), F.max("web").alias("web"))
 
@@ -114,7 +145,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, most: int = FIT_DOCUMEN
     good, web = (np.array(rows[c].fill_null(False)) for c in ("good", "web"))
     if not good.any() or not web.any():
         return None
-    return minimise_risk(features[good], features[web], prior)
+    known, unlabelled = features[good], features[web]
+    prior = class_prior(known, unlabelled) if prior is None else prior
+    return place_threshold(minimise_risk(known, unlabelled, prior), known, unlabelled, prior)
 
 
 def score_quality(documents: DataFrame, model: QualityModel | None) -> DataFrame:

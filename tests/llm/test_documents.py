@@ -200,6 +200,20 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixing.mix_documents(table, mixing.plan_mix(table)).count() == sum(r.copies for r in plan)
 
 
+@pytest.mark.parametrize("share", [0.3, 0.5, 0.85])
+def test_class_prior_comes_from_positives_and_unlabelled_text(share):
+    rng = np.random.default_rng(3)
+    draw = lambda good: rng.normal(np.where(good, 1.5, -1.5)[:, None], 1.0, (len(good), 6))
+    truth = rng.random(4000) < share
+    positive, web = draw(np.ones(1500, bool)), draw(truth)
+    prior = quality.class_prior(positive, web)
+    assert abs(prior - share) < 0.1
+    model = quality.place_threshold(quality.minimise_risk(positive, web, prior), positive, web, prior)
+    fresh = rng.random(2000) < share
+    called = model.score(draw(fresh)) >= 0.5
+    assert called[fresh].mean() > 0.95 and called[~fresh].mean() < 0.25
+
+
 def test_licence_notices_are_found_and_mentions_are_not(spark):
     rows = [
         (1, "some text here\nReleased under the MIT License.\nmore text"), (2, "Licensed under CC BY-NC 4.0."),
