@@ -342,6 +342,21 @@ def test_exact_runs_survive_heavy_changes_around_them():
     assert [(s, t) for s, _, t, _, _ in found] == [(108, 108)] and found[0][1] >= 179
 
 
+def test_exact_passages_inside_near_ones_keep_their_links(spark):
+    """Made-up texts: one holds a passage that another repeats exactly and a third only nearly, with more words around it."""
+    rng = random.Random(11)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    texts, wanted = [], []
+    for _ in range(60):
+        before, passage, after = words(60), words(55), words(60)
+        wanted.append((len(texts), len(texts) + 1))
+        texts += [[*before, *passage, *after], [*words(60), *passage, *words(60)]]
+        texts.append([*before, *passage[:27], "other", *passage[28:], *after])
+        texts += [[*words(60), *passage[k : k + 49], *words(60)] for k in (0, 3, 6) for _ in range(2)]
+    links = _linked(spark, texts)
+    assert [pair for pair in wanted if frozenset(pair) not in links] == []
+
+
 def test_every_near_copy_of_a_short_passage_is_compared(spark):
     rng = random.Random(7)
     words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
