@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from junctura.functions import sample_key, tissue_label
-from junctura.runtime import materialize, sized_broadcast
+from junctura.runtime import deal_out, materialize, sized_broadcast
 from junctura.schemas import LABELLED_JUNCTIONS, SJ_RECORDS, STAR_JUNCTIONS
 
 STAR_COLUMNS = [f.name for f in STAR_JUNCTIONS.fields]
@@ -87,12 +87,16 @@ def current_rows(sj: DataFrame, distinct: bool = True, where=None, latest: DataF
     filters the rows kept (a delivery with no annotated rows still replaces
     the earlier ones).  Aggregates that are insensitive to repeats (maxima,
     distinct counts) pass ``distinct=False`` and skip the de-duplicating
-    shuffle.
+    shuffle.  That shuffle deals rows out by junction, so later sums per
+    junction, with or without tissue and run, need no other.
     """
     latest = sized_broadcast(latest if latest is not None else latest_deliveries(sj))
     rows = sj if where is None else sj.filter(where)
     rows = rows.join(latest, ["sample_dir", "file_modified"], "left_semi")
-    return rows.dropDuplicates(SJ_COLUMNS) if distinct else rows
+    if not distinct:
+        return rows
+    # A run's rows all have the same file time by now.
+    return deal_out(rows, JUNCTION_KEY, sj.count()).dropDuplicates([c for c in SJ_COLUMNS if c != "file_modified"])
 
 
 def usable_rows(sj: DataFrame) -> DataFrame:
