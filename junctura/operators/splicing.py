@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from junctura.runtime import materialize
+
 JUNCTION_KEY = ["seqname", "start", "end"]
 _SPAN_BIN = 1 << 20  # bases; a gene span is matched through the few bins it crosses
 
@@ -36,7 +38,8 @@ def exon_skipping_events(exons: DataFrame, observations: DataFrame) -> DataFrame
     An event is an exon with an observed junction ending right before it, one
     starting right after it, and one that joins their outer ends.
     """
-    reads = observations.groupBy(*JUNCTION_KEY, "tissue").agg(F.sum("unique_reads").alias("reads")).filter("reads > 0")
+    # Four joins read the sums, so the observations are gone through once.
+    reads = materialize(observations.groupBy(*JUNCTION_KEY, "tissue").agg(F.sum("unique_reads").alias("reads")).filter("reads > 0"))
     used = reads.select(*JUNCTION_KEY).distinct()
     before = used.select("seqname", F.col("start").alias("skip_start"), (F.col("end") + 1).alias("exon_start"))
     after = used.select("seqname", (F.col("start") - 1).alias("exon_end"), F.col("end").alias("skip_end"))

@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from junctura.operators import splicing
 from junctura.operators import summaries as sm
 from junctura.schemas import SJ_RECORDS
 from junctura.sources import junctions as jn
@@ -41,3 +42,9 @@ def test_sums_per_junction_need_no_second_shuffle(spark, current, name):
 def test_repeated_and_replaced_rows_count_once(current):
     got = sm.junction_sample_support(current.withColumn("tissue", F.lit("liver"))).filter("start = 10").first()
     assert (got.samples, got.tissues, got.total_unique_reads, got.total_multimapping_reads, got.max_unique_reads) == (2, 1, 11, 13, 7)
+
+
+def test_exon_events_read_the_observations_once(spark, current):
+    exons = spark.createDataFrame([("chr1", 111, 200)], "seqname string, start long, end long")
+    events = splicing.exon_skipping_events(exons, current.withColumn("tissue", F.lit("liver")))
+    assert not set(events.inputFiles()) & set(current.inputFiles())
