@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from junctura.runtime import materialize
+from junctura.runtime import deal_out, materialize, sized_broadcast
 
 JUNCTION_KEY = ["seqname", "start", "end"]
 
@@ -25,17 +25,19 @@ def nearest_tissue(observations: DataFrame) -> DataFrame:
     has no other run.
     """
     tissue = F.lower(F.trim("tissue")).alias("tissue")
-    reads = observations.filter("unique_reads > 0").groupBy("sample_dir", tissue, *JUNCTION_KEY)
+    # Dealt out by junction, the rows of a tissue's runs are summed where they lie.
+    reads = deal_out(observations.filter("unique_reads > 0"), JUNCTION_KEY).groupBy("sample_dir", tissue, *JUNCTION_KEY)
     reads = materialize(reads.agg(F.log1p(F.max("unique_reads")).alias("weight")))
     lengths = reads.groupBy("sample_dir").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    profiles = materialize(reads.join(lengths, "sample_dir").withColumn("weight", F.col("weight") / F.col("length")).drop("length"))
+    lengths = sized_broadcast(materialize(lengths))
+    profiles = reads.join(lengths, "sample_dir").withColumn("weight", F.col("weight") / F.col("length")).drop("length")
 
     sums = profiles.filter("tissue is not null").groupBy("tissue", *JUNCTION_KEY).agg(F.sum("weight").alias("sum"))
     sums = materialize(sums.withColumnRenamed("tissue", "other"))
     squares = sums.groupBy("other").agg(F.sum(F.col("sum") ** 2).alias("square"))
     runs = profiles.filter("tissue is not null").groupBy(F.col("tissue").alias("other")).agg(F.count_distinct("sample_dir").alias("runs"))
 
-    shared = profiles.join(sums, JUNCTION_KEY).groupBy("sample_dir", "tissue", "other")
+    shared = profiles.join(sized_broadcast(sums), JUNCTION_KEY).groupBy("sample_dir", "tissue", "other")
     shared = shared.agg(F.sum(F.col("weight") * F.col("sum")).alias("dot")).join(squares, "other").join(runs, "other")
     own = F.coalesce(F.col("tissue") == F.col("other"), F.lit(False))
     # Without the run itself (length 1), the sum's product with it falls by 1 and its square by 2 * dot - 1.
