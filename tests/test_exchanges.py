@@ -29,6 +29,7 @@ def _plan(df) -> str:
 
 SUMS = {
     "support": lambda rows, none: sm.junction_sample_support(rows.withColumn("tissue", F.upper("sample_dir"))),
+    "multimapping": lambda rows, none: sm.multimapping_heavy_junctions(rows),
 }
 
 
