@@ -31,6 +31,7 @@ SUMS = {
     "support": lambda rows, none: sm.junction_sample_support(rows.withColumn("tissue", F.upper("sample_dir"))),
     "multimapping": lambda rows, none: sm.multimapping_heavy_junctions(rows),
     "novel": lambda rows, none: sm.novel_junctions(rows, F.broadcast(none)),
+    "run": lambda rows, none: rows.groupBy("sample_dir", *jn.JUNCTION_KEY).agg(F.sum("unique_reads")),
 }
 
 
