@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from junctura.functions import percent_decode
-from junctura.runtime import sized_broadcast
+from junctura.runtime import deal_out, sized_broadcast
 from junctura.sources.gff import LINE_COLUMNS
 from junctura.sources.junctions import SJ_COLUMNS, latest_deliveries, sample_sheet_lookup
 
@@ -33,7 +33,8 @@ def _problems(flags: list[tuple[str, F.Column, F.Column]]) -> F.Column:
 
 def junction_row_flags(sj: DataFrame, sheet: DataFrame) -> DataFrame:
     """Distinct junction-file rows with their copy count and problem flags."""
-    copies = sj.groupBy(*SJ_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    # Few rows repeat, so counting them before the exchange would only fill memory.
+    copies = deal_out(sj, JUNCTION_KEY).groupBy(*SJ_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     latest = sized_broadcast(latest_deliveries(sj).withColumnRenamed("file_modified", "_latest"))
     known = sized_broadcast(
         sample_sheet_lookup(sheet).select(F.col("sample_id").alias("sample_dir"), F.lit(True).alias("_known"))

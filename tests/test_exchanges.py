@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from junctura.operators import quality as qa
 from junctura.operators import splicing
 from junctura.operators import summaries as sm
 from junctura.schemas import SJ_RECORDS
@@ -51,3 +52,9 @@ def test_exon_events_read_the_observations_once(spark, current):
     exons = spark.createDataFrame([("chr1", 111, 200)], "seqname string, start long, end long")
     events = splicing.exon_skipping_events(exons, current.withColumn("tissue", F.lit("liver")))
     assert not set(events.inputFiles()) & set(current.inputFiles())
+
+
+def test_validation_sends_rows_on_before_counting_them(spark, current):
+    sheet = spark.createDataFrame([("a", "liver_1")], "ena_run string, source_name string")
+    plan = _plan(qa.junction_row_flags(current, sheet))
+    assert "REPARTITION_BY_COL" in plan[plan.index("partial_count(1)"):]
