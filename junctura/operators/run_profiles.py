@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from junctura.operators.statistics import exact_median
-from junctura.runtime import materialize, sized_broadcast
+from junctura.runtime import deal_out, materialize, sized_broadcast
 
 JUNCTION_KEY = ["seqname", "start", "end"]
 DEVIATIONS = 3.0
@@ -18,7 +18,8 @@ DEVIATIONS = 3.0
 
 def junction_profiles(observations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(runs, profiles): every run's tissue and read total, and the values of runs with reads."""
-    reads = observations.groupBy("sample_dir", "tissue", *JUNCTION_KEY).agg(F.max("unique_reads").alias("reads"))
+    # Dealt out by junction, the values of many runs are summed where they lie.
+    reads = deal_out(observations, JUNCTION_KEY).groupBy("sample_dir", "tissue", *JUNCTION_KEY).agg(F.max("unique_reads").alias("reads"))
     reads = materialize(reads)
     runs = materialize(reads.groupBy("sample_dir", "tissue").agg(F.sum("reads").alias("total")))
     value = F.log1p(F.lit(1_000_000.0) * F.col("reads") / F.col("total"))
