@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -114,6 +115,19 @@ def test_encoder_on_random_strings():
     assert prefix_bpe.decode(mine.encode("日")[:1], known) == library.decode(mine.encode("日")[:1])
 
 
+def test_repeated_parts_of_a_column_are_encoded_once(monkeypatch):
+    library, mine = Tokenizer.from_str(queries.tokenizer_file()), prefix_bpe.PrefixEncoder(queries.tokenizer_file())
+    rng, read = random.Random(10), []
+    encode = mine._encode_words
+    monkeypatch.setattr(mine, "_encode_words", lambda text: read.append(len(text)) or encode(text))
+    pieces = ["a", "the", " the", " in", "  ", "\n", "\t", "\x1c", "'s", "12", "é", " é", "日", "\u3000", "<|endoftext|>"]
+    texts = [None, "", *("".join(rng.choice(pieces) for _ in range(rng.randrange(12))) for _ in range(500))]
+    assert mine.encode_column(pa.array(texts)).to_pylist() == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    read.clear()
+    assert len(mine.encode_column(pa.array([" one text" * 50] * 20)).flatten()) == 2000
+    assert sum(read) < 500
+
+
 def test_strassen_product_is_exact():
     rng = np.random.default_rng(1)
     for shape in ((1, 1, 1), (33, 64, 35), (70, 129, 201), (100, 0, 100)):
