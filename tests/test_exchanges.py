@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from junctura import runtime
 from junctura.operators import quality as qa
 from junctura.operators import splicing
 from junctura.operators import summaries as sm
+from junctura.plans import jobs
 from junctura.schemas import SJ_RECORDS
 from junctura.sources import junctions as jn
 
@@ -58,3 +61,19 @@ def test_validation_sends_rows_on_before_counting_them(spark, current):
     sheet = spark.createDataFrame([("a", "liver_1")], "ena_run string, source_name string")
     plan = _plan(qa.junction_row_flags(current, sheet))
     assert "REPARTITION_BY_COL" in plan[plan.index("partial_count(1)"):]
+
+
+def test_scores_split_large_tables_by_their_rows(spark, monkeypatch, scratch_dir):
+    columns = "seqname string, type string, start long, end long, strand string, gene_id string, gene_name string, "
+    columns += "gene_type string, transcript_id string, exon_id string, exon_number int"
+    exons = [("chr1", "exon", 1000 * i, 1000 * i + 99, "+", "g", "g", "protein_coding", "t", f"e{i}", i) for i in (1, 2, 3)]
+    spark.createDataFrame(exons, columns).write.parquet(f"{scratch_dir}/exons")
+    seen = [("chr1", 1100, 1999, 7, "liver"), ("chr1", 2100, 2999, 5, "liver")]
+    spark.createDataFrame(seen, "seqname string, start long, end long, unique_reads long, tissue string").write.parquet(f"{scratch_dir}/seen")
+    # Every feature has a number, so none is looked up by its place.
+    features = spark.read.parquet(f"{scratch_dir}/exons").withColumn("exon_number", F.coalesce("exon_number", F.lit(0)))
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 10)
+    scores = jobs.transcript_scores_from(features, spark.read.parquet(f"{scratch_dir}/seen"), total=990)
+    parts = {int(n) for n in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", _plan(scores))}
+    assert parts == {99}
+    assert [(r.transcript_id, r.unique_reads) for r in scores.collect()] == [("t", 5)]
