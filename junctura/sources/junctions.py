@@ -80,12 +80,15 @@ def latest_deliveries(sj: DataFrame) -> DataFrame:
     return sj.groupBy("sample_dir").agg(F.max("file_modified").alias("file_modified"))
 
 
-def current_rows(sj: DataFrame, distinct: bool = True, where=None, latest: DataFrame | None = None) -> DataFrame:
+def current_rows(
+    sj: DataFrame, distinct: bool = True, where=None, latest: DataFrame | None = None, without: DataFrame | None = None
+) -> DataFrame:
     """Rows of each run's latest delivery; exact repeats once when ``distinct``.
 
     The latest delivery is decided over all rows of a run; ``where`` then
     filters the rows kept (a delivery with no annotated rows still replaces
-    the earlier ones).  Aggregates that are insensitive to repeats (maxima,
+    the earlier ones), and rows at the junctions of ``without`` are left out
+    before any shuffle.  Aggregates that are insensitive to repeats (maxima,
     distinct counts) pass ``distinct=False`` and skip the de-duplicating
     shuffle.  That shuffle deals rows out by junction, so later sums per
     junction, with or without tissue and run, need no other.
@@ -93,6 +96,8 @@ def current_rows(sj: DataFrame, distinct: bool = True, where=None, latest: DataF
     latest = sized_broadcast(latest if latest is not None else latest_deliveries(sj))
     rows = sj if where is None else sj.filter(where)
     rows = rows.join(latest, ["sample_dir", "file_modified"], "left_semi")
+    if without is not None:
+        rows = rows.join(without, JUNCTION_KEY, "left_anti")
     if not distinct:
         return rows
     # A run's rows all have the same file time by now.

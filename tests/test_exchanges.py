@@ -12,7 +12,7 @@ from junctura import runtime
 from junctura.operators import quality as qa
 from junctura.operators import splicing
 from junctura.operators import summaries as sm
-from junctura.plans import jobs
+from junctura.plans import jobs, reports
 from junctura.schemas import SJ_RECORDS
 from junctura.sources import junctions as jn
 
@@ -77,3 +77,8 @@ def test_scores_split_large_tables_by_their_rows(spark, monkeypatch, scratch_dir
     parts = {int(n) for n in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", _plan(scores))}
     assert parts == {99}
     assert [(r.transcript_id, r.unique_reads) for r in scores.collect()] == [("t", 5)]
+
+
+def test_annotated_junctions_are_left_out_before_the_shuffle(spark, small_dir):
+    plan = _plan(reports.novel_junctions(spark, small_dir))
+    assert "LeftAnti" in plan[plan.index("REPARTITION_BY"):]
