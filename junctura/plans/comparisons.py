@@ -39,7 +39,8 @@ def transcript_read_shares(
 def nearest_annotated_site(spark: SparkSession, tables_dir: str, release: str = jobs.DEFAULT_RELEASE) -> DataFrame:
     """How far the ends of each novel junction lie from the closest annotated splice sites."""
     introns = materialize(jobs.derive_introns(spark, tables_dir, release).select(*JUNCTION_KEY).distinct())
-    novel = sm.novel_junctions(jn.current_rows(inputs.sj_records(spark, tables_dir)), sized_broadcast(introns))
+    positions = sized_broadcast(introns)
+    novel = sm.novel_junctions(jn.current_rows(inputs.sj_records(spark, tables_dir), without=positions), positions)
     return nearest.nearest_sites(novel, introns)
 
 

@@ -82,3 +82,11 @@ def test_scores_split_large_tables_by_their_rows(spark, monkeypatch, scratch_dir
 def test_annotated_junctions_are_left_out_before_the_shuffle(spark, small_dir):
     plan = _plan(reports.novel_junctions(spark, small_dir))
     assert "LeftAnti" in plan[plan.index("REPARTITION_BY"):]
+
+
+def test_genes_of_novel_junctions_take_no_annotated_rows_across_the_network(spark, small_dir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(jn, "deal_out", lambda rows, *args: seen.append(rows) or runtime.deal_out(rows, *args))
+    reports.novel_junction_genes(spark, small_dir)
+    introns = jobs.derive_introns(spark, small_dir)
+    assert len(seen) == 1 and seen[0].count() and not seen[0].join(introns, jn.JUNCTION_KEY, "left_semi").count()
