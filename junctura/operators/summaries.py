@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from junctura.functions import round_half_even
 from junctura.runtime import materialize
+from junctura.sources.junctions import run_totals
 
 JUNCTION_KEY = ["seqname", "start", "end"]
 
@@ -72,12 +73,16 @@ def junction_motif_summary(current: DataFrame) -> DataFrame:
 
 def multimapping_heavy_junctions(current: DataFrame) -> DataFrame:
     """Junctions whose multi-mapping reads exceed their unique reads, summed over runs."""
-    any_reads = (F.col("unique_reads") + F.col("multimapping_reads")) > 0
-    per = current.groupBy(*JUNCTION_KEY).agg(
+    return multimapping_heavy_totals(run_totals(current))
+
+
+def multimapping_heavy_totals(totals: DataFrame) -> DataFrame:
+    """``multimapping_heavy_junctions`` from one row per run and junction; partial sums combine before the shuffle."""
+    per = totals.groupBy(*JUNCTION_KEY).agg(
         F.sum("unique_reads").alias("total_unique_reads"),
         F.sum("multimapping_reads").alias("total_multimapping_reads"),
-        F.count_distinct(F.when(any_reads, F.col("sample_dir"))).alias("samples"),
-        F.max(F.when(F.col("annotated") == 1, 1).otherwise(0)).alias("annotated"),
+        F.count_if("any_reads").alias("samples"),
+        F.max("annotated").alias("annotated"),
     )
     return per.filter(F.col("total_multimapping_reads") > F.col("total_unique_reads"))
 

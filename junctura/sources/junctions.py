@@ -24,6 +24,8 @@ from junctura.schemas import LABELLED_JUNCTIONS, SJ_RECORDS, STAR_JUNCTIONS
 STAR_COLUMNS = [f.name for f in STAR_JUNCTIONS.fields]
 SJ_COLUMNS = [f.name for f in SJ_RECORDS.fields]
 JUNCTION_KEY = ["seqname", "start", "end"]
+# Most hashes, 8 bytes each, that are broadcast to find a run's repeated junctions.
+SHARED_PLACES_LIMIT = 8_000_000
 
 
 class UnknownSampleError(ValueError):
@@ -104,6 +106,45 @@ def current_rows(
     return deal_out(rows, JUNCTION_KEY, sj.count()).dropDuplicates([c for c in SJ_COLUMNS if c != "file_modified"])
 
 
+def run_totals(rows: DataFrame) -> DataFrame:
+    """Reads of every run and junction, each run reporting a junction in one row or several."""
+    any_reads = (F.col("unique_reads") + F.col("multimapping_reads")) > 0
+    return rows.groupBy("sample_dir", *JUNCTION_KEY).agg(
+        F.sum("unique_reads").alias("unique_reads"),
+        F.sum("multimapping_reads").alias("multimapping_reads"),
+        F.max(any_reads).alias("any_reads"),
+        F.max(F.when(F.col("annotated") == 1, 1).otherwise(0)).alias("annotated"),
+    )
+
+
+def current_run_totals(sj: DataFrame, where=None, latest: DataFrame | None = None) -> DataFrame:
+    """``run_totals`` of each run's latest delivery, exact repeats once, without shuffling whole rows.
+
+    A run seldom reports a junction twice.  Only a short hash of run and
+    junction is dealt out; rows whose hash occurs once are totals as they
+    stand, and just the others are brought together and compared whole.  If
+    too many share a hash for a broadcast, all rows are.
+    """
+    latest = materialize(latest if latest is not None else latest_deliveries(sj))
+    rows = current_rows(sj, distinct=False, where=where, latest=latest)
+    # 48 bits travel in fewer bytes than 64; a chance match only sends a row the longer way.
+    rows = rows.withColumn("_place", F.shiftrightunsigned(F.xxhash64("sample_dir", *JUNCTION_KEY), 16))
+    places = deal_out(rows.select("_place"), ["_place"], sj.count()).groupBy("_place").agg(F.count(F.lit(1)).alias("rows"))
+    shared = materialize(places.filter("rows > 1"))
+    number, total = shared.agg(F.count(F.lit(1)), F.coalesce(F.sum("rows"), F.lit(0))).first()
+    if number > SHARED_PLACES_LIMIT:
+        return run_totals(current_rows(sj, where=where, latest=latest))
+    shared = F.broadcast(shared.select("_place"))
+    several = deal_out(rows.join(shared, "_place", "left_semi"), JUNCTION_KEY, total)
+    several = several.dropDuplicates([c for c in SJ_COLUMNS if c != "file_modified"])
+    single = rows.join(shared, "_place", "left_anti").select(
+        "sample_dir", *JUNCTION_KEY, "unique_reads", "multimapping_reads",
+        ((F.col("unique_reads") + F.col("multimapping_reads")) > 0).alias("any_reads"),
+        F.when(F.col("annotated") == 1, 1).otherwise(0).alias("annotated"),
+    )
+    return single.unionByName(run_totals(several))
+
+
 def usable_rows(sj: DataFrame) -> DataFrame:
     """Rows that pass the bound, code and count checks; scoring reads only these."""
     ok = (

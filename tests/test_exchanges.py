@@ -90,3 +90,37 @@ def test_genes_of_novel_junctions_take_no_annotated_rows_across_the_network(spar
     reports.novel_junction_genes(spark, small_dir)
     introns = jobs.derive_introns(spark, small_dir)
     assert len(seen) == 1 and seen[0].count() and not seen[0].join(introns, jn.JUNCTION_KEY, "left_semi").count()
+
+
+@pytest.fixture()
+def repeats(spark, scratch_dir):
+    """Tables of made-up runs: a replaced delivery, an exact repeat, and a junction reported on both strands."""
+    early, late = datetime(2026, 1, 1), datetime(2026, 1, 2)
+    row = lambda run, start, strand, unique, multi, at=early: (run, "chr1", start, start + 100, strand, 1, 1, unique, multi, 20, at)
+    rows = [row("a.1", 10, 1, 90, 0), row("a.1", 10, 1, 7, 8, late), row("a.1", 10, 1, 7, 8, late), row("a.1", 10, 2, 1, 2, late)]
+    rows += [row("b.1", 10, 1, 4, 5), row("b.1", 500, 1, 0, 0), row("c.1", 500, 1, 3, 1)]
+    spark.createDataFrame(rows, SJ_RECORDS).write.parquet(f"{scratch_dir}/sj_records.parquet")
+    sheet = [("a", "liver_1"), ("b", "liver_2"), ("c", "testis_1")]
+    spark.createDataFrame(sheet, "ena_run string, source_name string").write.parquet(f"{scratch_dir}/sdrf_rows.parquet")
+    return scratch_dir
+
+
+@pytest.fixture()
+def dealt(monkeypatch):
+    """The widths and numbers of rows dealt out."""
+    seen = []
+
+    def deal_out(rows, *args):
+        seen.append((len(rows.columns), rows.count()))
+        return runtime.deal_out(rows, *args)
+
+    monkeypatch.setattr(jn, "deal_out", deal_out)
+    return seen
+
+
+@pytest.mark.parametrize("limit", [jn.SHARED_PLACES_LIMIT, 0])
+def test_multimapping_shuffles_whole_rows_of_repeated_junctions_only(spark, repeats, dealt, monkeypatch, limit):
+    monkeypatch.setattr(jn, "SHARED_PLACES_LIMIT", limit)
+    got = [tuple(r) for r in reports.multimapping_heavy_junctions(spark, repeats).collect()]
+    assert got == [("chr1", 10, 110, 12, 15, 2, 1)]
+    assert [n for width, n in dealt if width > 1] == [3 if limit else 6]
