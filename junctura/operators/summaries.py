@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from junctura.functions import round_half_even
-from junctura.runtime import materialize
 from junctura.sources.junctions import run_totals
 
 JUNCTION_KEY = ["seqname", "start", "end"]
@@ -31,10 +30,9 @@ def _key() -> F.Column:
 def distinct_junctions_per_tissue(observations: DataFrame) -> DataFrame:
     """Exact runs, distinct junctions and read total per tissue over rows with reads."""
     expressed = observations.filter(F.col("unique_reads") > 0)
-    # Two distinct counts in one aggregate would copy every row; each gets plain aggregates over sums kept once.
-    by_run = materialize(expressed.groupBy("tissue", "sample_dir", *JUNCTION_KEY).agg(F.sum("unique_reads").alias("reads")))
-    runs = by_run.select("tissue", "sample_dir").distinct().groupBy("tissue").agg(F.count("sample_dir").alias("runs"))
-    junctions = by_run.groupBy("tissue", *JUNCTION_KEY).agg(F.sum("reads").alias("reads")).groupBy("tissue").agg(
+    # Two distinct counts in one aggregate would copy every row; apart, each combines rows before its shuffle.
+    runs = expressed.select("tissue", "sample_dir").distinct().groupBy("tissue").agg(F.count("sample_dir").alias("runs"))
+    junctions = expressed.groupBy("tissue", *JUNCTION_KEY).agg(F.sum("unique_reads").alias("reads")).groupBy("tissue").agg(
         F.count(F.lit(1)).alias("distinct_junctions"), F.sum("reads").alias("unique_reads_total")
     )
     same = F.col("tissue").eqNullSafe(F.col("_tissue"))

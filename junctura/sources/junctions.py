@@ -145,9 +145,9 @@ def current_run_totals(sj: DataFrame, where=None, latest: DataFrame | None = Non
     return single.unionByName(run_totals(several))
 
 
-def usable_rows(sj: DataFrame) -> DataFrame:
-    """Rows that pass the bound, code and count checks; scoring reads only these."""
-    ok = (
+def usable() -> F.Column:
+    """Whether a row passes the bound, code and count checks."""
+    return (
         (F.col("start") >= 1)
         & (F.col("end") >= F.col("start"))
         & F.col("nstrand").between(0, 2)
@@ -157,7 +157,11 @@ def usable_rows(sj: DataFrame) -> DataFrame:
         & (F.col("multimapping_reads") >= 0)
         & (F.col("overhang") >= 0)
     )
-    return sj.filter(ok)
+
+
+def usable_rows(sj: DataFrame) -> DataFrame:
+    """Rows that pass the bound, code and count checks; scoring reads only these."""
+    return sj.filter(usable())
 
 
 def scan_star_junctions(sj: DataFrame) -> DataFrame:
@@ -203,18 +207,25 @@ def label_runs(rows: DataFrame, sheet: DataFrame, how: str = "inner") -> DataFra
     return rows.join(lookup, "sample_dir", how)
 
 
-def sample_observations(sj: DataFrame, sheet: DataFrame, distinct: bool = True, check: bool = True) -> DataFrame:
+def sample_observations(
+    sj: DataFrame, sheet: DataFrame, distinct: bool = True, check: bool = True, totals: bool = False
+) -> DataFrame:
     """Annotated junction rows of every run's latest delivery, with the run's tissue.
 
     Raises ``UnknownSampleError`` naming every run without a sheet row when
-    ``check`` is on; a run is never dropped silently.
+    ``check`` is on; a run is never dropped silently.  With ``totals`` each run
+    has one row per junction, which spares the shuffle that ``distinct`` needs.
     """
     # One row per run, read by the check, the size check and the broadcast:
     # computed once.
     latest = materialize(latest_deliveries(sj))
     if check:
         require_known_runs(sj, sheet, latest)
-    rows = usable_rows(current_rows(sj, distinct=distinct, where=F.col("annotated") == 1, latest=latest))
+    annotated = F.col("annotated") == 1
+    if totals:
+        rows = current_run_totals(sj, where=annotated & usable(), latest=latest)
+    else:
+        rows = usable_rows(current_rows(sj, distinct=distinct, where=annotated, latest=latest))
     labelled = label_runs(rows.select("sample_dir", *JUNCTION_KEY, "unique_reads"), sheet)
     return labelled.select("sample_dir", *JUNCTION_KEY, "unique_reads", "tissue")
 

@@ -124,3 +124,9 @@ def test_multimapping_shuffles_whole_rows_of_repeated_junctions_only(spark, repe
     got = [tuple(r) for r in reports.multimapping_heavy_junctions(spark, repeats).collect()]
     assert got == [("chr1", 10, 110, 12, 15, 2, 1)]
     assert [n for width, n in dealt if width > 1] == [3 if limit else 6]
+
+
+def test_tissue_counts_shuffle_whole_rows_of_repeated_junctions_only(spark, repeats, dealt):
+    got = sorted(tuple(r) for r in reports.distinct_junctions_per_tissue(spark, repeats).collect())
+    assert got == [("liver", 2, 1, 12), ("testis", 1, 1, 3)]
+    assert [n for width, n in dealt if width > 1] == [3]
