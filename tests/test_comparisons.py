@@ -10,6 +10,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -285,10 +286,36 @@ def test_run_components_equal_a_whole_decomposition(spark, seen, n):
 
 def test_run_components_need_variance(spark, seen):
     alone = [r for r in seen if r[0] == "r01"]
-    for rows in ([], alone, alone + [("r99", *r[1:]) for r in alone]):
+    for rows in ([], alone, alone + [("r99", *r[1:]) for r in alone], alone + [(run, *r[1:]) for run in ("r98", "r99") for r in alone]):
         assert run_components.run_components(spark.createDataFrame(rows, _SEEN)).count() == 0
 
 
+def test_run_components_group_rows_by_junction_once(spark, seen, monkeypatch):
+    plans, materialize = [], run_components.materialize
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(run_components, "materialize", recorded)
+    assert run_components.run_components(spark.createDataFrame(seen, _SEEN), 2).count()
+    assert sum("Aggregate [seqname" in plan for plan in plans) == 1
+
+
+def test_tiles_hold_whole_junctions(monkeypatch):
+    monkeypatch.setattr(run_components, "_CELLS_PER_TILE", 6)  # two junctions of three runs
+    reads = np.random.default_rng(3).integers(0, 9, (7, 3))
+    rows = []
+    for junction, row in enumerate(reads):
+        cells = np.array([(run, n) for run, n in enumerate(row)], run_components._CELL)
+        rows += [(junction, cells[:2].tobytes()), (junction, cells[2:].tobytes())]
+    for size in (1, 3, 5, 14):
+        batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[i : i + size])], ["junction", "cells"]) for i in range(0, 14, size)]
+        tiles = [tile.copy() for tile in run_components._tiles(iter(batches), np.array([1.0, 2.0, 0.5]))]
+        assert [len(tile) for tile in tiles] == [2, 2, 2, 1]
+        assert np.allclose(np.vstack(tiles), np.log1p(reads * [1.0, 2.0, 0.5]))
+
+
 def test_discovery_curves_average_every_choice_of_runs(spark, seen):
     seen = [*seen, ("q0", "1", 10, 20, 4, None), ("q1", "1", 10, 20, 0, None)]
     best, labels = _reads(seen)
